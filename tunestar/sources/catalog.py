@@ -118,6 +118,34 @@ class Warehouse:
             return
         self.spark.sql(self._ddl(spec, self._new_version(spec.name), buckets=buckets, partition_by=partition_by))
 
+    def overwrite_partitions(self, spec: TableSpec, df: DataFrame) -> None:
+        """Replace only the partitions that ``df`` holds rows for (dynamic overwrite).
+
+        Other partitions are neither read nor rewritten.
+        """
+        rows = guard_not_null(df, spec)
+        previous = self.spark.conf.get("spark.sql.sources.partitionOverwriteMode")
+        self.spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+        try:
+            rows.write.insertInto(self.qualified(spec.name), overwrite=True)
+        finally:
+            self.spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+        self.spark.sql(f"REFRESH TABLE {self.qualified(spec.name)}")
+
+    def clear_partition(self, table: str, column: str, value: str) -> None:
+        """Remove every row of one partition (a static overwrite with no rows)."""
+        schema = self.read(table).drop(column).schema
+        view = f"_empty_{uuid.uuid4().hex[:12]}"
+        self.spark.createDataFrame([], schema).createOrReplaceTempView(view)
+        try:
+            self.spark.sql(
+                f"INSERT OVERWRITE TABLE {self.qualified(table)} PARTITION ({_check_ident(column)} = '{value}') "
+                f"SELECT * FROM {view}"
+            )
+        finally:
+            self.spark.catalog.dropTempView(view)
+        self.spark.sql(f"REFRESH TABLE {self.qualified(table)}")
+
     def drop(self, table: str) -> None:
         self.spark.sql(f"DROP TABLE IF EXISTS {self.qualified(table)}")
 

@@ -56,19 +56,19 @@ def classify_song_docs(docs: DataFrame, mapping: str = "mapped") -> DataFrame:
     )
     return parsed.select(
         "file_path",
-        status.alias("status"),
-        F.when(~F.col("_malformed"), first_bad).alias("bad_column"),
+        status.alias("_status"),
+        F.when(~F.col("_malformed"), first_bad).alias("_bad_column"),
         *values,
     )
 
 
 def staged_songs(classified: DataFrame) -> DataFrame:
-    return classified.where(F.col("status") == "ok").select(*STAGING_SONGS.columns)
+    return classified.where(F.col("_status") == "ok").select(*STAGING_SONGS.columns)
 
 
 def bad_song_docs(classified: DataFrame) -> DataFrame:
-    return classified.where(F.col("status") != "ok").select(
-        "file_path", F.col("status").alias("reason"), F.col("bad_column").alias("column")
+    return classified.where(F.col("_status") != "ok").select(
+        "file_path", F.col("_status").alias("reason"), F.col("_bad_column").alias("column")
     )
 
 

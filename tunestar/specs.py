@@ -145,3 +145,25 @@ LOG_LINES_SCHEMA = _schema("file_path string, line_no int, line string")
 SONG_DOCS_SCHEMA = _schema("file_path string, doc string")
 EVENT_PATHS_SCHEMA = _schema("position bigint, path string")
 LISTENER_SNAPSHOT_SCHEMA = USERS.schema
+
+QUARANTINE_EVENTS = TableSpec(
+    "quarantine_events",
+    _schema("file_path string, line_no int, reason string, column string"),
+)
+
+QUARANTINE_SONGS = TableSpec(
+    "quarantine_songs",
+    _schema("file_path string, reason string, column string"),
+)
+
+# Staging events stored by the date of the log file they arrived in, so one
+# day can be reloaded by overwriting its partition only.
+STAGING_EVENTS_BY_DAY = TableSpec(
+    "staging_events_by_day",
+    T.StructType(STAGING_EVENTS.schema.fields + [T.StructField("file_date", T.DateType(), True)]),
+)
+
+QUARANTINE_EVENTS_BY_DAY = TableSpec(
+    "quarantine_events_by_day",
+    T.StructType(QUARANTINE_EVENTS.schema.fields + [T.StructField("file_date", T.DateType(), True)]),
+)
