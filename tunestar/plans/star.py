@@ -309,6 +309,15 @@ def build_star(spark: SparkSession, data_dir: str) -> DataFrame:
     return table_counts(wh, STAR_ORDER)
 
 
+BUILD_STAR_SQL = FACT_ROWS_CTE + """
+SELECT 'songplays' AS table_name, count(*) AS row_count FROM fact
+UNION ALL SELECT 'users', count(DISTINCT user_id) FROM app_events WHERE page = 'NextSong' AND user_id IS NOT NULL
+UNION ALL SELECT 'songs', count(DISTINCT song_id) FROM song_catalog
+UNION ALL SELECT 'artists', count(DISTINCT artist_id) FROM song_catalog
+UNION ALL SELECT 'time', count(DISTINCT start_time) FROM fact
+"""
+
+
 def star_join_report(wh: Warehouse) -> DataFrame:
     """The stored fact joined to its four dimensions, one row per fact row.
 
