@@ -9,7 +9,7 @@ convergence number per round.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tunestar.config import scratch_path
@@ -65,31 +65,32 @@ def random_surfer_rank(edges: DataFrame, src: str, dst: str, weight: str, dampin
     if n == 0:
         return spark.createDataFrame([], "id string, score double")
     scores = _persist(vertices.select("id", "dangling", F.lit(1.0 / n).alias("score")), "rank-scores")
+    dangling_mass = scores.where("dangling").agg(F.coalesce(F.sum("score"), F.lit(0.0))).first()[0]
     for _ in range(max_rounds):
-        dangling_mass = scores.where("dangling").agg(F.coalesce(F.sum("score"), F.lit(0.0)).alias("_dm"))
         flow = (
             probs.join(scores.select(F.col("id").alias("src"), "score"), "src")
             .groupBy("dst")
             .agg(F.sum(F.col("score") * F.col("p")).alias("_in"))
         )
-        # The dangling mass is a one-row table joined on a constant key.
+        base = (1.0 - damping) / n + damping * dangling_mass / n
         nxt = (
             scores.select("id", "dangling", F.col("score").alias("_old"))
             .join(flow.withColumnRenamed("dst", "id"), "id", "left")
-            .withColumn("_k", F.lit(1))
-            .join(F.broadcast(dangling_mass.withColumn("_k", F.lit(1))), "_k")
-            .select(
-                "id",
-                "dangling",
-                "_old",
-                (F.lit((1.0 - damping) / n) + F.lit(damping) * (F.coalesce("_in", F.lit(0.0)) + F.col("_dm") / n))
-                .alias("score"),
-            )
+            .select("id", "dangling", "_old",
+                    (F.lit(base) + F.lit(damping) * F.coalesce("_in", F.lit(0.0))).alias("score"))
         )
-        nxt = _persist(nxt, "rank-scores")
-        change = nxt.agg(F.sum(F.abs(F.col("score") - F.col("_old")))).first()[0]
-        scores = nxt.drop("_old")
-        if change is None or change < tolerance:
+        # The round's change and its dangling mass are observed while the
+        # round is written, so each round is one job; the written scores
+        # cut the lineage.
+        stats = Observation()
+        observed = nxt.observe(
+            stats,
+            F.sum(F.abs(F.col("score") - F.col("_old"))).alias("change"),
+            F.coalesce(F.sum(F.when(F.col("dangling"), F.col("score"))), F.lit(0.0)).alias("dangling"),
+        )
+        scores = _persist(observed.drop("_old"), "rank-scores")
+        dangling_mass = stats.get["dangling"]
+        if stats.get["change"] is None or stats.get["change"] < tolerance:
             break
     return scores.select("id", "score")
 
