@@ -12,7 +12,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tunestar.functions.timeparts import epoch_ms_to_timestamp, time_parts
-from tunestar.operators.plays import filter_plays, required
+from tunestar.operators.plays import filter_plays
+from tunestar.operators.plays import required as _required
+
+
+def _guarded(guard: bool):
+    """``required`` when guarding, else the plain column (reports describe rows, writes refuse them)."""
+    return _required if guard else (lambda column, message: F.col(column))
 
 
 def _nulls_last_asc(name: str) -> list[Column]:
@@ -24,13 +30,14 @@ def _null_count(columns: list[str]) -> Column:
     return sum((F.col(c).isNull().cast("int") for c in columns), F.lit(0))
 
 
-def dim_users_latest(events: DataFrame) -> DataFrame:
+def dim_users_latest(events: DataFrame, guard: bool = True) -> DataFrame:
     """One row per user with the attributes of their latest play.
 
     Latest is the greatest (ts, session_id, item_in_session, first name, last
     name, gender, level), nulls lowest: Spark orders a null struct field below
     any value, so ``max`` of the struct is "descending with nulls last".
     """
+    required = _guarded(guard)
     plays = filter_plays(events).where(F.col("user_id").isNotNull())
     latest = plays.groupBy("user_id").agg(
         F.max(
@@ -54,8 +61,9 @@ def dim_users_latest(events: DataFrame) -> DataFrame:
     )
 
 
-def dim_users_as_written(events: DataFrame) -> DataFrame:
+def dim_users_as_written(events: DataFrame, guard: bool = True) -> DataFrame:
     """Distinct user attribute sets over plays: a user gets one row per variant."""
+    required = _guarded(guard)
     return (
         filter_plays(events)
         .select(
@@ -85,7 +93,8 @@ def _most_complete(df: DataFrame, key: str, attrs: list[str]) -> DataFrame:
     return best.select(key, *[F.col(f"_m.{a}").alias(a) for a in attrs])
 
 
-def dim_songs_unique(songs: DataFrame) -> DataFrame:
+def dim_songs_unique(songs: DataFrame, guard: bool = True) -> DataFrame:
+    required = _guarded(guard)
     renamed = songs.select(
         "song_id",
         F.col("song_title").alias("title"),
@@ -99,7 +108,8 @@ def dim_songs_unique(songs: DataFrame) -> DataFrame:
     )
 
 
-def dim_songs_as_written(songs: DataFrame) -> DataFrame:
+def dim_songs_as_written(songs: DataFrame, guard: bool = True) -> DataFrame:
+    required = _guarded(guard)
     return (
         songs.select(
             "song_id",
@@ -119,7 +129,8 @@ def dim_songs_as_written(songs: DataFrame) -> DataFrame:
     )
 
 
-def dim_artists_unique(songs: DataFrame) -> DataFrame:
+def dim_artists_unique(songs: DataFrame, guard: bool = True) -> DataFrame:
+    required = _guarded(guard)
     renamed = songs.select(
         "artist_id",
         F.col("artist_name").alias("name"),
@@ -133,7 +144,8 @@ def dim_artists_unique(songs: DataFrame) -> DataFrame:
     )
 
 
-def dim_artists_as_written(songs: DataFrame) -> DataFrame:
+def dim_artists_as_written(songs: DataFrame, guard: bool = True) -> DataFrame:
+    required = _guarded(guard)
     return (
         songs.select(
             "artist_id",

@@ -13,17 +13,18 @@ from tunestar.operators.plays import filter_plays, required
 FACT_COLUMNS = ["start_time", "user_id", "level", "song_id", "artist_id", "session_id", "location", "user_agent"]
 
 
-def fact_rows(matched_plays: DataFrame) -> DataFrame:
+def fact_rows(matched_plays: DataFrame, guard: bool = True) -> DataFrame:
     """Distinct fact rows (without ids) from plays carrying song_id/artist_id.
 
-    A play with null ts or user_id fails the job, as the fact declares both
-    required.
+    With ``guard``, a play with null ts or user_id fails the job, as the fact
+    declares both required.  Reports over the fact's rows pass
+    ``guard=False``: they describe the same rows without refusing them.
     """
+    ts = required("ts", "songplays.start_time would be null: play without ts") if guard else F.col("ts")
+    user = required("user_id", "songplays.user_id would be null: play without user_id") if guard else F.col("user_id")
     return matched_plays.select(
-        epoch_ms_to_timestamp(required("ts", "songplays.start_time would be null: play without ts")).alias(
-            "start_time"
-        ),
-        required("user_id", "songplays.user_id would be null: play without user_id").alias("user_id"),
+        epoch_ms_to_timestamp(ts).alias("start_time"),
+        user.alias("user_id"),
         F.col("user_level").alias("level"),
         "song_id",
         "artist_id",
@@ -33,7 +34,7 @@ def fact_rows(matched_plays: DataFrame) -> DataFrame:
     ).distinct()
 
 
-def matched_fact_rows(events: DataFrame, songs: DataFrame, rule: str = "exact") -> DataFrame:
+def matched_fact_rows(events: DataFrame, songs: DataFrame, rule: str = "exact", guard: bool = True) -> DataFrame:
     plays = filter_plays(events)
     if rule == "exact":
         matched = match_exact(plays, songs)
@@ -41,7 +42,7 @@ def matched_fact_rows(events: DataFrame, songs: DataFrame, rule: str = "exact")
         matched = match_normalized(plays, songs)
     else:
         raise ValueError(f"unknown match rule {rule!r}")
-    return fact_rows(matched)
+    return fact_rows(matched, guard)
 
 
 def fact_songplays(events: DataFrame, songs: DataFrame, rule: str = "exact", first_id: int = 0) -> DataFrame:

@@ -21,10 +21,11 @@ def fact_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows of the matched songplays fact without songplay_id.
 
     Reports that only count or group fact rows use these, which saves writing
-    the fact to assign ids.
+    the fact to assign ids.  They are not guarded: a play without user or
+    time fails the fact's write, but a report still describes it.
     """
     events, songs = staged(spark, data_dir)
-    return matched_fact_rows(events, songs)
+    return matched_fact_rows(events, songs, guard=False)
 
 
 def new_warehouse(spark: SparkSession, label: str) -> Warehouse:

@@ -57,7 +57,7 @@ def song_transition_rank(spark: SparkSession, data_dir: str) -> DataFrame:
 def artist_transition_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clusters of artists linked by listeners moving from one artist's song to another's."""
     events, songs = staged(spark, data_dir)
-    song_artist = dims.dim_songs_unique(songs).select("song_id", "artist_id")
+    song_artist = dims.dim_songs_unique(songs, guard=False).select("song_id", "artist_id")
     edges = (
         transitions(events, songs)
         .join(song_artist.select(F.col("song_id").alias("from_song_id"), F.col("artist_id").alias("a")), "from_song_id")

@@ -91,8 +91,8 @@ def check_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     events, songs = staged(spark, data_dir)
     fact = fact_rows(spark, data_dir)
     users = inputs.listener_snapshot(spark, data_dir)
-    song_dim = dims.dim_songs_unique(songs)
-    artist_dim = dims.dim_artists_unique(songs)
+    song_dim = dims.dim_songs_unique(songs, guard=False)
+    artist_dim = dims.dim_artists_unique(songs, guard=False)
     time_dim = dims.dim_time_unique(events)
     return _union(
         [

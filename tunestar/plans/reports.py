@@ -297,7 +297,7 @@ WHERE r.rank <= 10
 
 def plays_by_release_decade(spark: SparkSession, data_dir: str) -> DataFrame:
     _, songs = staged(spark, data_dir)
-    song_years = dims.dim_songs_unique(songs).select("song_id", "year")
+    song_years = dims.dim_songs_unique(songs, guard=False).select("song_id", "year")
     fact = fact_rows(spark, data_dir).where(F.col("song_id").isNotNull())
     decade = F.when(F.col("year").isNull() | (F.col("year") == 0), F.lit(None)).otherwise(
         (F.floor(F.col("year") / 10) * 10).cast("int")
@@ -474,7 +474,7 @@ def plays_cube_level_gender_hour(spark: SparkSession, data_dir: str) -> DataFram
     the play's start time, as in the star join.
     """
     events, _ = staged(spark, data_dir)
-    genders = dims.dim_users_latest(events).select("user_id", F.col("gender").alias("_gender"))
+    genders = dims.dim_users_latest(events, guard=False).select("user_id", F.col("gender").alias("_gender"))
     rows = fact_rows(spark, data_dir).join(genders, "user_id", "left").select(
         "level", F.col("_gender").alias("gender"), F.hour("start_time").alias("hour")
     )

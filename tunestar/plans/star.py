@@ -160,9 +160,9 @@ def top_songs_report(fact: DataFrame, songs: DataFrame, k: int = 10) -> DataFram
     """
     counts = fact.where(F.col("song_id").isNotNull()).groupBy("song_id").agg(F.count("*").alias("plays"))
     top = counts.orderBy(F.col("plays").desc(), F.col("song_id").asc()).limit(k)
-    song_dim = dims.dim_songs_unique(_catalog_subset(songs, "song_id", top))
+    song_dim = dims.dim_songs_unique(_catalog_subset(songs, "song_id", top), guard=False)
     with_song = top.join(F.broadcast(song_dim.select("song_id", "title", "artist_id")), "song_id", "left")
-    artist_dim = dims.dim_artists_unique(_catalog_subset(songs, "artist_id", with_song))
+    artist_dim = dims.dim_artists_unique(_catalog_subset(songs, "artist_id", with_song), guard=False)
     named = with_song.join(
         F.broadcast(artist_dim.select("artist_id", F.col("name").alias("artist_name"))), "artist_id", "left"
     )
@@ -198,7 +198,7 @@ def top_artists_report(fact: DataFrame, songs: DataFrame, k: int = 20) -> DataFr
         )
     )
     top = stats.orderBy(F.col("plays").desc(), F.col("artist_id").asc()).limit(k)
-    artist_dim = dims.dim_artists_unique(_catalog_subset(songs, "artist_id", top))
+    artist_dim = dims.dim_artists_unique(_catalog_subset(songs, "artist_id", top), guard=False)
     named = top.join(F.broadcast(artist_dim.select("artist_id", "name")), "artist_id", "left")
     rank = F.row_number().over(Window.orderBy(F.col("plays").desc(), F.col("artist_id").asc()))
     return named.select(rank.alias("rank"), "artist_id", "name", "plays", "listeners", "songs")
