@@ -171,3 +171,19 @@ def test_empty_catalogue_leaves_plays_unmatched(spark, staged):
 def test_time_dimension_from_stored_fact(spark, staged):
     events, songs = staged
     assert dim_time_from_starts(facts.matched_fact_rows(events, songs)).count() == 3
+
+
+def test_schema_reset_creates_all_tables_empty(spark, staged):
+    events, songs = staged
+    wh = _warehouse(spark)
+    write_star(wh, events, songs)
+    wh.reset(specs.CREATE_ORDER)
+    assert wh.tables() == sorted(s.name for s in specs.CREATE_ORDER)
+    assert all(wh.read(s.name).count() == 0 for s in specs.CREATE_ORDER)
+    assert wh.read("songplays").schema == specs.SONGPLAYS.schema
+
+
+def test_time_per_fact_row_keeps_repeats(spark, staged):
+    events, songs = staged
+    fact = facts.matched_fact_rows(events, songs)
+    assert dims.dim_time_per_fact_row(fact).count() == 4

@@ -170,6 +170,11 @@ def dim_time_from_starts(start_times: DataFrame) -> DataFrame:
     return start_times.select("start_time").distinct().select("start_time", *time_parts("start_time"))
 
 
+def dim_time_per_fact_row(fact: DataFrame) -> DataFrame:
+    """Time rows for every fact row, repeats kept (the original job's time table)."""
+    return fact.select("start_time", *time_parts("start_time"))
+
+
 def dim_time_unique(events: DataFrame) -> DataFrame:
     """Time dimension over the distinct start times of plays."""
     starts = filter_plays(events).select(epoch_ms_to_timestamp("ts").alias("start_time"))

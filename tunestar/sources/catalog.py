@@ -149,6 +149,21 @@ class Warehouse:
     def drop(self, table: str) -> None:
         self.spark.sql(f"DROP TABLE IF EXISTS {self.qualified(table)}")
 
+    def reset(self, tables: tuple[TableSpec, ...]) -> None:
+        """Drop ``tables`` (referencing tables first), then create them empty (referenced first).
+
+        ``tables`` is given parents first, as in ``specs.ALL_TABLES``' order
+        reversed for the star: dimensions before the fact.
+        """
+        for spec in reversed(tables):
+            self.drop(spec.name)
+        for spec in tables:
+            self.create(spec)
+
+    def tables(self) -> list[str]:
+        """Names of the tables currently in this database."""
+        return sorted(t.name for t in self.spark.catalog.listTables(self.database))
+
     # -- writes -----------------------------------------------------------------
     def replace(self, spec: TableSpec, df: DataFrame, stamp: str | None = None,
                 buckets: int | None = None, sort_within: tuple[str, ...] = ()) -> None:

@@ -137,6 +137,8 @@ TIME = TableSpec(
 )
 
 STAR_TABLES = (SONGPLAYS, USERS, SONGS, ARTISTS, TIME)
+# Referenced tables before the tables that reference them.
+CREATE_ORDER = (STAGING_EVENTS, STAGING_SONGS, USERS, ARTISTS, SONGS, TIME, SONGPLAYS)
 ALL_TABLES = (STAGING_EVENTS, STAGING_SONGS) + STAR_TABLES
 SPECS = {s.name: s for s in ALL_TABLES}
 
