@@ -187,3 +187,23 @@ def test_time_per_fact_row_keeps_repeats(spark, staged):
     events, songs = staged
     fact = facts.matched_fact_rows(events, songs)
     assert dims.dim_time_per_fact_row(fact).count() == 4
+
+
+def test_append_batch_rerun_adds_nothing(spark, staged):
+    from tunestar.plans.etl import append_log_batch
+
+    events, songs = staged
+    wh = _warehouse(spark)
+    write_star(wh, events, songs)
+    same = append_log_batch(wh, events, fixtures.lines_df(spark), fixtures.EVENT_PATHS, songs)
+    assert same["songplays"] == (4, 0) and same["time"] == (3, 0)
+    # A made-up new play of user 9, delivered in a later file.
+    new_line = ('{"artist":"Zoë Field","firstName":"Cy","lastName":"Moor","length":180.0,"level":"paid",'
+                '"page":"NextSong","sessionId":20,"song":"Rain","ts":1609459300000,"user_id":"9"}')
+    batch = fixtures.lines_df(spark, [new_line], ["log_data/2021/01/c.json"])
+    first = append_log_batch(wh, events, batch, fixtures.EVENT_PATHS, songs)
+    assert first["songplays"] == (5, 1) and first["users"] == (3, 1) and first["time"] == (4, 1)
+    ids = sorted(r["songplay_id"] for r in wh.read("songplays").collect())
+    assert ids == [0, 1, 2, 3, 4]
+    again = append_log_batch(wh, events, batch, fixtures.EVENT_PATHS, songs)
+    assert again["songplays"] == (5, 0) and again["time"] == (4, 0)

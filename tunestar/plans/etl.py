@@ -15,6 +15,7 @@ from tunestar.operators.facts import matched_fact_rows
 from tunestar.plans.common import FACT_ROWS_CTE, new_warehouse, staged
 from tunestar.plans.loading import (
     LOAD_STAGING_EVENTS_SQL,
+    materialize,
     LOAD_STAGING_SONGS_SQL,
     load_staging_events_into,
     load_staging_songs_into,
@@ -157,7 +158,16 @@ def append_log_batch(wh: Warehouse, old_events: DataFrame, new_lines: DataFrame,
     """
     new_events, _ = load_events(new_lines, paths)
     stored = wh.read("songplays")
-    fresh = matched_fact_rows(new_events, songs).subtract(stored.drop("songplay_id"))
+    batch_rows = materialize(matched_fact_rows(new_events, songs), "batch-fact")
+    # Only stored rows inside the batch's time span can equal a batch row, so
+    # the comparison reads that span (a range filter pushed into the scan),
+    # not the whole fact.
+    span = batch_rows.agg(F.min("start_time").alias("lo"), F.max("start_time").alias("hi")).first()
+    if span["lo"] is None:
+        fresh = batch_rows.limit(0)
+    else:
+        nearby = stored.where(F.col("start_time").between(F.lit(span["lo"]), F.lit(span["hi"])))
+        fresh = batch_rows.subtract(nearby.drop("songplay_id"))
     top = stored.agg(F.max("songplay_id")).first()[0]
     with_ids = with_sequential_ids(fresh, "songplay_id", 0 if top is None else top + 1, "songplays")
     added = with_ids.count()

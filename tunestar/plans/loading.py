@@ -29,7 +29,7 @@ class TooManyBadLines(RuntimeError):
     pass
 
 
-def _materialize(df: DataFrame, label: str) -> DataFrame:
+def materialize(df: DataFrame, label: str) -> DataFrame:
     """Write ``df`` once to the checkpoint folder and read it back (parse once, use twice)."""
     path = scratch_path(df.sparkSession, label)
     df.write.parquet(path)
@@ -44,7 +44,7 @@ def load_staging_events_into(wh: Warehouse, lines: DataFrame, paths: list[str],
     from one small column.  Above ``max_bad_fraction`` bad non-empty lines the
     load stops before any write, so the previous staging table stays.
     """
-    classified = _materialize(classify_event_lines(lines, paths), "classified-lines")
+    classified = materialize(classify_event_lines(lines, paths), "classified-lines")
     stats = classified.agg(
         F.count_if(F.col("_status") != "blank").alias("nonblank"),
         F.count_if(F.col("_status").isin("malformed", "bad_value")).alias("bad"),
@@ -57,7 +57,7 @@ def load_staging_events_into(wh: Warehouse, lines: DataFrame, paths: list[str],
 
 def load_staging_songs_into(wh: Warehouse, docs: DataFrame, mapping: str = "mapped",
                             stamp: str | None = None) -> None:
-    classified = _materialize(classify_song_docs(docs, mapping), "classified-docs")
+    classified = materialize(classify_song_docs(docs, mapping), "classified-docs")
     wh.replace(specs.QUARANTINE_SONGS, bad_song_docs(classified), stamp)
     wh.replace(specs.STAGING_SONGS, staged_songs(classified), stamp)
 

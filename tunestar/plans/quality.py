@@ -88,8 +88,11 @@ UNION ALL SELECT 'artists', artist_id, count(*) FROM a GROUP BY artist_id HAVING
 
 def check_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """References of the fact and of songs without a parent row, per reference."""
+    from tunestar.plans.loading import materialize
+
     events, songs = staged(spark, data_dir)
-    fact = fact_rows(spark, data_dir)
+    # The fact's rows feed four checks: computed and stored once.
+    fact = materialize(fact_rows(spark, data_dir), "fk-fact")
     users = inputs.listener_snapshot(spark, data_dir)
     song_dim = dims.dim_songs_unique(songs, guard=False)
     artist_dim = dims.dim_artists_unique(songs, guard=False)
