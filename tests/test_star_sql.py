@@ -38,3 +38,39 @@ def test_fact_rows_and_ids(spark, sf001):
     assert_same_rows(rows, duckdb_rows(sf001, star.FACT_ROWS_SQL))
     ids = fact.agg(F.min("songplay_id"), F.max("songplay_id"), F.countDistinct("songplay_id")).first()
     assert (ids[0], ids[1], ids[2]) == (0, len(rows) - 1, len(rows))
+
+
+def test_normalized_match_rows(spark, sf001):
+    fact = star.normalized_song_match(spark, sf001)
+    assert_same_rows(fact.drop("songplay_id").collect(), duckdb_rows(sf001, star.NORMALIZED_FACT_ROWS_SQL))
+
+
+def test_json_files_round_trip(spark, tmp_path):
+    """Lines written as nested JSON files and read back give the same staged rows."""
+    from tests import fixtures
+    from tunestar.sources.events_json import load_events
+    from tunestar.sources.files import read_log_files, read_song_files
+    from tunestar.sources.songs_json import load_songs
+
+    root = tmp_path / "log_data"
+    by_file = {}
+    for path, _, line in fixtures.line_rows():
+        by_file.setdefault(path, []).append(line)
+    for path, lines in by_file.items():
+        target = tmp_path / path
+        target.parent.mkdir(parents=True, exist_ok=True)
+        target.write_text("\n".join(lines) + "\n", encoding="utf-8")
+    from_files, _ = load_events(read_log_files(spark, str(root)), fixtures.EVENT_PATHS)
+    from_rows, _ = load_events(fixtures.lines_df(spark), fixtures.EVENT_PATHS)
+    assert_same_rows(from_files.collect(), from_rows.collect())
+
+    songs_root = tmp_path / "song_data"
+    for path, doc in fixtures.SONG_DOCS:
+        target = tmp_path / path
+        target.parent.mkdir(parents=True, exist_ok=True)
+        target.write_text(doc, encoding="utf-8")
+    files_songs, _ = load_songs(read_song_files(spark, str(songs_root)))
+    rows_songs, _ = load_songs(fixtures.docs_df(spark))
+    assert_same_rows(files_songs.collect(), rows_songs.collect())
+    paths = sorted(r["file_path"] for r in read_song_files(spark, str(songs_root)).collect())
+    assert paths == sorted(p for p, _ in fixtures.SONG_DOCS)

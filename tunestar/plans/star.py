@@ -412,3 +412,26 @@ SESSION_SORTED_FACT_SQL = FACT_ROWS_CTE + """
 SELECT start_time, user_id, level, song_id, artist_id, session_id, location, user_agent
 FROM fact WHERE session_id BETWEEN 100 AND 199
 """
+
+
+NORMALIZED_FACT_ROWS_SQL = """
+WITH plays AS (SELECT * FROM app_events WHERE page = 'NextSong'),
+cat AS (SELECT DISTINCT lower(regexp_replace(artist_name, '^\\s+|\\s+$', '', 'g')) AS na,
+               lower(regexp_replace(song_title, '^\\s+|\\s+$', '', 'g')) AS nt, song_duration, song_id, artist_id
+        FROM song_catalog WHERE song_duration IS NOT NULL AND artist_name IS NOT NULL AND song_title IS NOT NULL),
+triples AS (SELECT DISTINCT artist_name, song_title, song_length FROM plays
+            WHERE artist_name IS NOT NULL AND song_title IS NOT NULL AND song_length IS NOT NULL),
+winners AS (
+    SELECT artist_name, song_title, song_length, song_id, artist_id FROM (
+        SELECT t.*, c.song_id, c.artist_id,
+               row_number() OVER (PARTITION BY t.artist_name, t.song_title, t.song_length
+                                  ORDER BY c.song_id, c.artist_id) AS rn
+        FROM triples t JOIN cat c
+          ON c.na = lower(regexp_replace(t.artist_name, '^\\s+|\\s+$', '', 'g'))
+         AND c.nt = lower(regexp_replace(t.song_title, '^\\s+|\\s+$', '', 'g'))
+         AND abs(c.song_duration - t.song_length) <= 0.01) WHERE rn = 1)
+SELECT DISTINCT epoch_ms(p.ts) AS start_time, p.user_id, p.user_level AS level, w.song_id, w.artist_id,
+       p.session_id, p.user_location AS location, p.user_agent
+FROM plays p LEFT JOIN winners w
+  ON p.artist_name = w.artist_name AND p.song_title = w.song_title AND p.song_length = w.song_length
+"""
