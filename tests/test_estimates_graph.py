@@ -128,3 +128,24 @@ def test_artist_components_match_union_find(spark, sf001):
     expected = {v: (min(g), len(g)) for g in groups.values() for v in g}
     got = {r[0]: (r[1], r[2]) for r in graphs.artist_transition_components(spark, sf001).collect()}
     assert got == expected
+
+
+def test_artist_daily_listeners_within_bounds(spark, sf001):
+    est = {(r[0], r[1]): (r[2], r[3]) for r in estimates.artist_daily_listeners(spark, sf001).collect()}
+    exact = {(r[0], r[1]): (r[2], r[3]) for r in duckdb_rows(sf001, estimates.EXACT_ARTIST_DAILY_LISTENERS_SQL)}
+    assert set(est) == set(exact)
+    for key, (listeners, plays) in exact.items():
+        assert est[key][1] == plays
+        assert abs(est[key][0] - listeners) <= max(1.0, 0.05 * listeners)
+
+
+def test_merged_daily_sketches_estimate_the_whole_period(spark, sf001):
+    from pyspark.sql import functions as F
+
+    from tunestar.operators.sketches import hll_estimate, merge_hll
+    from tunestar.plans.common import fact_rows
+
+    daily = estimates.daily_listener_sketches(fact_rows(spark, sf001)).withColumn("all", F.lit(1))
+    merged = merge_hll(daily, ["all"]).select(hll_estimate("sketch")).first()[0]
+    exact = duckdb_rows(sf001, FACT_ROWS_CTE + " SELECT count(DISTINCT user_id) FROM fact")[0][0]
+    assert abs(merged - exact) <= 0.05 * exact

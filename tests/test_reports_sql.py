@@ -44,3 +44,8 @@ CASES = [
 @pytest.mark.parametrize("name,job,sql", CASES, ids=[c[0] for c in CASES])
 def test_matches_reference_sql(spark, sf001, name, job, sql):
     assert_same_rows(job(spark, sf001).collect(), duckdb_rows(sf001, sql))
+
+
+def test_play_gap_distribution(spark, sf001):
+    assert_same_rows(reports.play_gap_distribution(spark, sf001).collect(),
+                     duckdb_rows(sf001, reports.PLAY_GAP_DISTRIBUTION_SQL))

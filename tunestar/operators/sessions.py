@@ -101,3 +101,29 @@ def gap_sessions(plays: DataFrame, gap_minutes: int = GAP_MINUTES) -> DataFrame:
         F.col("_w.end").cast("timestamp_ntz").alias("session_end"),
         "plays",
     )
+
+
+def _millis_since_epoch(ts: str):
+    return F.timestamp_diff("MILLISECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), F.col(ts))
+
+
+def play_gaps(plays: DataFrame) -> DataFrame:
+    """Milliseconds between each play and the same user's previous play.
+
+    Input: user_id, start_time.  Gaps inside a day come from a window over
+    (user, day); the gap before a day's first play comes from a window over
+    one summary row per (user, day), so no task holds all of one user's plays.
+    """
+    rows = plays.where(F.col("user_id").isNotNull()).select(
+        "user_id", F.col("start_time").cast("date").alias("_day"), _millis_since_epoch("start_time").alias("_ms")
+    )
+    in_day = Window.partitionBy("user_id", "_day").orderBy("_ms")
+    inside = rows.select((F.col("_ms") - F.lag("_ms").over(in_day)).alias("gap_ms")).where(
+        F.col("gap_ms").isNotNull()
+    )
+    days = rows.groupBy("user_id", "_day").agg(F.min("_ms").alias("_first"), F.max("_ms").alias("_last"))
+    by_day = Window.partitionBy("user_id").orderBy("_day")
+    across = days.select((F.col("_first") - F.lag("_last").over(by_day)).alias("gap_ms")).where(
+        F.col("gap_ms").isNotNull()
+    )
+    return inside.unionByName(across)

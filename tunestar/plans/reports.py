@@ -496,3 +496,44 @@ r AS (SELECT f.level, u.gender, hour(f.start_time)::INT AS hour FROM fact f LEFT
 SELECT level, gender, hour, grouping_id(level, gender, hour)::INT AS grouping_id, count(*) AS plays
 FROM r GROUP BY CUBE (level, gender, hour)
 """
+
+
+# Lower bounds, in minutes, of the gap classes reported by play_gap_distribution.
+GAP_CLASSES_MIN = [0, 1, 5, 15, 30, 60, 180, 1440]
+
+
+def play_gap_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long users pause between consecutive plays, in classes of minutes.
+
+    One row per class [gap_from_min, gap_to_min) with at least one gap (the
+    last class is open, gap_to_min null): gaps counts consecutive play pairs of
+    one user.  The share of gaps at or above 30 minutes shows how often the
+    listening-session rule splits a user's listening.
+    """
+    from tunestar.operators.sessions import play_gaps
+
+    gaps = play_gaps(fact_rows(spark, data_dir))
+    minutes = F.col("gap_ms") / 60000.0
+    lower = F.lit(None).cast("int")
+    for bound in GAP_CLASSES_MIN:
+        lower = F.when(minutes >= bound, F.lit(bound)).otherwise(lower)
+    upper = F.lit(None).cast("int")
+    for lo, hi in zip(GAP_CLASSES_MIN, GAP_CLASSES_MIN[1:]):
+        upper = F.when(F.col("gap_from_min") == lo, F.lit(hi)).otherwise(upper)
+    counted = gaps.groupBy(lower.alias("gap_from_min")).agg(F.count("*").alias("gaps"))
+    return counted.select("gap_from_min", upper.alias("gap_to_min"), "gaps")
+
+
+PLAY_GAP_DISTRIBUTION_SQL = FACT_ROWS_CTE + """,
+g AS (SELECT (epoch_ms(start_time) - epoch_ms(lag(start_time) OVER (PARTITION BY user_id ORDER BY start_time)))
+             / 60000.0 AS m
+      FROM fact WHERE user_id IS NOT NULL),
+c AS (SELECT CASE WHEN m >= 1440 THEN 1440 WHEN m >= 180 THEN 180 WHEN m >= 60 THEN 60 WHEN m >= 30 THEN 30
+                  WHEN m >= 15 THEN 15 WHEN m >= 5 THEN 5 WHEN m >= 1 THEN 1 ELSE 0 END AS lo
+      FROM g WHERE m IS NOT NULL)
+SELECT lo AS gap_from_min,
+       CASE lo WHEN 0 THEN 1 WHEN 1 THEN 5 WHEN 5 THEN 15 WHEN 15 THEN 30 WHEN 30 THEN 60 WHEN 60 THEN 180
+               WHEN 180 THEN 1440 END AS gap_to_min,
+       count(*) AS gaps
+FROM c GROUP BY lo
+"""
