@@ -1,4 +1,4 @@
-"""Pipeline jobs: counts against reference SQL, reruns, restarts and batches."""
+"""Whole-job runs: counts against reference SQL, reruns, restarts and batches."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""tunestar: a Spark-native star-schema pipeline for music streaming activity.
+"""tunestar: a Spark-native star-schema job for music streaming activity.
 
 Raw JSON activity logs and song metadata are loaded into typed staging
 tables, reshaped into one fact (song plays) and four dimensions (users,

@@ -1 +1 @@
-"""DataFrame-to-DataFrame building blocks of the pipeline and its reports."""
+"""DataFrame-to-DataFrame building blocks of the star-schema job and its reports."""

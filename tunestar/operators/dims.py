@@ -171,7 +171,7 @@ def dim_time_from_starts(start_times: DataFrame) -> DataFrame:
 
 
 def dim_time_per_fact_row(fact: DataFrame) -> DataFrame:
-    """Time rows for every fact row, repeats kept (the original job's time table)."""
+    """Time rows for every fact row, repeats kept (the as-written time table)."""
     return fact.select("start_time", *time_parts("start_time"))
 
 

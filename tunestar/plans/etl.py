@@ -25,7 +25,7 @@ from tunestar.sources import inputs
 from tunestar.sources.catalog import Warehouse
 from tunestar.sources.events_json import event_path_list, load_events
 
-PIPELINE_TABLES = ("staging_events", "staging_songs") + STAR_ORDER
+ETL_TABLES = ("staging_events", "staging_songs") + STAR_ORDER
 
 
 class Interrupted(RuntimeError):
@@ -38,7 +38,7 @@ def input_stamp(*frames: DataFrame, extra: str = "") -> str:
     return hashlib.sha1(("\n".join(files) + "|" + extra).encode()).hexdigest()[:20]
 
 
-def run_pipeline(wh: Warehouse, lines: DataFrame, paths: list[str], docs: DataFrame, stamp: str,
+def run_etl(wh: Warehouse, lines: DataFrame, paths: list[str], docs: DataFrame, stamp: str,
                  stop_after: str | None = None) -> None:
     """Load both staging tables, then build the star from them.
 
@@ -80,8 +80,8 @@ def etl_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw log lines and song documents to staging, then to the star; row count per table."""
     lines, paths, docs, stamp = _raw_inputs(spark, data_dir)
     wh = new_warehouse(spark, "etl")
-    run_pipeline(wh, lines, paths, docs, stamp)
-    return table_counts(wh, PIPELINE_TABLES)
+    run_etl(wh, lines, paths, docs, stamp)
+    return table_counts(wh, ETL_TABLES)
 
 
 def etl_rerun_after_failure(spark: SparkSession, data_dir: str, stop_after: str = "songs") -> DataFrame:
@@ -89,11 +89,11 @@ def etl_rerun_after_failure(spark: SparkSession, data_dir: str, stop_after: str
     lines, paths, docs, stamp = _raw_inputs(spark, data_dir)
     wh = new_warehouse(spark, "rerun")
     try:
-        run_pipeline(wh, lines, paths, docs, stamp, stop_after=stop_after)
+        run_etl(wh, lines, paths, docs, stamp, stop_after=stop_after)
     except Interrupted:
         pass
-    run_pipeline(wh, lines, paths, docs, stamp)
-    return table_counts(wh, PIPELINE_TABLES)
+    run_etl(wh, lines, paths, docs, stamp)
+    return table_counts(wh, ETL_TABLES)
 
 
 _PARSED_INPUTS = (

@@ -56,7 +56,7 @@ UNION ALL SELECT 'artists', 'name', count(*), count(*) - count(artist_name) FROM
 
 
 def check_primary_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Repeated or null keys in the dimensions built the original (distinct-only) way."""
+    """Repeated or null keys in the distinct-only (as-written) dimensions; a report that never blocks."""
     events, songs = staged(spark, data_dir)
     users = filter_plays(events).select(
         "user_id", "user_firstname", "user_lastname", "user_gender", "user_level"

@@ -1,6 +1,6 @@
 """Table specifications: schema, required columns, keys and storage layout.
 
-Each table of the pipeline is described once here; loaders, guards, checks
+Each table of the job is described once here; loaders, guards, checks
 and writers all read these specs.
 """
 
