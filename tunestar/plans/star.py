@@ -389,18 +389,19 @@ FROM fact f JOIN songs s ON f.song_id = s.song_id
 
 
 def session_sorted_fact(spark: SparkSession, data_dir: str, session_lo: int = 100, session_hi: int = 199) -> DataFrame:
-    """Store the fact range-partitioned and sorted by session, songs by year; read a session range.
+    """Store the fact range-partitioned and sorted by session, songs sorted by year; read a session range.
 
-    Range partitioning gives every file a narrow, disjoint session range, so
-    Parquet file and row-group statistics let the range filter skip data.
+    Range partitioning gives every fact file a narrow, disjoint session range,
+    so Parquet file and row-group statistics let the range filter skip data;
+    the number of ranges follows the shuffle-partition setting and adaptive
+    execution merges small ones.  Songs are only sorted within their files:
+    ranges by year would put the many songs of unknown year (0) in one task.
     """
     events, songs = staged(spark, data_dir)
     wh = new_warehouse(spark, "sorted")
     fact = facts.fact_songplays(events, songs)
-    parts = max(1, spark.sparkContext.defaultParallelism)
-    wh.replace(specs.SONGPLAYS, fact.repartitionByRange(parts, "session_id"), sort_within=("session_id",))
-    song_dim = dims.dim_songs_unique(songs)
-    wh.replace(specs.SONGS, song_dim.repartitionByRange(parts, "year"), sort_within=("year",))
+    wh.replace(specs.SONGPLAYS, fact.repartitionByRange("session_id"), sort_within=("session_id",))
+    wh.replace(specs.SONGS, dims.dim_songs_unique(songs), sort_within=("year",))
     return (
         wh.read("songplays")
         .where(F.col("session_id").between(session_lo, session_hi))
