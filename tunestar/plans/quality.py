@@ -150,7 +150,8 @@ def catalog_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 CATALOG_CONFLICTS_SQL = """
 WITH v AS (SELECT *, count(*) AS n FROM song_catalog GROUP BY ALL)
 SELECT song_id, sum(n)::BIGINT AS records, count(*) AS versions,
-       list_sort(list_distinct(list(song_title) FILTER (WHERE song_title IS NOT NULL))) AS titles
+       coalesce(list_sort(list_distinct(list(song_title) FILTER (WHERE song_title IS NOT NULL))),
+                CAST([] AS VARCHAR[])) AS titles
 FROM v GROUP BY song_id HAVING count(*) >= 2
 """
 
