@@ -119,3 +119,15 @@ def test_level_runs_across_days_and_repeats(spark):
     events = spark.createDataFrame(rows, "user_id bigint, ts bigint, session_id int, item_in_session int, user_level string")
     runs = sorted((r["user_id"], r["level"], r["is_current"]) for r in level_runs(events).collect())
     assert runs == [(1, "free", False), (1, "free", True), (1, "paid", False), (2, "paid", True)]
+
+
+def test_components_on_a_long_chain(spark):
+    from tunestar.operators.graph import connected_components
+
+    # A made-up chain of 200 vertices plus a separate pair.
+    names = [f"v{i:03d}" for i in range(200)]
+    edges = [(names[i + 1], names[i]) for i in range(199)] + [("x2", "x1")]
+    df = spark.createDataFrame(edges, "a string, b string")
+    got = {r["id"]: r["component"] for r in connected_components(df, "a", "b").collect()}
+    assert all(got[n] == "v000" for n in names)
+    assert got["x1"] == got["x2"] == "x1"

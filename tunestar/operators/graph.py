@@ -98,9 +98,10 @@ def random_surfer_rank(edges: DataFrame, src: str, dst: str, weight: str, dampin
 def connected_components(edges: DataFrame, src: str, dst: str, max_rounds: int = 1000) -> DataFrame:
     """Label every vertex with the smallest vertex id of its undirected component.
 
-    Min-label propagation: each round, every vertex takes the smallest label
-    among itself and its neighbours; the number of rounds is bounded by the
-    component diameter.  Returns ``id`` and ``component``.
+    Each round, every vertex takes the smallest label among itself and its
+    neighbours, then jumps to its label's label (pointer jumping), so labels
+    travel along long chains in a logarithmic number of rounds instead of one
+    hop per round.  Returns ``id`` and ``component``.
     """
     both = edges.select(F.col(src).alias("a"), F.col(dst).alias("b"))
     adjacency = _persist(both.union(both.select(F.col("b").alias("a"), F.col("a").alias("b")))
@@ -114,14 +115,20 @@ def connected_components(edges: DataFrame, src: str, dst: str, max_rounds: int =
         offers = adjacency.join(labels.select(F.col("id").alias("b"), F.col("component").alias("_l")), "b").groupBy(
             "a"
         ).agg(F.min("_l").alias("_best"))
-        nxt = labels.join(offers.withColumnRenamed("a", "id"), "id", "left").select(
+        hopped = labels.join(offers.withColumnRenamed("a", "id"), "id", "left").select(
             "id",
             F.col("component").alias("_old"),
-            F.least(F.col("component"), F.coalesce(F.col("_best"), F.col("component"))).alias("component"),
+            F.least(F.col("component"), F.coalesce(F.col("_best"), F.col("component"))).alias("_hop"),
         )
-        nxt = _persist(nxt, "cc-labels")
-        changed = nxt.where(F.col("_old") != F.col("component")).limit(1).count()
-        labels = nxt.drop("_old")
-        if changed == 0:
+        jumped = hopped.join(
+            labels.select(F.col("id").alias("_hop"), F.col("component").alias("_via")), "_hop", "left"
+        ).select("id", "_old", F.least(F.col("_hop"), F.coalesce(F.col("_via"), F.col("_hop"))).alias("component"))
+        changed = Observation()
+        nxt = _persist(
+            jumped.observe(changed, F.count_if(F.col("_old") != F.col("component")).alias("n")).drop("_old"),
+            "cc-labels",
+        )
+        labels = nxt
+        if changed.get["n"] == 0:
             break
     return labels
