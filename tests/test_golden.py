@@ -207,3 +207,14 @@ def test_append_batch_rerun_adds_nothing(spark, staged):
     assert ids == [0, 1, 2, 3, 4]
     again = append_log_batch(wh, events, batch, fixtures.EVENT_PATHS, songs)
     assert again["songplays"] == (5, 0) and again["time"] == (4, 0)
+
+
+def test_append_fills_unlisted_columns_with_null(spark, staged):
+    _, songs = staged
+    wh = _warehouse(spark)
+    wh.append(specs.SONGS, songs.select("song_id", "artist_id"), ["song_id", "artist_id"])
+    rows = wh.read("songs").collect()
+    assert len(rows) == 4
+    assert all(r["title"] is None and r["year"] is None and r["duration"] is None for r in rows)
+    with pytest.raises(ValueError):
+        wh.append(specs.SONGS, songs.select("song_id"), ["song_id", "artist_id"])

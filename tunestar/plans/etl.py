@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -39,30 +40,38 @@ def input_stamp(*frames: DataFrame, extra: str = "") -> str:
 
 
 def run_etl(wh: Warehouse, lines: DataFrame, paths: list[str], docs: DataFrame, stamp: str,
-                 stop_after: str | None = None) -> None:
+            stop_after: str | None = None) -> None:
     """Load both staging tables, then build the star from them.
 
     Every table write is one commit stamped with ``stamp``.  A table already
     carrying the stamp is complete from an earlier attempt and is skipped, so
     a run restarted after a failure finishes the remaining tables without
-    doubling any.  A failing staging load stops the run before the star.
+    doubling any.  Writes that do not depend on each other run as concurrent
+    Spark jobs, in three waves: the two staging loads; the fact, users, songs
+    and artists; then time, built from the stored fact.  A failing staging
+    load stops the run before the star.
     """
 
-    def step(tables: tuple[str, ...], work) -> None:
-        if all(wh.stamp(t) == stamp for t in tables):
-            return
-        work()
-        if stop_after in tables:
+    def wave(steps) -> None:
+        pending = [(tables, work) for tables, work in steps if not all(wh.stamp(t) == stamp for t in tables)]
+        with ThreadPoolExecutor(max_workers=max(1, len(pending))) as pool:
+            for done in [pool.submit(work) for _, work in pending]:
+                done.result()
+        if any(stop_after in tables for tables, _ in pending):
             raise Interrupted(f"stopped after {stop_after}")
 
-    step(("quarantine_events", "staging_events"), lambda: load_staging_events_into(wh, lines, paths, stamp=stamp))
-    step(("quarantine_songs", "staging_songs"), lambda: load_staging_songs_into(wh, docs, "mapped", stamp))
+    wave([
+        (("quarantine_events", "staging_events"), lambda: load_staging_events_into(wh, lines, paths, stamp=stamp)),
+        (("quarantine_songs", "staging_songs"), lambda: load_staging_songs_into(wh, docs, "mapped", stamp)),
+    ])
     events, songs = wh.read("staging_events"), wh.read("staging_songs")
-    step(("songplays",), lambda: wh.replace(specs.SONGPLAYS, _fact(events, songs), stamp))
-    step(("users",), lambda: wh.replace(specs.USERS, dims.dim_users_latest(events), stamp))
-    step(("songs",), lambda: wh.replace(specs.SONGS, dims.dim_songs_unique(songs), stamp))
-    step(("artists",), lambda: wh.replace(specs.ARTISTS, dims.dim_artists_unique(songs), stamp))
-    step(("time",), lambda: wh.replace(specs.TIME, dim_time_from_starts(wh.read("songplays")), stamp))
+    wave([
+        (("songplays",), lambda: wh.replace(specs.SONGPLAYS, _fact(events, songs), stamp)),
+        (("users",), lambda: wh.replace(specs.USERS, dims.dim_users_latest(events), stamp)),
+        (("songs",), lambda: wh.replace(specs.SONGS, dims.dim_songs_unique(songs), stamp)),
+        (("artists",), lambda: wh.replace(specs.ARTISTS, dims.dim_artists_unique(songs), stamp)),
+    ])
+    wave([(("time",), lambda: wh.replace(specs.TIME, dim_time_from_starts(wh.read("songplays")), stamp))])
 
 
 def _fact(events: DataFrame, songs: DataFrame) -> DataFrame:

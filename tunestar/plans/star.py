@@ -278,13 +278,22 @@ def write_star(wh: Warehouse, events: DataFrame, songs: DataFrame, stamp: str |
                buckets: int | None = None) -> None:
     """Replace the five star tables from staged events and songs, each in one commit.
 
-    The time dimension is built from the stored fact's start times.  Writes
-    refuse nulls in declared not-null columns, leaving the earlier version.
+    The fact, users, songs and artists do not depend on each other, so they
+    are written by concurrent Spark jobs; the time dimension follows, built
+    from the stored fact's start times.  Writes refuse nulls in declared
+    not-null columns, leaving that table's earlier version.
     """
-    wh.replace(specs.SONGPLAYS, facts.fact_songplays(events, songs), stamp, buckets=buckets)
-    wh.replace(specs.USERS, dims.dim_users_latest(events), stamp)
-    wh.replace(specs.SONGS, dims.dim_songs_unique(songs), stamp, buckets=buckets)
-    wh.replace(specs.ARTISTS, dims.dim_artists_unique(songs), stamp)
+    from concurrent.futures import ThreadPoolExecutor
+
+    writes = [
+        lambda: wh.replace(specs.SONGPLAYS, facts.fact_songplays(events, songs), stamp, buckets=buckets),
+        lambda: wh.replace(specs.USERS, dims.dim_users_latest(events), stamp),
+        lambda: wh.replace(specs.SONGS, dims.dim_songs_unique(songs), stamp, buckets=buckets),
+        lambda: wh.replace(specs.ARTISTS, dims.dim_artists_unique(songs), stamp),
+    ]
+    with ThreadPoolExecutor(max_workers=len(writes)) as pool:
+        for done in [pool.submit(w) for w in writes]:
+            done.result()
     wh.replace(specs.TIME, dim_time_from_starts(wh.read("songplays")), stamp)
 
 
