@@ -45,3 +45,12 @@ def test_append_batch_is_idempotent(spark, sf001):
     assert out["songs"][1] == 0 and out["artists"][1] == 0
     assert out["songplays"][1] > 0
     assert out["songplays"][0] > out["songplays"][1]
+
+
+def test_star_join_rows_match_sql(spark, sf001):
+    rows = star.star_join(spark, sf001).drop("songplay_id").collect()
+    assert_same_rows(rows, duckdb_rows(sf001, star.STAR_JOIN_ROWS_SQL))
+
+
+def test_append_batch_counts_match_sql(spark, sf001):
+    assert_same_rows(etl.append_new_log_batch(spark, sf001).collect(), duckdb_rows(sf001, etl.APPEND_NEW_LOG_BATCH_SQL))

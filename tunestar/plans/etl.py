@@ -211,3 +211,27 @@ def append_new_log_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.createDataFrame(
         [(t, rc, new) for t, (rc, new) in counts.items()], "table_name string, row_count bigint, new_rows bigint"
     )
+
+
+def _fact_rows_over(events_table: str) -> str:
+    """The fact-rows SQL with another events relation in place of app_events."""
+    return FACT_ROWS_CTE.replace("FROM app_events e", f"FROM {events_table} e")
+
+
+APPEND_NEW_LOG_BATCH_SQL = (
+    "WITH batch_events AS (" + LOAD_STAGING_EVENTS_SQL + "),\n"
+    "both_events AS (SELECT * FROM app_events UNION ALL SELECT * FROM batch_events),\n"
+    "fact_a AS (" + _fact_rows_over("app_events") + " SELECT * FROM fact),\n"
+    "fact_all AS (" + _fact_rows_over("both_events") + " SELECT * FROM fact),\n"
+    "users_a AS (" + DIM_USERS_LATEST_SQL + "),\n"
+    "users_all AS (" + DIM_USERS_LATEST_SQL.replace("FROM app_events", "FROM both_events") + ")\n"
+    "SELECT 'songplays' AS table_name, (SELECT count(*) FROM fact_all) AS row_count,\n"
+    "       (SELECT count(*) FROM (SELECT * FROM fact_all EXCEPT SELECT * FROM fact_a)) AS new_rows\n"
+    "UNION ALL SELECT 'users', (SELECT count(*) FROM users_all),\n"
+    "       (SELECT count(*) FROM (SELECT * FROM users_all EXCEPT SELECT * FROM users_a))\n"
+    "UNION ALL SELECT 'songs', (SELECT count(DISTINCT song_id) FROM song_catalog), 0\n"
+    "UNION ALL SELECT 'artists', (SELECT count(DISTINCT artist_id) FROM song_catalog), 0\n"
+    "UNION ALL SELECT 'time', (SELECT count(DISTINCT start_time) FROM fact_all),\n"
+    "       (SELECT count(*) FROM (SELECT DISTINCT start_time FROM fact_all\n"
+    "                              EXCEPT SELECT DISTINCT start_time FROM fact_a))\n"
+)

@@ -445,3 +445,19 @@ SELECT DISTINCT epoch_ms(p.ts) AS start_time, p.user_id, p.user_level AS level,
 FROM plays p LEFT JOIN winners w
   ON p.artist_name = w.artist_name AND p.song_title = w.song_title AND p.song_length = w.song_length
 """
+
+
+STAR_JOIN_ROWS_SQL = FACT_ROWS_CTE + """,
+users AS (""" + DIM_USERS_LATEST_SQL + """),
+songs AS (""" + DIM_SONGS_UNIQUE_SQL + """),
+artists AS (""" + DIM_ARTISTS_UNIQUE_SQL + """)
+SELECT f.start_time, f.user_id, f.level, f.song_id, f.artist_id, f.session_id, f.location, f.user_agent,
+       u.first_name AS users_first_name, u.last_name AS users_last_name, u.gender AS users_gender,
+       u.level AS users_level, s.title AS songs_title, s.year AS songs_year, s.duration AS songs_duration,
+       a.name AS artists_name, a.location AS artists_location, a.latitude AS artists_latitude,
+       a.longitude AS artists_longitude, hour(f.start_time)::INT AS time_hour, day(f.start_time)::INT AS time_day,
+       weekofyear(f.start_time)::INT AS time_week, month(f.start_time)::INT AS time_month,
+       year(f.start_time)::INT AS time_year, CAST(dayofweek(f.start_time) AS VARCHAR) AS time_weekday
+FROM fact f LEFT JOIN users u ON f.user_id = u.user_id LEFT JOIN songs s ON f.song_id = s.song_id
+LEFT JOIN artists a ON f.artist_id = a.artist_id
+"""
