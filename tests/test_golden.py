@@ -218,3 +218,35 @@ def test_append_fills_unlisted_columns_with_null(spark, staged):
     assert all(r["title"] is None and r["year"] is None and r["duration"] is None for r in rows)
     with pytest.raises(ValueError):
         wh.append(specs.SONGS, songs.select("song_id"), ["song_id", "artist_id"])
+
+
+def test_restart_after_a_write_fails_midway(spark):
+    from tunestar.plans.etl import Interrupted, run_etl
+
+    class FailingOnce(Warehouse):
+        """A warehouse whose first write of one table fails before its commit."""
+
+        failed = False
+
+        def replace(self, spec, df, *args, **kwargs):
+            if spec.name == "artists" and not FailingOnce.failed:
+                FailingOnce.failed = True
+                df = df.withColumn("name", F.raise_error(F.lit("simulated failure during the write")))
+            return super().replace(spec, df, *args, **kwargs)
+
+    lines, docs = fixtures.lines_df(spark), fixtures.docs_df(spark)
+    wh = FailingOnce(spark, scratch_path(spark, "restart"), f"restart_{uuid.uuid4().hex[:10]}")
+    with pytest.raises(Exception, match="simulated failure"):
+        run_etl(wh, lines, fixtures.EVENT_PATHS, docs, "run-1")
+    assert wh.stamp("artists") != "run-1"
+    run_etl(wh, lines, fixtures.EVENT_PATHS, docs, "run-1")
+    counts = {t: wh.read(t).count() for t in ("staging_events", "staging_songs", "songplays", "users", "songs",
+                                               "artists", "time")}
+    assert counts == {"staging_events": 8, "staging_songs": 4, "songplays": 4, "users": 2, "songs": 3,
+                      "artists": 2, "time": 3}
+    # Stopping on purpose after a table and restarting gives the same tables.
+    wh2 = Warehouse(spark, scratch_path(spark, "restart"), f"restart_{uuid.uuid4().hex[:10]}")
+    with pytest.raises(Interrupted):
+        run_etl(wh2, lines, fixtures.EVENT_PATHS, docs, "run-2", stop_after="songplays")
+    run_etl(wh2, lines, fixtures.EVENT_PATHS, docs, "run-2")
+    assert {t: wh2.read(t).count() for t in counts} == counts
