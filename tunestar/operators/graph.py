@@ -67,17 +67,20 @@ def random_surfer_rank(edges: DataFrame, src: str, dst: str, weight: str, dampin
     scores = _persist(vertices.select("id", "dangling", F.lit(1.0 / n).alias("score")), "rank-scores")
     dangling_mass = scores.where("dangling").agg(F.coalesce(F.sum("score"), F.lit(0.0))).first()[0]
     for _ in range(max_rounds):
-        flow = (
-            probs.join(scores.select(F.col("id").alias("src"), "score"), "src")
-            .groupBy("dst")
-            .agg(F.sum(F.col("score") * F.col("p")).alias("_in"))
+        # Incoming flow and each vertex's previous score meet in one grouped
+        # aggregation (a union, not a join): one shuffle per round, combined
+        # map-side.
+        contributions = probs.join(scores.select(F.col("id").alias("src"), "score"), "src").select(
+            F.col("dst").alias("id"), (F.col("score") * F.col("p")).alias("_in"),
+            F.lit(0.0).alias("_old"), F.lit(None).cast("boolean").alias("dangling"),
         )
+        previous = scores.select("id", F.lit(0.0).alias("_in"), F.col("score").alias("_old"), "dangling")
         base = (1.0 - damping) / n + damping * dangling_mass / n
         nxt = (
-            scores.select("id", "dangling", F.col("score").alias("_old"))
-            .join(flow.withColumnRenamed("dst", "id"), "id", "left")
-            .select("id", "dangling", "_old",
-                    (F.lit(base) + F.lit(damping) * F.coalesce("_in", F.lit(0.0))).alias("score"))
+            contributions.unionByName(previous)
+            .groupBy("id")
+            .agg(F.sum("_in").alias("_in"), F.sum("_old").alias("_old"), F.max("dangling").alias("dangling"))
+            .select("id", "dangling", "_old", (F.lit(base) + F.lit(damping) * F.col("_in")).alias("score"))
         )
         # The round's change and its dangling mass are observed while the
         # round is written, so each round is one job; the written scores
