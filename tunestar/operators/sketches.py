@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Theta sketch size (log2 of nominal entries): exact up to 4096 distinct
@@ -48,14 +48,17 @@ def heavy_hitters(df: DataFrame, key: str, share: float) -> DataFrame:
 
     The per-key counters are exact: each is one long combined map-side, so
     memory is one counter per distinct key present in a partition.  The total
-    comes from the same aggregated rows through a global window sum, so the
-    input is read once.
+    is summed from the same aggregated counters (the shuffle is reused, so the
+    input is read once) into one row that every task receives.
     """
     counts = df.where(F.col(key).isNotNull()).groupBy(key).agg(F.count("*").alias("_c"))
-    total = F.sum("_c").over(Window.partitionBy())
-    return counts.select(key, F.col("_c").cast("double").alias("estimate"), total.alias("_n")).where(
-        F.col("estimate") >= F.lit(share) * F.col("_n")
-    ).drop("_n")
+    total = counts.agg(F.sum("_c").alias("_n")).withColumn("_k", F.lit(1))
+    return (
+        counts.withColumn("_k", F.lit(1))
+        .join(F.broadcast(total), "_k")
+        .where(F.col("_c") >= F.lit(share) * F.col("_n"))
+        .select(key, F.col("_c").cast("double").alias("estimate"))
+    )
 
 
 # MinHash signature length and LSH banding: 64 bands of 3 rows.  Two sets of

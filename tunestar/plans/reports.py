@@ -340,7 +340,8 @@ def churned_users(spark: SparkSession, data_dir: str) -> DataFrame:
     cancels = (
         events.where((F.col("page") == "Cancellation Confirmation") & F.col("user_id").isNotNull())
         .groupBy("user_id")
-        .agg(F.min(F.struct("ts", "user_level", "registration")).alias("_c"))
+        .agg(F.min(F.struct("ts", F.col("user_level").isNull().alias("_no_level"), "user_level",
+                            "registration")).alias("_c"))
         .select("user_id", F.col("_c.ts").alias("_cts"), F.col("_c.user_level").alias("level"),
                 F.col("_c.registration").alias("_reg"))
     )
