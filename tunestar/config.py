@@ -17,6 +17,10 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.sources.bucketing.enabled": "true",
     "spark.sql.parquet.filterPushdown": "true",
+    # Streaming state (seen events, windows, users) on local disk in RocksDB
+    # instead of the executor heap, versioned into the checkpoint.
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 
 
