@@ -250,3 +250,21 @@ def test_restart_after_a_write_fails_midway(spark):
         run_etl(wh2, lines, fixtures.EVENT_PATHS, docs, "run-2", stop_after="songplays")
     run_etl(wh2, lines, fixtures.EVENT_PATHS, docs, "run-2")
     assert {t: wh2.read(t).count() for t in counts} == counts
+
+
+def test_replace_removes_only_its_own_old_versions(spark, staged):
+    import os
+
+    _, songs = staged
+    wh = _warehouse(spark)
+    wh.replace(specs.STAGING_SONGS, songs)
+    first = wh.location("staging_songs")
+    wh.replace(specs.STAGING_SONGS, songs)
+    assert not os.path.exists(first.replace("file:", ""))
+    # A second handle on the same tables did not create the current version,
+    # so replacing through it leaves that version's files in place.
+    other = Warehouse(spark, wh.root, wh.database)
+    current = wh.location("staging_songs")
+    other.replace(specs.STAGING_SONGS, songs)
+    assert os.path.exists(current.replace("file:", ""))
+    assert other.read("staging_songs").count() == 4

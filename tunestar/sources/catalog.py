@@ -94,12 +94,12 @@ class Warehouse:
         return path
 
     # -- definition -----------------------------------------------------------
-    def _ddl(self, spec: TableSpec, location: str, name: str | None = None, layout: bool = True,
+    def _ddl(self, spec: TableSpec, location: str, name: str | None = None,
              buckets: int | None = None, partition_by: tuple[str, ...] = ()) -> str:
         cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in spec.schema.fields)
         parts = f" PARTITIONED BY ({', '.join(partition_by)})" if partition_by else ""
         clustered = ""
-        if layout and buckets and spec.bucket_by:
+        if buckets and spec.bucket_by:
             sorted_by = f" SORTED BY ({', '.join(spec.sort_by)})" if spec.sort_by else ""
             clustered = f" CLUSTERED BY ({spec.bucket_by}){sorted_by} INTO {int(buckets)} BUCKETS"
         return (
@@ -219,13 +219,17 @@ class Warehouse:
         )
         guard_not_null(filled, spec).write.insertInto(self.qualified(spec.name))
 
+    def _qualified_path(self, path: str):
+        jvm = self.spark.sparkContext._jvm
+        hpath = jvm.org.apache.hadoop.fs.Path(path)
+        fs = hpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        return fs, fs.makeQualified(hpath)
+
     def _remove_if_created(self, location: str) -> None:
-        path = location
+        """Delete a replaced version folder, but only one this process wrote."""
+        fs, replaced = self._qualified_path(location)
         for created in list(self._created):
-            if path.rstrip("/").endswith(created.split("://", 1)[-1].rstrip("/")):
-                jvm = self.spark.sparkContext._jvm
-                hpath = jvm.org.apache.hadoop.fs.Path(location)
-                fs = hpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-                fs.delete(hpath, True)
+            if self._qualified_path(created)[1].equals(replaced):
+                fs.delete(replaced, True)
                 self._created.discard(created)
                 return
