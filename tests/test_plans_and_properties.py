@@ -131,3 +131,18 @@ def test_components_on_a_long_chain(spark):
     got = {r["id"]: r["component"] for r in connected_components(df, "a", "b").collect()}
     assert all(got[n] == "v000" for n in names)
     assert got["x1"] == got["x2"] == "x1"
+
+
+def test_transitions_cross_midnight_inside_a_session(spark):
+    from tunestar.operators.graph import session_transitions
+
+    day = 86_400_000
+    # Made-up plays: session 1 runs over midnight; a null song breaks a pair;
+    # equal times are ordered by item, then song with nulls last.
+    rows = [
+        (1, day - 10, 0, "A"), (1, day + 5, 1, "B"), (1, day + 9, 2, None), (1, day + 20, 3, "C"),
+        (1, day + 20, 3, "A"), (2, 7, 0, "A"), (2, 7, 0, None), (2, 8, 1, "B"),
+    ]
+    plays = spark.createDataFrame(rows, "session_id int, ts bigint, item_in_session int, song_id string")
+    got = sorted(tuple(r) for r in session_transitions(plays).collect())
+    assert got == [("A", "B", 1), ("A", "C", 1)]

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tunestar.config import scratch_path
+from tunestar.functions.timeparts import utc_date
 
 
 def _persist(df: DataFrame, label: str) -> DataFrame:
@@ -25,12 +26,31 @@ def _persist(df: DataFrame, label: str) -> DataFrame:
 def session_transitions(plays: DataFrame) -> DataFrame:
     """Counts of one song directly followed by another within a session.
 
-    ``plays`` carries session_id, ts, item_in_session and song_id.  The window
-    runs per session, and sessions are short, so no task holds more than one
-    session's plays at a time.
+    ``plays`` carries session_id, ts, item_in_session and song_id; a session's
+    plays are ordered by ts, item_in_session, then song_id with nulls last.
+    Windows run per (session, UTC day), so even a session holding a large
+    share of all plays is split by day; the step from a day's last play to
+    the session's next day's first play comes from one summary row per
+    (session, day).
     """
-    order = Window.partitionBy("session_id").orderBy("ts", "item_in_session", F.col("song_id").asc_nulls_last())
-    pairs = plays.select(F.col("song_id").alias("from_song_id"), F.lead("song_id").over(order).alias("to_song_id"))
+    order_key = F.struct(
+        "ts", "item_in_session", F.col("song_id").isNull().alias("_no_song"), F.col("song_id")
+    )
+    keyed = plays.select("session_id", "ts", "item_in_session", "song_id", utc_date("ts").alias("_day"))
+    in_day = Window.partitionBy("session_id", "_day").orderBy(
+        "ts", "item_in_session", F.col("song_id").asc_nulls_last()
+    )
+    within = keyed.select(
+        F.col("song_id").alias("from_song_id"), F.lead("song_id").over(in_day).alias("to_song_id")
+    )
+    days = keyed.groupBy("session_id", "_day").agg(
+        F.min(order_key.alias("k")).alias("_first"), F.max(order_key.alias("k")).alias("_last")
+    )
+    by_day = Window.partitionBy("session_id").orderBy("_day")
+    across = days.select(
+        F.col("_last.song_id").alias("from_song_id"), F.lead("_first").over(by_day)["song_id"].alias("to_song_id")
+    )
+    pairs = within.unionByName(across)
     return (
         pairs.where(F.col("from_song_id").isNotNull() & F.col("to_song_id").isNotNull())
         .groupBy("from_song_id", "to_song_id")
