@@ -268,3 +268,33 @@ def test_replace_removes_only_its_own_old_versions(spark, staged):
     other.replace(specs.STAGING_SONGS, songs)
     assert os.path.exists(current.replace("file:", ""))
     assert other.read("staging_songs").count() == 4
+
+
+def test_reload_rewrites_only_its_day(spark):
+    import glob
+    import os
+
+    from tunestar.plans.loading import rows_by_file_date, reload_day
+
+    lines = [fixtures.EVENT_LINES[i] for i in (0, 2, 3, 7)]
+    files = ["log_data/2018/12/2018-12-30-a.json", "log_data/2018/12/2018-12-31-a.json",
+             "log_data/2018/12/2018-12-31-a.json", "log_data/2021/01/2021-01-01-b.json"]
+    df = fixtures.lines_df(spark, lines, files)
+    wh = _warehouse(spark)
+    wh.create(specs.STAGING_EVENTS_BY_DAY, partition_by=("file_date",))
+    wh.create(specs.QUARANTINE_EVENTS_BY_DAY, partition_by=("file_date",))
+    good, bad = rows_by_file_date(classify_event_lines(df, fixtures.EVENT_PATHS))
+    wh.overwrite_partitions(specs.STAGING_EVENTS_BY_DAY, good)
+    wh.overwrite_partitions(specs.QUARANTINE_EVENTS_BY_DAY, bad)
+    root = wh.location("staging_events_by_day").replace("file:", "")
+
+    def listing(day):
+        return {p: os.stat(p).st_mtime_ns for p in glob.glob(f"{root}/file_date={day}/*.parquet")}
+
+    before = {d: listing(d) for d in ("2018-12-30", "2021-01-01")}
+    wh.clear_partition("staging_events_by_day", "file_date", "2018-12-31")
+    assert wh.read("staging_events_by_day").count() == 2
+    for _ in range(2):
+        reload_day(wh, df, fixtures.EVENT_PATHS, "2018-12-31")
+    assert wh.read("staging_events_by_day").count() == 4
+    assert {d: listing(d) for d in before} == before

@@ -105,7 +105,8 @@ def load_events_under_prefix(spark: SparkSession, data_dir: str, prefix: str = "
 # ---------------------------------------------------------------------------
 
 
-def _by_day(classified: DataFrame) -> tuple[DataFrame, DataFrame]:
+def rows_by_file_date(classified: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(good rows, quarantine rows) of classified lines, each with the file date as ``file_date``."""
     good = staged_events(classified).withColumn("file_date", file_date(F.col("log_file")))
     bad = bad_event_lines(classified).withColumn("file_date", file_date(F.col("file_path")))
     return good, bad
@@ -114,7 +115,7 @@ def _by_day(classified: DataFrame) -> tuple[DataFrame, DataFrame]:
 def reload_day(wh: Warehouse, lines: DataFrame, paths: list[str], day: str) -> None:
     """Parse the lines of one day's files and overwrite that day's partitions only."""
     todays = lines.where(file_date(F.col("file_path")) == F.lit(day).cast("date"))
-    good, bad = _by_day(classify_event_lines(todays, paths))
+    good, bad = rows_by_file_date(classify_event_lines(todays, paths))
     wh.clear_partition("staging_events_by_day", "file_date", day)
     wh.clear_partition("quarantine_events_by_day", "file_date", day)
     wh.overwrite_partitions(specs.STAGING_EVENTS_BY_DAY, good)
@@ -128,7 +129,7 @@ def reload_one_day(spark: SparkSession, data_dir: str, day: str = "2025-01-15")
     lines = inputs.log_lines(spark, data_dir)
     wh.create(specs.STAGING_EVENTS_BY_DAY, partition_by=("file_date",))
     wh.create(specs.QUARANTINE_EVENTS_BY_DAY, partition_by=("file_date",))
-    good, bad = _by_day(classify_event_lines(lines, paths))
+    good, bad = rows_by_file_date(classify_event_lines(lines, paths))
     wh.overwrite_partitions(specs.STAGING_EVENTS_BY_DAY, good)
     wh.overwrite_partitions(specs.QUARANTINE_EVENTS_BY_DAY, bad)
     wh.clear_partition("staging_events_by_day", "file_date", day)
