@@ -282,6 +282,11 @@ def write_star(wh: Warehouse, events: DataFrame, songs: DataFrame, stamp: str |
     are written by concurrent Spark jobs; the time dimension follows, built
     from the stored fact's start times.  Writes refuse nulls in declared
     not-null columns, leaving that table's earlier version.
+
+    ``buckets`` hashes the fact and songs on song_id, which makes their join
+    shuffle-free.  It is off by default: every play of a hit song lands in
+    one bucket, written and read by a single task, whereas an unbucketed join
+    lets adaptive execution split a hot key.
     """
     from concurrent.futures import ThreadPoolExecutor
 
