@@ -414,7 +414,10 @@ def session_sorted_fact(spark: SparkSession, data_dir: str, session_lo: int = 10
     events, songs = staged(spark, data_dir)
     wh = new_warehouse(spark, "sorted")
     fact = facts.fact_songplays(events, songs)
-    wh.replace(specs.SONGPLAYS, fact.repartitionByRange("session_id"), sort_within=("session_id",))
+    # Ranges over (session, time) split even a very large session across
+    # files, while every file still covers a narrow range of sessions.
+    ranged = fact.repartitionByRange("session_id", "start_time")
+    wh.replace(specs.SONGPLAYS, ranged, sort_within=("session_id", "start_time"))
     wh.replace(specs.SONGS, dims.dim_songs_unique(songs), sort_within=("year",))
     return (
         wh.read("songplays")
