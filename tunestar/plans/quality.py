@@ -4,11 +4,11 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tunestar.functions.text import normalize_name
-from tunestar.functions.timeparts import epoch_ms_to_timestamp, utc_date
+from tunestar.functions.timeparts import utc_date
 from tunestar.operators import dims
 from tunestar.operators.checks import null_counts, orphans, repeated_or_null_keys
 from tunestar.operators.matching import exact_match_table
@@ -264,7 +264,7 @@ SELECT artist_name, song_title, count(*) AS plays, min(gap) AS min_gap_s FROM co
 """
 
 
-def file_date(path_col) -> F.Column:
+def file_date(path_col) -> Column:
     """The YYYY-MM-DD date in the last part of a log file path."""
     last = F.substring_index(path_col, "/", -1)
     return F.to_date(F.regexp_extract(last, r"(\d{4}-\d{2}-\d{2})", 1), "yyyy-MM-dd")
