@@ -149,3 +149,16 @@ def test_merged_daily_sketches_estimate_the_whole_period(spark, sf001):
     merged = merge_hll(daily, ["all"]).select(hll_estimate("sketch")).first()[0]
     exact = duckdb_rows(sf001, FACT_ROWS_CTE + " SELECT count(DISTINCT user_id) FROM fact")[0][0]
     assert abs(merged - exact) <= 0.05 * exact
+
+
+def test_artist_weekly_trend_within_bounds(spark, sf001):
+    got = {(r[0], r[1]): r for r in estimates.artist_weekly_trend(spark, sf001).collect()}
+    exact = {(r[0], r[1]): r for r in duckdb_rows(sf001, estimates.EXACT_ARTIST_WEEKLY_SQL)}
+    assert set(got) == set(exact)
+    for key, (_, _, listeners, plays, previous) in exact.items():
+        row = got[key]
+        assert row["plays"] == plays
+        assert abs(row["listeners_estimate"] - listeners) <= max(1.0, 0.05 * listeners)
+        assert (row["previous_listeners_estimate"] is None) == (previous is None)
+        if previous is not None:
+            assert abs(row["change"] - (listeners - previous)) <= max(2.0, 0.1 * max(listeners, previous))

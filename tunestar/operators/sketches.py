@@ -31,7 +31,7 @@ def hll_estimate(sketch: str) -> Column:
 
 def merge_hll(sketches: DataFrame, by: list[str], sketch: str = "sketch") -> DataFrame:
     """Union stored HLL sketches per group (for example days into weeks, or two sources)."""
-    return sketches.groupBy(*by).agg(F.hll_union_agg(F.col(sketch)).alias(sketch))
+    return sketches.groupBy(*by).agg(F.hll_union_agg(F.col(sketch), True).alias(sketch))
 
 
 # Relative rank accuracy of the quantile summaries: 1/10000 of the group size.
