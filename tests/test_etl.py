@@ -54,3 +54,16 @@ def test_star_join_rows_match_sql(spark, sf001):
 
 def test_append_batch_counts_match_sql(spark, sf001):
     assert_same_rows(etl.append_new_log_batch(spark, sf001).collect(), duckdb_rows(sf001, etl.APPEND_NEW_LOG_BATCH_SQL))
+
+
+def test_reports_over_the_stored_fact(spark, sf001):
+    from tunestar.plans import reports
+    from tunestar.plans.common import new_warehouse, staged
+
+    events, songs = staged(spark, sf001)
+    wh = new_warehouse(spark, "reports")
+    star.write_star(wh, events, songs)
+    stored = wh.read("songplays").drop("songplay_id")
+    for name in ("plays_per_user", "weekly_song_chart", "plays_by_region", "play_gap_distribution"):
+        from_store = getattr(reports, f"{name}_report")(stored).collect()
+        assert_same_rows(from_store, getattr(reports, name)(spark, sf001).collect())

@@ -53,13 +53,16 @@ FROM active a LEFT JOIN played p ON a.day = p.day
 """
 
 
-def plays_by_hour_weekday(spark: SparkSession, data_dir: str) -> DataFrame:
-    fact = fact_rows(spark, data_dir)
+def plays_by_hour_weekday_report(fact: DataFrame) -> DataFrame:
     return fact.groupBy(
         extract_weekday("start_time").alias("weekday"), F.hour("start_time").alias("hour")
     ).agg(F.count("*").alias("plays"), F.countDistinct("user_id").alias("listeners"))
 
 
+def plays_by_hour_weekday(spark: SparkSession, data_dir: str) -> DataFrame:
+    return plays_by_hour_weekday_report(fact_rows(spark, data_dir))
+
+
 PLAYS_BY_HOUR_WEEKDAY_SQL = FACT_ROWS_CTE + """
 SELECT CAST(dayofweek(start_time) AS VARCHAR) AS weekday, hour(start_time)::INT AS hour,
        count(*) AS plays, count(DISTINCT user_id) AS listeners
@@ -67,10 +70,9 @@ FROM fact GROUP BY 1, 2
 """
 
 
-def plays_by_level_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+def plays_by_level_daily_report(fact: DataFrame) -> DataFrame:
     counts = (
-        fact_rows(spark, data_dir)
-        .groupBy(F.col("start_time").cast("date").alias("day"), "level")
+        fact.groupBy(F.col("start_time").cast("date").alias("day"), "level")
         .agg(F.count("*").alias("plays"))
     )
     return counts.select(
@@ -78,21 +80,28 @@ def plays_by_level_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def plays_by_level_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    return plays_by_level_daily_report(fact_rows(spark, data_dir))
+
+
 PLAYS_BY_LEVEL_DAILY_SQL = FACT_ROWS_CTE + """
 SELECT day, level, plays, plays / sum(plays) OVER (PARTITION BY day) AS share FROM (
     SELECT CAST(start_time AS DATE) AS day, level, count(*) AS plays FROM fact GROUP BY 1, 2)
 """
 
 
-def match_rate_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+def match_rate_by_day_report(fact: DataFrame) -> DataFrame:
     return (
-        fact_rows(spark, data_dir)
-        .groupBy(F.col("start_time").cast("date").alias("day"))
+        fact.groupBy(F.col("start_time").cast("date").alias("day"))
         .agg(F.count("*").alias("plays"), F.count("song_id").alias("matched"))
         .withColumn("match_rate", F.col("matched") / F.col("plays"))
     )
 
 
+def match_rate_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    return match_rate_by_day_report(fact_rows(spark, data_dir))
+
+
 MATCH_RATE_BY_DAY_SQL = FACT_ROWS_CTE + """
 SELECT CAST(start_time AS DATE) AS day, count(*) AS plays, count(song_id) AS matched,
        count(song_id) / count(*) AS match_rate
@@ -134,8 +143,8 @@ FROM ev GROUP BY session_id
 """
 
 
-def plays_per_user(spark: SparkSession, data_dir: str) -> DataFrame:
-    return fact_rows(spark, data_dir).groupBy("user_id").agg(
+def plays_per_user_report(fact: DataFrame) -> DataFrame:
+    return fact.groupBy("user_id").agg(
         F.count("*").alias("plays"),
         F.countDistinct("song_id").alias("songs"),
         F.min("start_time").alias("first_play"),
@@ -144,6 +153,10 @@ def plays_per_user(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def plays_per_user(spark: SparkSession, data_dir: str) -> DataFrame:
+    return plays_per_user_report(fact_rows(spark, data_dir))
+
+
 PLAYS_PER_USER_SQL = FACT_ROWS_CTE + """
 SELECT user_id, count(*) AS plays, count(DISTINCT song_id) AS songs, min(start_time) AS first_play,
        max(start_time) AS last_play, count(*) FILTER (WHERE level = 'paid') / count(*) AS paid_share
@@ -151,10 +164,9 @@ FROM fact GROUP BY user_id
 """
 
 
-def top_songs_per_location(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
+def top_songs_per_location_report(fact: DataFrame, k: int = 3) -> DataFrame:
     counts = (
-        fact_rows(spark, data_dir)
-        .where(F.col("location").isNotNull() & F.col("song_id").isNotNull())
+        fact.where(F.col("location").isNotNull() & F.col("song_id").isNotNull())
         .groupBy("location", "song_id")
         .agg(F.count("*").alias("plays"))
     )
@@ -165,6 +177,10 @@ def top_songs_per_location(spark: SparkSession, data_dir: str, k: int = 3) -> Da
     )
 
 
+def top_songs_per_location(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
+    return top_songs_per_location_report(fact_rows(spark, data_dir), k)
+
+
 TOP_SONGS_PER_LOCATION_SQL = FACT_ROWS_CTE + """
 SELECT location, rank, song_id, plays FROM (
     SELECT location, song_id, plays,
@@ -175,10 +191,9 @@ WHERE rank <= 3
 """
 
 
-def user_favorite_artist(spark: SparkSession, data_dir: str) -> DataFrame:
+def user_favorite_artist_report(fact: DataFrame) -> DataFrame:
     per_artist = (
-        fact_rows(spark, data_dir)
-        .where(F.col("artist_id").isNotNull())
+        fact.where(F.col("artist_id").isNotNull())
         .groupBy("user_id", "artist_id")
         .agg(F.count("*").alias("plays"))
     )
@@ -194,6 +209,10 @@ def user_favorite_artist(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def user_favorite_artist(spark: SparkSession, data_dir: str) -> DataFrame:
+    return user_favorite_artist_report(fact_rows(spark, data_dir))
+
+
 USER_FAVORITE_ARTIST_SQL = FACT_ROWS_CTE + """,
 pa AS (SELECT user_id, artist_id, count(*) AS plays FROM fact WHERE artist_id IS NOT NULL GROUP BY 1, 2)
 SELECT user_id, artist_id, plays, plays / total AS share FROM (
@@ -222,11 +241,15 @@ WINDOW w AS (PARTITION BY user_id ORDER BY ts, session_id, item_in_session, user
 """
 
 
-def listening_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
-    days = fact_rows(spark, data_dir).select("user_id", F.col("start_time").cast("date").alias("day")).distinct()
+def listening_streaks_report(fact: DataFrame) -> DataFrame:
+    days = fact.select("user_id", F.col("start_time").cast("date").alias("day")).distinct()
     return longest_streaks(days)
 
 
+def listening_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    return listening_streaks_report(fact_rows(spark, data_dir))
+
+
 LISTENING_STREAKS_SQL = FACT_ROWS_CTE + """,
 days AS (SELECT DISTINCT user_id, CAST(start_time AS DATE) AS day FROM fact),
 isl AS (SELECT user_id, day, day - CAST(row_number() OVER (PARTITION BY user_id ORDER BY day) AS INTEGER) AS grp
@@ -239,8 +262,8 @@ FROM runs GROUP BY user_id
 """
 
 
-def weekly_retention_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
-    weeks = fact_rows(spark, data_dir).select("user_id", week_start("start_time").alias("week")).distinct()
+def weekly_retention_cohorts_report(fact: DataFrame) -> DataFrame:
+    weeks = fact.select("user_id", week_start("start_time").alias("week")).distinct()
     cohorts = weeks.groupBy("user_id").agg(F.min("week").alias("cohort_week"))
     sizes = cohorts.groupBy("cohort_week").agg(F.count("*").alias("cohort_size"))
     active = weeks.join(cohorts, "user_id").select(
@@ -254,6 +277,10 @@ def weekly_retention_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def weekly_retention_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return weekly_retention_cohorts_report(fact_rows(spark, data_dir))
+
+
 WEEKLY_RETENTION_COHORTS_SQL = FACT_ROWS_CTE + """,
 weeks AS (SELECT DISTINCT user_id, CAST(date_trunc('week', start_time) AS DATE) AS week FROM fact),
 cohorts AS (SELECT user_id, min(week) AS cohort_week FROM weeks GROUP BY 1),
@@ -265,10 +292,9 @@ GROUP BY 1, 2, 4
 """
 
 
-def weekly_song_chart(spark: SparkSession, data_dir: str, size: int = 10) -> DataFrame:
+def weekly_song_chart_report(fact: DataFrame, size: int = 10) -> DataFrame:
     counts = (
-        fact_rows(spark, data_dir)
-        .where(F.col("song_id").isNotNull())
+        fact.where(F.col("song_id").isNotNull())
         .groupBy(week_start("start_time").alias("week_start"), "song_id")
         .agg(F.count("*").alias("plays"))
     )
@@ -284,6 +310,10 @@ def weekly_song_chart(spark: SparkSession, data_dir: str, size: int = 10) -> Dat
     )
 
 
+def weekly_song_chart(spark: SparkSession, data_dir: str, size: int = 10) -> DataFrame:
+    return weekly_song_chart_report(fact_rows(spark, data_dir), size)
+
+
 WEEKLY_SONG_CHART_SQL = FACT_ROWS_CTE + """,
 counts AS (SELECT CAST(date_trunc('week', start_time) AS DATE) AS week_start, song_id, count(*) AS plays
            FROM fact WHERE song_id IS NOT NULL GROUP BY 1, 2),
@@ -415,14 +445,17 @@ FROM app_events WHERE user_id IS NOT NULL GROUP BY 1
 # ---------------------------------------------------------------------------
 
 
-def user_agent_platform_share(spark: SparkSession, data_dir: str) -> DataFrame:
+def user_agent_platform_share_report(fact: DataFrame) -> DataFrame:
     return (
-        fact_rows(spark, data_dir)
-        .groupBy(platform_of_agent("user_agent").alias("platform"))
+        fact.groupBy(platform_of_agent("user_agent").alias("platform"))
         .agg(F.count("*").alias("plays"), F.countDistinct("user_id").alias("listeners"))
     )
 
 
+def user_agent_platform_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    return user_agent_platform_share_report(fact_rows(spark, data_dir))
+
+
 USER_AGENT_PLATFORM_SHARE_SQL = FACT_ROWS_CTE + """
 SELECT CASE WHEN user_agent LIKE '%iPhone%' THEN 'iOS'
             WHEN user_agent LIKE '%Android%' THEN 'Android'
@@ -435,14 +468,17 @@ FROM fact GROUP BY 1
 """
 
 
-def plays_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
+def plays_by_region_report(fact: DataFrame) -> DataFrame:
     return (
-        fact_rows(spark, data_dir)
-        .groupBy(region_of_location("location").alias("region"))
+        fact.groupBy(region_of_location("location").alias("region"))
         .agg(F.count("*").alias("plays"), F.countDistinct("user_id").alias("listeners"))
     )
 
 
+def plays_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
+    return plays_by_region_report(fact_rows(spark, data_dir))
+
+
 PLAYS_BY_REGION_SQL = FACT_ROWS_CTE + """
 SELECT CASE WHEN strpos(location, ', ') > 0
             THEN regexp_extract(location, '.*, (.*)$', 1) END AS region,
@@ -503,7 +539,7 @@ FROM r GROUP BY CUBE (level, gender, hour)
 GAP_CLASSES_MIN = [0, 1, 5, 15, 30, 60, 180, 1440]
 
 
-def play_gap_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+def play_gap_distribution_report(fact: DataFrame) -> DataFrame:
     """How long users pause between consecutive plays, in classes of minutes.
 
     One row per class [gap_from_min, gap_to_min) with at least one gap (the
@@ -513,7 +549,7 @@ def play_gap_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     from tunestar.operators.sessions import play_gaps
 
-    gaps = play_gaps(fact_rows(spark, data_dir))
+    gaps = play_gaps(fact)
     minutes = F.col("gap_ms") / 60000.0
     lower = F.lit(None).cast("int")
     for bound in GAP_CLASSES_MIN:
@@ -525,6 +561,10 @@ def play_gap_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     return counted.select("gap_from_min", upper.alias("gap_to_min"), "gaps")
 
 
+def play_gap_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    return play_gap_distribution_report(fact_rows(spark, data_dir))
+
+
 PLAY_GAP_DISTRIBUTION_SQL = FACT_ROWS_CTE + """,
 g AS (SELECT (epoch_ms(start_time) - epoch_ms(lag(start_time) OVER (PARTITION BY user_id ORDER BY start_time)))
              / 60000.0 AS m
