@@ -67,3 +67,21 @@ def test_reports_over_the_stored_fact(spark, sf001):
     for name in ("plays_per_user", "weekly_song_chart", "plays_by_region", "play_gap_distribution"):
         from_store = getattr(reports, f"{name}_report")(stored).collect()
         assert_same_rows(from_store, getattr(reports, name)(spark, sf001).collect())
+
+
+def test_stored_star_has_unique_keys_and_no_orphans(spark, sf001):
+    from tunestar.operators.checks import orphans, repeated_or_null_keys
+    from tunestar.plans.common import new_warehouse, staged
+
+    events, songs = staged(spark, sf001)
+    wh = new_warehouse(spark, "keys")
+    star.write_star(wh, events, songs)
+    for table, key in (("users", "user_id"), ("songs", "song_id"), ("artists", "artist_id"), ("time", "start_time"),
+                       ("songplays", "songplay_id")):
+        assert repeated_or_null_keys(wh.read(table), table, key).count() == 0
+    fact = wh.read("songplays")
+    for column, parent, key in (("user_id", "users", "user_id"), ("song_id", "songs", "song_id"),
+                                ("artist_id", "artists", "artist_id"), ("start_time", "time", "start_time")):
+        row = orphans(fact, column, wh.read(parent), key, column).first()
+        assert row["orphan_rows"] == 0 and row["checked"] > 0
+    assert orphans(wh.read("songs"), "artist_id", wh.read("artists"), "artist_id", "songs").first()["orphan_rows"] == 0
