@@ -47,17 +47,19 @@ def heavy_hitters(df: DataFrame, key: str, share: float) -> DataFrame:
     """Keys holding at least ``share`` of all non-null rows, with their counts, in one pass.
 
     The per-key counters are exact: each is one long combined map-side, so
-    memory is one counter per distinct key present in a partition.  The total
-    is summed from the same aggregated counters (the shuffle is reused, so the
-    input is read once) into one row that every task receives.
+    memory is one counter per distinct key present in a partition.  The
+    counters are stored once in the checkpoint folder; the total is summed
+    from them, not from the input, which is read once.
     """
+    from tunestar.config import scratch_path
+
     counts = df.where(F.col(key).isNotNull()).groupBy(key).agg(F.count("*").alias("_c"))
-    total = counts.agg(F.sum("_c").alias("_n")).withColumn("_k", F.lit(1))
-    return (
-        counts.withColumn("_k", F.lit(1))
-        .join(F.broadcast(total), "_k")
-        .where(F.col("_c") >= F.lit(share) * F.col("_n"))
-        .select(key, F.col("_c").cast("double").alias("estimate"))
+    path = scratch_path(df.sparkSession, "key-counts")
+    counts.write.parquet(path)
+    stored = df.sparkSession.read.parquet(path)
+    total = stored.agg(F.sum("_c")).first()[0] or 0
+    return stored.where(F.col("_c") >= F.lit(share * total)).select(
+        key, F.col("_c").cast("double").alias("estimate")
     )
 
 
