@@ -146,3 +146,8 @@ def test_transitions_cross_midnight_inside_a_session(spark):
     plays = spark.createDataFrame(rows, "session_id int, ts bigint, item_in_session int, song_id string")
     got = sorted(tuple(r) for r in session_transitions(plays).collect())
     assert got == [("A", "B", 1), ("A", "C", 1)]
+
+
+def test_session_filter_reaches_the_event_scan(spark, sf001):
+    plan = plan_of(star.session_plays(spark, sf001, session_id=1046))
+    assert "EqualTo(session_id,1046)" in plan
