@@ -298,3 +298,25 @@ def test_reload_rewrites_only_its_day(spark):
         reload_day(wh, df, fixtures.EVENT_PATHS, "2018-12-31")
     assert wh.read("staging_events_by_day").count() == 4
     assert {d: listing(d) for d in before} == before
+
+
+def test_etl_from_json_folders(spark, tmp_path):
+    from tunestar.plans.etl import etl_from_files
+
+    for path, _, line in fixtures.line_rows():
+        target = tmp_path / path
+        target.parent.mkdir(parents=True, exist_ok=True)
+        with target.open("a", encoding="utf-8") as fh:
+            fh.write(line + "\n")
+    for path, doc in fixtures.SONG_DOCS:
+        target = tmp_path / path
+        target.parent.mkdir(parents=True, exist_ok=True)
+        target.write_text(doc, encoding="utf-8")
+    wh = _warehouse(spark)
+    counts = {r["table_name"]: r["row_count"] for r in etl_from_files(
+        spark, str(tmp_path / "log_data"), str(tmp_path / "song_data"), fixtures.EVENT_PATHS, wh).collect()}
+    assert counts == {"staging_events": 8, "staging_songs": 4, "songplays": 4, "users": 2, "songs": 3,
+                      "artists": 2, "time": 3}
+    again = {r["table_name"]: r["row_count"] for r in etl_from_files(
+        spark, str(tmp_path / "log_data"), str(tmp_path / "song_data"), fixtures.EVENT_PATHS, wh).collect()}
+    assert again == counts

@@ -235,3 +235,21 @@ APPEND_NEW_LOG_BATCH_SQL = (
     "       (SELECT count(*) FROM (SELECT DISTINCT start_time FROM fact_all\n"
     "                              EXCEPT SELECT DISTINCT start_time FROM fact_a))\n"
 )
+
+
+def etl_from_files(spark: SparkSession, log_folder: str, song_folder: str, paths: list[str],
+                   wh: Warehouse) -> DataFrame:
+    """The whole job over folders of raw JSON files (nested folders included).
+
+    ``log_folder`` holds JSON Lines event logs, ``song_folder`` one JSON
+    document per song file, and ``paths`` the ordered JSON path list of the
+    event columns.  The input stamp comes from the listed files, so a rerun
+    over the same files skips the tables already complete.  Returns the row
+    count of every table.
+    """
+    from tunestar.sources.files import read_log_files, read_song_files
+
+    lines = read_log_files(spark, log_folder)
+    docs = read_song_files(spark, song_folder)
+    run_etl(wh, lines, paths, docs, input_stamp(lines, docs, extra="|".join(paths)))
+    return table_counts(wh, ETL_TABLES)
