@@ -18,7 +18,7 @@ from tunestar.sources.events_json import (
     staged_events,
 )
 from tunestar.sources.files import lines_under_prefix
-from tunestar.sources.songs_json import bad_song_docs, classify_song_docs, staged_songs
+from tunestar.sources.songs_json import bad_song_docs, classify_song_docs
 
 # A load fails, keeping the previous staging table, above this share of bad
 # non-empty lines.
@@ -36,30 +36,71 @@ def materialize(df: DataFrame, label: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
+def _write_split(wh: Warehouse, rows: DataFrame, label: str) -> tuple[str, int, int]:
+    """Write rows once, split by ``_kind`` (good/bad); return the folder and both counts.
+
+    The counts come from the written files, so the input is parsed once.  A
+    kind without rows still gets an empty Parquet folder, so both tables can
+    point at it.
+    """
+    folder = wh.new_folder(label)
+    rows.write.partitionBy("_kind").parquet(folder)
+    written = wh.spark.read.parquet(folder)
+    counts = {r["_kind"]: r["count"] for r in written.groupBy("_kind").count().collect()}
+    for kind in ("good", "bad"):
+        if kind not in counts:
+            wh.spark.createDataFrame([], rows.drop("_kind").schema).write.parquet(f"{folder}/_kind={kind}")
+    return folder, counts.get("good", 0), counts.get("bad", 0)
+
+
 def load_staging_events_into(wh: Warehouse, lines: DataFrame, paths: list[str],
                              max_bad_fraction: float = MAX_BAD_FRACTION, stamp: str | None = None) -> None:
     """Parse log lines, quarantine bad ones, and replace staging_events in one commit.
 
-    Lines are parsed once into a scratch table; the status counts then come
-    from one small column.  Above ``max_bad_fraction`` bad non-empty lines the
-    load stops before any write, so the previous staging table stays.
+    Every non-blank line is parsed and written once, good and bad lines into
+    two folders of one write.  Above ``max_bad_fraction`` bad lines the load
+    stops before either table points at them, so the previous staging table
+    stays; otherwise each table switches to its folder in one commit.
     """
-    classified = materialize(classify_event_lines(lines, paths), "classified-lines")
-    stats = classified.agg(
-        F.count_if(F.col("_status") != "blank").alias("nonblank"),
-        F.count_if(F.col("_status").isin("malformed", "bad_value")).alias("bad"),
-    ).first()
-    if stats["nonblank"] and stats["bad"] > max_bad_fraction * stats["nonblank"]:
-        raise TooManyBadLines(f"{stats['bad']} of {stats['nonblank']} lines are bad; staging left unchanged")
-    wh.replace(specs.QUARANTINE_EVENTS, bad_event_lines(classified), stamp)
-    wh.replace(specs.STAGING_EVENTS, staged_events(classified), stamp)
+    # No filter on the computed status before the write: Catalyst would push
+    # it below the parse and repeat the JSON parse inside every column check.
+    # Blank lines get their own folder, which no table reads.
+    classified = classify_event_lines(lines, paths)
+    kind = (
+        F.when(F.col("_status") == "ok", F.lit("good"))
+        .when(F.col("_status") == "blank", F.lit("blank"))
+        .otherwise(F.lit("bad"))
+    )
+    rows = classified.select(
+        kind.alias("_kind"),
+        *specs.EVENT_JSON_COLUMNS,
+        F.col("file_path").alias("log_file"),
+        "file_path",
+        "line_no",
+        F.when(F.col("_status") != "ok", F.col("_status")).alias("reason"),
+        F.col("_bad_column").alias("column"),
+    )
+    folder, good, bad = _write_split(wh, rows, "staging_events_load")
+    if bad > max_bad_fraction * (good + bad):
+        raise TooManyBadLines(f"{bad} of {good + bad} lines are bad; staging left unchanged")
+    wh.adopt(specs.QUARANTINE_EVENTS, f"{folder}/_kind=bad", stamp)
+    wh.adopt(specs.STAGING_EVENTS, f"{folder}/_kind=good", stamp)
 
 
 def load_staging_songs_into(wh: Warehouse, docs: DataFrame, mapping: str = "mapped",
                             stamp: str | None = None) -> None:
-    classified = materialize(classify_song_docs(docs, mapping), "classified-docs")
-    wh.replace(specs.QUARANTINE_SONGS, bad_song_docs(classified), stamp)
-    wh.replace(specs.STAGING_SONGS, staged_songs(classified), stamp)
+    """Parse song documents once; bad ones to quarantine_songs, good ones to staging_songs."""
+    classified = classify_song_docs(docs, mapping)
+    rows = classified.select(
+        F.when(F.col("_status") == "ok", F.lit("good")).otherwise(F.lit("bad")).alias("_kind"),
+        *specs.STAGING_SONGS.columns,
+        "file_path",
+        F.when(F.col("_status") != "ok", F.col("_status")).alias("reason"),
+        F.col("_bad_column").alias("column"),
+    )
+    folder, _, _ = _write_split(wh, rows, "staging_songs_load")
+    wh.adopt(specs.QUARANTINE_SONGS, f"{folder}/_kind=bad", stamp)
+    wh.adopt(specs.STAGING_SONGS, f"{folder}/_kind=good", stamp)
 
 
 def load_staging_events(spark: SparkSession, data_dir: str) -> DataFrame:

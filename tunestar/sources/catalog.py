@@ -196,6 +196,26 @@ class Warehouse:
             self.set_stamp(spec.name, stamp)
         self._remove_if_created(old)
 
+    def new_folder(self, label: str) -> str:
+        """A fresh folder below the warehouse root, owned by this process."""
+        return self._new_version(_check_ident(label))
+
+    def adopt(self, spec: TableSpec, folder: str, stamp: str | None = None) -> None:
+        """Make ``folder`` (complete Parquet files holding ``spec``'s columns) the table's contents.
+
+        Like ``replace`` but for data already written, for example one part of
+        a partitioned write: one location switch, then the replaced version's
+        files are removed when this process wrote them.
+        """
+        self.create(spec)
+        self._created.add(folder)
+        old = self.location(spec.name)
+        self.spark.sql(f"ALTER TABLE {self.qualified(spec.name)} SET LOCATION '{folder}'")
+        self.spark.sql(f"REFRESH TABLE {self.qualified(spec.name)}")
+        if stamp is not None:
+            self.set_stamp(spec.name, stamp)
+        self._remove_if_created(old)
+
     def append(self, spec: TableSpec, df: DataFrame, columns: list[str] | None = None) -> None:
         """Append ``df`` matched by position to ``columns`` and cast to the table types.
 

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tunestar.specs import SONG_DOC_KEYS, STAGING_SONGS
-from tunestar.sources.json_values import key_path, parse_single_object, raw_value, typed_value
+from tunestar.sources.json_values import key_path, parse_single_object, raw_value, typed_value, with_parsed
 
 AS_WRITTEN_LOADED = (
     "artist_id",
@@ -37,8 +37,9 @@ def _key_map(mapping: str) -> dict[str, str | None]:
 
 def classify_song_docs(docs: DataFrame, mapping: str = "mapped") -> DataFrame:
     keys = _key_map(mapping)
-    obj, malformed = parse_single_object(F.col("doc"))
-    parsed = docs.select("file_path", malformed.alias("_malformed"), obj.alias("_obj"))
+    with_variant = with_parsed(docs.select("file_path", "doc"), "doc")
+    obj, malformed = parse_single_object(F.col("doc"), F.col("_wrapped"))
+    parsed = with_variant.select("file_path", malformed.alias("_malformed"), obj.alias("_obj"))
     values, bads = [], []
     for field in STAGING_SONGS.schema.fields:
         key = keys[field.name]
