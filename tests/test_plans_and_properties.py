@@ -151,3 +151,23 @@ def test_transitions_cross_midnight_inside_a_session(spark):
 def test_session_filter_reaches_the_event_scan(spark, sf001):
     plan = plan_of(star.session_plays(spark, sf001, session_id=1046))
     assert "EqualTo(session_id,1046)" in plan
+
+
+@settings(max_examples=5, deadline=None)
+@given(rows=st.lists(st.tuples(st.integers(0, 3), st.integers(0, 60), st.integers(1, 9)), min_size=0, max_size=120,
+                     unique_by=lambda r: (r[0], r[1])))
+def test_two_phase_top_k_equals_a_full_window(spark, rows):
+    from pyspark.sql import Window
+
+    from tunestar.operators.ranking import rank_among, top_k_per_group
+
+    df = spark.createDataFrame([(g, f"s{i:03d}", n) for g, i, n in rows], "g int, key string, n int")
+    order = [F.col("n").desc(), F.col("key").asc()]
+    got = sorted(tuple(r) for r in top_k_per_group(df, "g", order, "key", 3, buckets=4)
+                 .select("g", "rank", "key").collect())
+    full = df.withColumn("rank", F.row_number().over(Window.partitionBy("g").orderBy(*order)))
+    assert got == sorted(tuple(r) for r in full.where("rank <= 3").select("g", "rank", "key").collect())
+    asked = df.select("g", "key").limit(5).union(spark.createDataFrame([(0, "missing")], "g int, key string"))
+    ranks = {(r["g"], r["key"]): r["rank"] for r in rank_among(asked, df, "g", "key", "n").collect()}
+    expected = {(r["g"], r["key"]): r["rank"] for r in full.join(asked, ["g", "key"]).collect()}
+    assert ranks == expected

@@ -165,16 +165,16 @@ FROM fact GROUP BY user_id
 
 
 def top_songs_per_location_report(fact: DataFrame, k: int = 3) -> DataFrame:
+    """The k most played songs per location, ranked without one task per location."""
+    from tunestar.operators.ranking import top_k_per_group
+
     counts = (
         fact.where(F.col("location").isNotNull() & F.col("song_id").isNotNull())
         .groupBy("location", "song_id")
         .agg(F.count("*").alias("plays"))
     )
-    w = Window.partitionBy("location").orderBy(F.col("plays").desc(), F.col("song_id").asc())
-    return (
-        counts.select("location", F.row_number().over(w).alias("rank"), "song_id", "plays")
-        .where(F.col("rank") <= k)
-    )
+    top = top_k_per_group(counts, "location", [F.col("plays").desc(), F.col("song_id").asc()], "song_id", k)
+    return top.select("location", "rank", "song_id", "plays")
 
 
 def top_songs_per_location(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
@@ -293,20 +293,25 @@ GROUP BY 1, 2, 4
 
 
 def weekly_song_chart_report(fact: DataFrame, size: int = 10) -> DataFrame:
+    """Top songs per week with last week's rank of each charted song.
+
+    The chart comes from a two-phase top-k (no task holds a whole week), and
+    last week's rank is counted only for the charted songs.
+    """
+    from tunestar.operators.ranking import rank_among, top_k_per_group
+
     counts = (
         fact.where(F.col("song_id").isNotNull())
         .groupBy(week_start("start_time").alias("week_start"), "song_id")
         .agg(F.count("*").alias("plays"))
     )
-    w = Window.partitionBy("week_start").orderBy(F.col("plays").desc(), F.col("song_id").asc())
-    ranked = counts.withColumn("rank", F.row_number().over(w))
-    previous = ranked.select(
+    chart = top_k_per_group(counts, "week_start", [F.col("plays").desc(), F.col("song_id").asc()], "song_id", size)
+    asked = chart.select(F.date_sub("week_start", 7).alias("week_start"), "song_id")
+    previous = rank_among(asked, counts, "week_start", "song_id", "plays").select(
         F.date_add("week_start", 7).alias("week_start"), "song_id", F.col("rank").alias("previous_rank")
     )
-    return (
-        ranked.where(F.col("rank") <= size)
-        .join(previous, ["week_start", "song_id"], "left")
-        .select("week_start", "rank", "song_id", "plays", "previous_rank")
+    return chart.join(previous, ["week_start", "song_id"], "left").select(
+        "week_start", "rank", "song_id", "plays", "previous_rank"
     )
 
 
