@@ -320,3 +320,33 @@ def test_etl_from_json_folders(spark, tmp_path):
     again = {r["table_name"]: r["row_count"] for r in etl_from_files(
         spark, str(tmp_path / "log_data"), str(tmp_path / "song_data"), fixtures.EVENT_PATHS, wh).collect()}
     assert again == counts
+
+
+def test_command_line_etl(spark, tmp_path):
+    from tunestar.__main__ import main
+    from tunestar.config import RECOMMENDED_CONF
+
+    for path, _, line in fixtures.line_rows():
+        target = tmp_path / path
+        target.parent.mkdir(parents=True, exist_ok=True)
+        with target.open("a", encoding="utf-8") as fh:
+            fh.write(line + "\n")
+    for path, doc in fixtures.SONG_DOCS:
+        target = tmp_path / path
+        target.parent.mkdir(parents=True, exist_ok=True)
+        target.write_text(doc, encoding="utf-8")
+    paths_table = str(tmp_path / "event_paths.parquet")
+    spark.createDataFrame(list(enumerate(fixtures.EVENT_PATHS, start=1)), "position bigint, path string") \
+        .write.parquet(paths_table)
+    previous = {k: spark.conf.get(k, None) for k in RECOMMENDED_CONF}
+    try:
+        counts = dict(main(["etl", "--logs", str(tmp_path / "log_data"), "--songs", str(tmp_path / "song_data"),
+                            "--paths", paths_table, "--warehouse", scratch_path(spark, "cli"),
+                            "--database", f"cli_{uuid.uuid4().hex[:10]}"]))
+    finally:
+        for k, v in previous.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
+    assert counts["songplays"] == 4 and counts["staging_events"] == 8 and counts["time"] == 3
