@@ -350,3 +350,24 @@ def test_command_line_etl(spark, tmp_path):
             else:
                 spark.conf.set(k, v)
     assert counts["songplays"] == 4 and counts["staging_events"] == 8 and counts["time"] == 3
+
+
+def test_song_document_edge_cases(spark):
+    from tunestar.sources.songs_json import classify_song_docs
+
+    # Made-up documents: quoted numbers, a fractional year, an empty location,
+    # pretty printing, a second object, a truncated file and a non-number.
+    docs = [
+        ("a", '{"artist_id":"AR9","song_id":"SO9","year":"1999","duration":"201.5","artist_location":""}'),
+        ("b", '{"artist_id":"AR9","song_id":"SO8","year":1999.5}'),
+        ("c", '\n  {\n    "artist_id": "AR9",\n    "song_id": "SO7",\n    "num_songs": 1\n  }\n'),
+        ("d", '{"artist_id":"AR9","song_id":"SO6"} {"artist_id":"AR9","song_id":"SO5"}'),
+        ("e", '{"artist_id":"AR9","song_id":"SO4","title":"Cut'),
+        ("f", '{"artist_id":"AR9","song_id":"SO3","artist_latitude":"north"}'),
+    ]
+    rows = {r["file_path"]: r for r in classify_song_docs(fixtures.docs_df(spark, docs)).collect()}
+    assert [rows[f]["_status"] for f in "abcdef"] == ["ok", "bad_value", "ok", "malformed", "malformed",
+                                                        "bad_value"]
+    assert (rows["a"]["song_year"], rows["a"]["song_duration"], rows["a"]["artist_location"]) == (1999, 201.5, "")
+    assert rows["b"]["_bad_column"] == "song_year" and rows["f"]["_bad_column"] == "artist_latitude"
+    assert rows["c"]["num_songs"] == 1 and rows["c"]["song_id"] == "SO7"
