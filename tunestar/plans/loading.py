@@ -26,11 +26,15 @@ MAX_BAD_FRACTION = 0.01
 
 
 class TooManyBadLines(RuntimeError):
-    pass
+    """A load found more bad lines than allowed; nothing was replaced."""
 
 
 def materialize(df: DataFrame, label: str) -> DataFrame:
-    """Write ``df`` once to the checkpoint folder and read it back (parse once, use twice)."""
+    """Write ``df`` once to the checkpoint folder and read it back.
+
+    Later uses read the stored rows instead of recomputing them, and the
+    lineage ends at the stored copy.
+    """
     path = scratch_path(df.sparkSession, label)
     df.write.parquet(path)
     return df.sparkSession.read.parquet(path)
