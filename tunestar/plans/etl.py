@@ -161,8 +161,8 @@ def append_log_batch(wh: Warehouse, old_events: DataFrame, new_lines: DataFrame,
 
     New fact rows are the batch's matched plays that no stored row (ignoring
     the id) equals, each once; their ids continue after the stored maximum.
-    users become the latest play per user over both sources; time covers the
-    whole fact.  Running the same batch again adds nothing.  Returns, per star
+    users become the latest play per user over both sources; time gains the
+    start times of the added rows that it lacks, so it covers the whole fact.  Running the same batch again adds nothing.  Returns, per star
     table, (row count afterwards, rows added or changed).
     """
     new_events, _ = load_events(new_lines, paths)
@@ -188,9 +188,17 @@ def append_log_batch(wh: Warehouse, old_events: DataFrame, new_lines: DataFrame,
     changed_users = new_users.subtract(wh.read("users")).count()
     wh.replace(specs.USERS, new_users)
 
-    new_time = dim_time_from_starts(wh.read("songplays"))
-    added_times = new_time.select("start_time").subtract(wh.read("time").select("start_time")).count()
-    wh.replace(specs.TIME, new_time)
+    # New start times can only come from the rows just added: only those
+    # missing from the stored time table are appended (no rescan of the fact).
+    new_times = materialize(
+        dim_time_from_starts(with_ids.select("start_time")).join(
+            wh.read("time").select("start_time"), "start_time", "left_anti"
+        ),
+        "batch-times",
+    )
+    added_times = new_times.count()
+    if added_times:
+        wh.append(specs.TIME, new_times)
 
     result = {}
     for table, new in (("songplays", added), ("users", changed_users), ("songs", 0), ("artists", 0),
