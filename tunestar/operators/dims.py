@@ -30,28 +30,41 @@ def _null_count(columns: list[str]) -> Column:
     return sum((F.col(c).isNull().cast("int") for c in columns), F.lit(0))
 
 
-def dim_users_latest(events: DataFrame, guard: bool = True) -> DataFrame:
-    """One row per user with the attributes of their latest play.
+LATEST_PLAY_KEY = ["ts", "session_id", "item_in_session", "user_firstname", "user_lastname", "user_gender",
+                   "user_level"]
+
+
+def latest_play_keys(events: DataFrame) -> DataFrame:
+    """Per user, the ordering key of their latest play: user_id plus ``LATEST_PLAY_KEY`` columns.
 
     Latest is the greatest (ts, session_id, item_in_session, first name, last
     name, gender, level), nulls lowest: Spark orders a null struct field below
-    any value, so ``max`` of the struct is "descending with nulls last".
+    any value, so ``max`` of the struct is "descending with nulls last".  Keys
+    of two sources merge with the same grouped max (``merge_latest_play_keys``).
     """
-    required = _guarded(guard)
     plays = filter_plays(events).where(F.col("user_id").isNotNull())
-    latest = plays.groupBy("user_id").agg(
-        F.max(
-            F.struct(
-                "ts", "session_id", "item_in_session", "user_firstname", "user_lastname", "user_gender", "user_level"
-            )
-        ).alias("_m")
-    )
-    return latest.select(
+    latest = plays.groupBy("user_id").agg(F.max(F.struct(*LATEST_PLAY_KEY)).alias("_m"))
+    return latest.select("user_id", *[F.col(f"_m.{c}").alias(c) for c in LATEST_PLAY_KEY])
+
+
+def merge_latest_play_keys(*keys: DataFrame) -> DataFrame:
+    """The latest key per user over several key tables."""
+    union = keys[0]
+    for more in keys[1:]:
+        union = union.unionByName(more)
+    latest = union.groupBy("user_id").agg(F.max(F.struct(*LATEST_PLAY_KEY)).alias("_m"))
+    return latest.select("user_id", *[F.col(f"_m.{c}").alias(c) for c in LATEST_PLAY_KEY])
+
+
+def users_from_keys(keys: DataFrame, guard: bool = True) -> DataFrame:
+    """The users dimension from latest-play keys."""
+    required = _guarded(guard)
+    return keys.select(
         "user_id",
-        F.col("_m.user_firstname").alias("first_name"),
-        F.col("_m.user_lastname").alias("last_name"),
-        F.col("_m.user_gender").alias("gender"),
-        F.col("_m.user_level").alias("level"),
+        F.col("user_firstname").alias("first_name"),
+        F.col("user_lastname").alias("last_name"),
+        F.col("user_gender").alias("gender"),
+        F.col("user_level").alias("level"),
     ).select(
         "user_id",
         required("first_name", "users.first_name would be null").alias("first_name"),
@@ -61,6 +74,11 @@ def dim_users_latest(events: DataFrame, guard: bool = True) -> DataFrame:
     )
 
 
+def dim_users_latest(events: DataFrame, guard: bool = True) -> DataFrame:
+    """One row per user with the attributes of their latest play (see ``latest_play_keys``)."""
+    return users_from_keys(latest_play_keys(events), guard)
+
+
 def dim_users_as_written(events: DataFrame, guard: bool = True) -> DataFrame:
     """Distinct user attribute sets over plays: a user gets one row per variant."""
     required = _guarded(guard)

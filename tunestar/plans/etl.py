@@ -21,7 +21,7 @@ from tunestar.plans.loading import (
     load_staging_events_into,
     load_staging_songs_into,
 )
-from tunestar.plans.star import DIM_USERS_LATEST_SQL, STAR_ORDER, table_counts
+from tunestar.plans.star import DIM_USERS_LATEST_SQL, STAR_ORDER, write_users, table_counts
 from tunestar.sources import inputs
 from tunestar.sources.catalog import Warehouse
 from tunestar.sources.events_json import event_path_list, load_events
@@ -67,7 +67,7 @@ def run_etl(wh: Warehouse, lines: DataFrame, paths: list[str], docs: DataFrame,
     events, songs = wh.read("staging_events"), wh.read("staging_songs")
     wave([
         (("songplays",), lambda: wh.replace(specs.SONGPLAYS, _fact(events, songs), stamp)),
-        (("users",), lambda: wh.replace(specs.USERS, dims.dim_users_latest(events), stamp)),
+        (("user_latest_plays", "users"), lambda: write_users(wh, events, stamp)),
         (("songs",), lambda: wh.replace(specs.SONGS, dims.dim_songs_unique(songs), stamp)),
         (("artists",), lambda: wh.replace(specs.ARTISTS, dims.dim_artists_unique(songs), stamp)),
     ])
@@ -183,9 +183,20 @@ def append_log_batch(wh: Warehouse, old_events: DataFrame, new_lines: DataFrame,
     if added:
         wh.append(specs.SONGPLAYS, with_ids)
 
-    all_events = old_events.unionByName(new_events)
-    new_users = dims.dim_users_latest(all_events)
+    # Users: merge the batch's latest-play keys into the stored keys when the
+    # star keeps them; otherwise recompute over both event sources.
+    if wh.exists("user_latest_plays"):
+        keys = materialize(
+            dims.merge_latest_play_keys(wh.read("user_latest_plays"), dims.latest_play_keys(new_events)),
+            "batch-user-keys",
+        )
+        new_users = dims.users_from_keys(keys)
+    else:
+        keys = None
+        new_users = dims.dim_users_latest(old_events.unionByName(new_events))
     changed_users = new_users.subtract(wh.read("users")).count()
+    if keys is not None:
+        wh.replace(specs.USER_LATEST_PLAYS, keys)
     wh.replace(specs.USERS, new_users)
 
     # New start times can only come from the rows just added: only those

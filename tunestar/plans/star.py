@@ -292,7 +292,7 @@ def write_star(wh: Warehouse, events: DataFrame, songs: DataFrame, stamp: str |
 
     writes = [
         lambda: wh.replace(specs.SONGPLAYS, facts.fact_songplays(events, songs), stamp, buckets=buckets),
-        lambda: wh.replace(specs.USERS, dims.dim_users_latest(events), stamp),
+        lambda: write_users(wh, events, stamp),
         lambda: wh.replace(specs.SONGS, dims.dim_songs_unique(songs), stamp, buckets=buckets),
         lambda: wh.replace(specs.ARTISTS, dims.dim_artists_unique(songs), stamp),
     ]
@@ -302,6 +302,12 @@ def write_star(wh: Warehouse, events: DataFrame, songs: DataFrame, stamp: str |
     wh.replace(specs.TIME, dim_time_from_starts(wh.read("songplays")), stamp)
 
 
+def write_users(wh: Warehouse, events: DataFrame, stamp: str | None) -> None:
+    """Store each user's latest play key, then the users dimension derived from it."""
+    wh.replace(specs.USER_LATEST_PLAYS, dims.latest_play_keys(events), stamp)
+    wh.replace(specs.USERS, dims.users_from_keys(wh.read("user_latest_plays")), stamp)
+
+
 def table_counts(wh: Warehouse, tables) -> DataFrame:
     """One row per stored table: table_name, row_count."""
     parts = [wh.read(t).select(F.lit(t).alias("table_name")).groupBy("table_name").count() for t in tables]

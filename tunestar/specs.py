@@ -137,8 +137,6 @@ TIME = TableSpec(
 )
 
 STAR_TABLES = (SONGPLAYS, USERS, SONGS, ARTISTS, TIME)
-# Referenced tables before the tables that reference them.
-CREATE_ORDER = (STAGING_EVENTS, STAGING_SONGS, USERS, ARTISTS, SONGS, TIME, SONGPLAYS)
 ALL_TABLES = (STAGING_EVENTS, STAGING_SONGS) + STAR_TABLES
 SPECS = {s.name: s for s in ALL_TABLES}
 
@@ -169,3 +167,17 @@ QUARANTINE_EVENTS_BY_DAY = TableSpec(
     "quarantine_events_by_day",
     T.StructType(QUARANTINE_EVENTS.schema.fields + [T.StructField("file_date", T.DateType(), True)]),
 )
+
+# Each user's latest play key, kept beside the star so that a new batch of
+# events updates users without rereading all earlier events.
+USER_LATEST_PLAYS = TableSpec(
+    "user_latest_plays",
+    _schema(
+        "user_id bigint, ts bigint, session_id int, item_in_session int, user_firstname string, "
+        "user_lastname string, user_gender string, user_level string"
+    ),
+    primary_key=("user_id",),
+)
+
+# Referenced tables before the tables that reference them.
+CREATE_ORDER = (STAGING_EVENTS, STAGING_SONGS, USER_LATEST_PLAYS, USERS, ARTISTS, SONGS, TIME, SONGPLAYS)
