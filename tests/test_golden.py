@@ -371,3 +371,21 @@ def test_song_document_edge_cases(spark):
     assert (rows["a"]["song_year"], rows["a"]["song_duration"], rows["a"]["artist_location"]) == (1999, 201.5, "")
     assert rows["b"]["_bad_column"] == "song_year" and rows["f"]["_bad_column"] == "artist_latitude"
     assert rows["c"]["num_songs"] == 1 and rows["c"]["song_id"] == "SO7"
+
+
+def test_whole_numbers_in_any_notation_load_into_int_columns(spark):
+    # Made-up lines: whole numbers as 3.0, "4.0" and 1e3 load; 1.5, "2.5" and
+    # a value beyond the int range do not.
+    lines = [
+        '{"itemInSession":3.0,"sessionId":"4.0","ts":1e3}',
+        '{"itemInSession":1.5,"ts":1}',
+        '{"sessionId":"2.5","ts":1}',
+        '{"sessionId":3e9,"ts":1}',
+    ]
+    rows = {r["line_no"]: r for r in classify_event_lines(
+        fixtures.lines_df(spark, lines, ["log_data/n.json"] * 4), fixtures.EVENT_PATHS).collect()}
+    first = rows[1]
+    assert first["_status"] == "ok"
+    assert (first["item_in_session"], first["session_id"], first["ts"]) == (3, 4, 1000)
+    assert [(rows[i]["_status"], rows[i]["_bad_column"]) for i in (2, 3, 4)] == [
+        ("bad_value", "item_in_session"), ("bad_value", "session_id"), ("bad_value", "session_id")]

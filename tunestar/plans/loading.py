@@ -242,10 +242,13 @@ def _duck_value(text: str, key: str, dtype: str) -> tuple[str, str]:
     if dtype == "string":
         return raw, "false"
     cast = f"TRY_CAST(NULLIF({raw}, '') AS {_DUCK_TYPES[dtype]})"
-    bad = f"({raw} IS NOT NULL AND {raw} <> '' AND {cast} IS NULL)"
     if dtype in ("int", "bigint"):
-        bad = (f"({raw} IS NOT NULL AND {raw} <> '' AND ({cast} IS NULL OR "
-               f"NOT regexp_full_match(trim({raw}), '[+-]?[0-9]+')))")
+        # A plain integer, or any whole number (3.0, 1e3) that fits the type.
+        exact = f"TRY_CAST(NULLIF({raw}, '') AS DECIMAL(38,18))"
+        plain = f"CASE WHEN regexp_full_match(trim({raw}), '[+-]?[0-9]+') THEN {cast} END"
+        whole = f"CASE WHEN {exact} = floor({exact}) THEN TRY_CAST({exact} AS {_DUCK_TYPES[dtype]}) END"
+        cast = f"coalesce({plain}, {whole})"
+    bad = f"({raw} IS NOT NULL AND {raw} <> '' AND {cast} IS NULL)"
     return cast, bad
 
 
