@@ -10,9 +10,6 @@ from tunestar.functions.timeparts import epoch_ms_to_timestamp
 from tunestar.operators.matching import match_exact, match_normalized
 from tunestar.operators.plays import filter_plays, required
 
-FACT_COLUMNS = ["start_time", "user_id", "level", "song_id", "artist_id", "session_id", "location", "user_agent"]
-
-
 def fact_rows(matched_plays: DataFrame, guard: bool = True) -> DataFrame:
     """Distinct fact rows (without ids) from plays carrying song_id/artist_id.
 
@@ -35,6 +32,11 @@ def fact_rows(matched_plays: DataFrame, guard: bool = True) -> DataFrame:
 
 
 def matched_fact_rows(events: DataFrame, songs: DataFrame, rule: str = "exact", guard: bool = True) -> DataFrame:
+    """Distinct fact rows of the plays in ``events``, matched to ``songs`` by ``rule``.
+
+    ``rule`` is "exact" (equal artist, title and length) or "normalized"
+    (case and outer white space ignored, lengths within 0.01 s).
+    """
     plays = filter_plays(events)
     if rule == "exact":
         matched = match_exact(plays, songs)
