@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tunestar.llm import licences, mixing, packing, quality, reputation, secrets
+from tunestar.llm import licences, mixing, packing, quality, reputation, secrets, shingle_join
 from tunestar.llm.common import stored, table, tokenizer_file
 
 URL_RULES = (
@@ -78,3 +78,8 @@ def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents packed into sequences of 2048 tokens, with a checksum of every piece."""
     pieces = packing.pack(table(spark, data_dir, "documents"), tokenizer_file("word_bpe_49k.json"))
     return pieces.select("doc_id", "start", "length", F.crc32("tokens").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+
+
+def near_copy_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group of near copies of every document: 3-word shingles, Jaccard similarity 0.9 or more."""
+    return shingle_join.near_copies(table(spark, data_dir, "documents"), width=3, percent=90)
