@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tunestar.llm import licences, mixing, packing, quality, reputation, secrets, shingle_join
+from tunestar.llm import (katz, licences, main_text, metric_tree, mixing, packing, quality, reputation, secrets,
+                          shingle_join)
 from tunestar.llm.common import stored, table, tokenizer_file
 
 URL_RULES = (
@@ -83,3 +84,28 @@ def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_copy_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group of near copies of every document: 3-word shingles, Jaccard similarity 0.9 or more."""
     return shingle_join.near_copies(table(spark, data_dir, "documents"), width=3, percent=90)
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score of every document by a model of four fifths of them; the last fifth is held out."""
+    docs = table(spark, data_dir, "documents").select("doc_id", "text")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 1, F.lit(False))
+    model = katz.train(docs.where(~held_out))
+    return katz.score(docs, model).select(
+        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", F.lit(model.tokens).cast("long").alias("train_tokens"),
+        F.col("word_score").alias("base_score"), "score")
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 vectors with the largest inner product for every twentieth embedding, in steps of 1/64."""
+    rows = table(spark, data_dir, "embeddings").select("vec_id", "embedding")
+    finite = rows.where(~F.exists("embedding", lambda x: F.isnan(x) | (F.abs(x) == float("inf"))))
+    steps = finite.select("vec_id", F.transform("embedding", lambda x: F.floor(64 * x.cast("double")).cast("int")).alias("vector"))
+    return metric_tree.top_k(steps, steps.where("vec_id % 20 = 0"), 20)
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Main text of every page."""
+    pages = table(spark, data_dir, "pages").select("page_id", "url", "html")
+    found = pages.select("page_id", "url", main_text.main_text(F.col("html"), main_text.layout_trees(spark)).alias("text"))
+    return found.withColumn("n_chars", F.length("text").cast("long"))

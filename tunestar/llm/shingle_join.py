@@ -19,7 +19,6 @@ class at once, so only different sets are compared:
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -28,9 +27,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tunestar.llm.common import stored
+from tunestar.llm.hashing import mixed, word_hashes
 from tunestar.operators.graph import connected_components
 
-REMEMBERED_WORDS = 400_000
 BLOCK_SETS = 1500  # sets that one comparison block holds at most, on average
 EMPTY_ALLOWED = 1  # positions that may be empty before they count as agreement
 
@@ -38,41 +37,15 @@ EMPTY_ALLOWED = 1  # positions that may be empty before they count as agreement
 # There are at most so many times the mean set size of them, whatever the corpus.
 FREQUENT = 2000
 
-_SMALL = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
-_BLANKS = str.maketrans("\t\n\x0b\x0c\r", "     ")
-
-
-class _Hashes(dict):
-    def __missing__(self, word: str) -> int:
-        from xxhash import xxh3_64_intdigest
-
-        self[word] = h = xxh3_64_intdigest(word.encode("utf-8", "surrogatepass"))
-        return h
-
-
-@lru_cache(maxsize=1)
-def _word_hashes() -> _Hashes:
-    return _Hashes()
-
-
-def _mixed(h: np.ndarray) -> np.ndarray:
-    h = (h ^ (h >> np.uint64(31))) * np.uint64(0x9E3779B97F4A7C15)
-    return h ^ (h >> np.uint64(29))
-
-
 def shingle_set(text: str | None, width: int) -> np.ndarray:
     """Sorted hashes of the distinct shingles of ``width`` words; the whole text if it has fewer words."""
-    words = [w for w in (text or "").translate(_BLANKS).translate(_SMALL).split(" ") if w]
-    known = _word_hashes()
-    if len(known) > REMEMBERED_WORDS:
-        known.clear()
-    h = np.array([known[w] for w in words], np.uint64)
+    h = word_hashes(text)
     if not len(h):
         return h
     span = min(width, len(h))
     out = np.full(len(h) - span + 1, span, np.uint64)
     for k in range(span):
-        out = _mixed(out + h[k:len(h) - span + 1 + k])
+        out = mixed(out + h[k:len(h) - span + 1 + k])
     return np.unique(out)
 
 
@@ -120,9 +93,9 @@ def list_keys(shingles: np.ndarray, frequent: np.ndarray, sizes: Sizes) -> np.nd
         def agreed(members: np.ndarray, kind: int) -> tuple[np.ndarray, np.ndarray]:
             at = (members % np.uint64(n)).astype(np.int64)
             held = np.zeros(n, np.uint64)
-            np.add.at(held, at, _mixed(members))
+            np.add.at(held, at, mixed(members))
             salt = np.uint64((k * 4 + kind) * 0xD6E8FEB86659FD93 % (1 << 64))
-            return _mixed(held + _mixed(np.arange(n, dtype=np.uint64) + salt)), np.bincount(at, minlength=n) > 0
+            return mixed(held + mixed(np.arange(n, dtype=np.uint64) + salt)), np.bincount(at, minlength=n) > 0
 
         key, filled = agreed(rare, 0)
         keys.append(key[filled])
