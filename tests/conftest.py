@@ -29,7 +29,7 @@ def spark():
     if not session.conf.get("spark.checkpoint.dir", None):
         # Tests run on one machine; a private scratch folder stands in for the
         # shared checkpoint folder of a cluster.
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="tunestar-tests-"))
+        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="tunestar-tests-"))
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()

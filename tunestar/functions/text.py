@@ -9,11 +9,14 @@ from pyspark.sql import functions as F
 def normalize_name(c) -> Column:
     """Lower-case every letter (Unicode included) and strip outer white space.
 
+    The Greek sigma has two small forms; both become the common one, so the case
+    of a name never matters.
+
     Inner text is kept as is.  ``\\s`` with the Unicode flag covers the white
     space characters that ``trim`` (spaces only) would miss.
     """
     c = F.col(c) if isinstance(c, str) else c
-    return F.lower(F.regexp_replace(c, r"(?U)^\s+|\s+$", ""))
+    return F.replace(F.lower(F.regexp_replace(c, r"(?U)^\s+|\s+$", "")), F.lit("ς"), F.lit("σ"))
 
 
 def region_of_location(c) -> Column:

@@ -115,6 +115,8 @@ def random_surfer_rank(edges: DataFrame, src: str, dst: str, weight: str, dampin
         dangling_mass = stats.get["dangling"]
         if stats.get["change"] is None or stats.get["change"] < tolerance:
             break
+    else:
+        raise RuntimeError(f"scores still change after {max_rounds} rounds")
     return scores.select("id", "score")
 
 
@@ -154,4 +156,6 @@ def connected_components(edges: DataFrame, src: str, dst: str, max_rounds: int =
         labels = nxt
         if changed.get["n"] == 0:
             break
+    else:
+        raise RuntimeError(f"labels still change after {max_rounds} rounds")
     return labels

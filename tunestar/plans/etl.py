@@ -33,10 +33,17 @@ class Interrupted(RuntimeError):
     """Raised on purpose to stop a run after a given table (used to rehearse restarts)."""
 
 
-def input_stamp(*frames: DataFrame, extra: str = "") -> str:
-    """A fingerprint of the files behind ``frames``; equal inputs give equal stamps."""
-    files = sorted(f for df in frames for f in df.inputFiles())
-    return hashlib.sha1(("\n".join(files) + "|" + extra).encode()).hexdigest()[:20]
+def input_stamp(spark: SparkSession, *paths: str, extra: str = "") -> str:
+    """A fingerprint of all files below ``paths``: their names, sizes and times of change.
+
+    A file that grows or is delivered again under its old name gives another
+    stamp.  Spark lists and digests the files; no content is read.
+    """
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(list(paths))
+    digest = F.xxhash64("path", "length", "modificationTime")
+    found = files.select(digest.alias("d")).agg(
+        F.count("*"), F.bit_xor("d"), F.sum(F.pmod("d", F.lit(1 << 31)))).first()
+    return hashlib.sha1(f"{tuple(found)}|{extra}".encode()).hexdigest()[:20]
 
 
 def run_etl(wh: Warehouse, lines: DataFrame, paths: list[str], docs: DataFrame, stamp: str,
@@ -82,7 +89,8 @@ def _raw_inputs(spark: SparkSession, data_dir: str):
     lines = inputs.log_lines(spark, data_dir)
     docs = inputs.song_docs(spark, data_dir)
     paths_df = inputs.event_paths(spark, data_dir)
-    return lines, event_path_list(paths_df), docs, input_stamp(lines, docs, paths_df)
+    stamp = input_stamp(spark, *[inputs.table_path(data_dir, t) for t in ("log_lines", "song_docs", "event_paths")])
+    return lines, event_path_list(paths_df), docs, stamp
 
 
 def etl_run(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -162,7 +170,7 @@ def append_log_batch(wh: Warehouse, old_events: DataFrame, new_lines: DataFrame,
     New fact rows are the batch's matched plays that no stored row (ignoring
     the id) equals, each once; their ids continue after the stored maximum.
     users become the latest play per user over both sources; time gains the
-    start times of the added rows that it lacks, so it covers the whole fact.  Running the same batch again adds nothing.  Returns, per star
+    start times of the batch's plays that it lacks, so it covers the whole fact.  Running the same batch again adds nothing.  Returns, per star
     table, (row count afterwards, rows added or changed).
     """
     new_events, _ = load_events(new_lines, paths)
@@ -199,10 +207,10 @@ def append_log_batch(wh: Warehouse, old_events: DataFrame, new_lines: DataFrame,
         wh.replace(specs.USER_LATEST_PLAYS, keys)
     wh.replace(specs.USERS, new_users)
 
-    # New start times can only come from the rows just added: only those
-    # missing from the stored time table are appended (no rescan of the fact).
+    # Start times of the whole batch, not only of the rows just added: a run
+    # that stopped after adding the rows left their times to this one.
     new_times = materialize(
-        dim_time_from_starts(with_ids.select("start_time")).join(
+        dim_time_from_starts(batch_rows.select("start_time")).join(
             wh.read("time").select("start_time"), "start_time", "left_anti"
         ),
         "batch-times",
@@ -262,13 +270,13 @@ def etl_from_files(spark: SparkSession, log_folder: str, song_folder: str, paths
 
     ``log_folder`` holds JSON Lines event logs, ``song_folder`` one JSON
     document per song file, and ``paths`` the ordered JSON path list of the
-    event columns.  The input stamp comes from the listed files, so a rerun
-    over the same files skips the tables already complete.  Returns the row
+    event columns.  The input stamp comes from the files' names, sizes and times,
+    so a rerun over unchanged files skips the tables already complete.  Returns the row
     count of every table.
     """
     from tunestar.sources.files import read_log_files, read_song_files
 
     lines = read_log_files(spark, log_folder)
     docs = read_song_files(spark, song_folder)
-    run_etl(wh, lines, paths, docs, input_stamp(lines, docs, extra="|".join(paths)))
+    run_etl(wh, lines, paths, docs, input_stamp(spark, log_folder, song_folder, extra="|".join(paths)))
     return table_counts(wh, ETL_TABLES)

@@ -158,13 +158,19 @@ def rows_by_file_date(classified: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def reload_day(wh: Warehouse, lines: DataFrame, paths: list[str], day: str) -> None:
-    """Parse the lines of one day's files and overwrite that day's partitions only."""
+    """Parse the lines of one day's files and overwrite that day's partitions only.
+
+    The new rows are complete before they take the place of the old ones, so a
+    failed reload leaves the day as it was.  Only a day without rows is emptied.
+    """
     todays = lines.where(file_date(F.col("file_path")) == F.lit(day).cast("date"))
     good, bad = rows_by_file_date(classify_event_lines(todays, paths))
-    wh.clear_partition("staging_events_by_day", "file_date", day)
-    wh.clear_partition("quarantine_events_by_day", "file_date", day)
-    wh.overwrite_partitions(specs.STAGING_EVENTS_BY_DAY, good)
-    wh.overwrite_partitions(specs.QUARANTINE_EVENTS_BY_DAY, bad)
+    for spec, rows in ((specs.STAGING_EVENTS_BY_DAY, good), (specs.QUARANTINE_EVENTS_BY_DAY, bad)):
+        rows = materialize(rows, "reload-day")
+        if rows.isEmpty():
+            wh.clear_partition(spec.name, "file_date", day)
+        else:
+            wh.overwrite_partitions(spec, rows)
 
 
 def reload_one_day(spark: SparkSession, data_dir: str, day: str = "2025-01-15") -> DataFrame:

@@ -5,26 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 
-def balanced(df: DataFrame) -> DataFrame:
-    """``df`` spread over all cores when its source has fewer splits than cores.
-
-    A small table stored as one Parquet row group is read by one task, which
-    would leave the rest of the cluster idle during CPU-heavy stages (JSON
-    parsing, partial aggregation).  A round-robin repartition fixes that;
-    filters and column pruning are still pushed below it into the scan.  A
-    large input already has more splits than cores and is left as it is.
-    """
-    try:
-        cores = df.sparkSession.sparkContext.defaultParallelism
-        splits = df.rdd.getNumPartitions()
-    except Exception:  # no RDD access (for example Spark Connect)
-        return df
-    return df.repartition(cores) if splits < cores else df
+def table_path(data_dir: str, name: str) -> str:
+    return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
 def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read table ``name`` stored as ``<data_dir>/<name>.parquet``."""
-    return balanced(spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet"))
+    return spark.read.parquet(table_path(data_dir, name))
 
 
 def app_events(spark: SparkSession, data_dir: str) -> DataFrame:
