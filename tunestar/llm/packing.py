@@ -11,7 +11,10 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
+from functools import lru_cache
+from itertools import islice
 
+import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
@@ -19,35 +22,82 @@ from pyspark.sql import functions as F
 
 from tunestar.llm.common import stored
 
-CACHED_WORDS = 300_000
 BATCH_BYTES = 32 << 20
 
+# Words and stems whose tokens a Python worker remembers, and how many of them,
+# the first ones it met and so mostly common ones, outlive a full memory.
+WORDS, STEMS, COMMON = 500_000, 900_000, 100_000
+MARKS = ".,;:!?"
 
-class WordTokens(dict):
-    """Tokens of white-space separated words, as little-endian 32-bit ids.
 
-    The tokenizer splits at white space anyway, so a text's tokens are those of
-    its words in order, and most words of a corpus have been seen before.
+class WordTokens:
+    """Tokens of texts as little-endian 32-bit ids, put together from those of their words.
+
+    For a tokenizer that drops white space, a text's tokens are those of its
+    white-space separated words in order, and most words have been seen before.
+    If it also marks the end of a word, runs of letters can be encoded many at
+    a time and told apart again, and a closing mark is a token of its own.
     """
 
     def __init__(self, file: str):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(file)
-
-    def learn(self, texts: list[list[str]]) -> None:
-        if len(self) > CACHED_WORDS:
-            self.clear()
-        new = [w for w in set().union(*texts) if w not in self]
-        for word, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False), strict=True):
-            self[word] = b"".join(i.to_bytes(4, "little") for i in found.ids)
+        self.known: dict[str, bytes] = {}  # stems
+        self.words: dict[str, bytes] = {}
+        suffix = getattr(self.tokenizer.model, "end_of_word_suffix", None)
+        self.ends = None
+        if suffix:
+            self.ends = np.zeros(self.tokenizer.get_vocab_size(), bool)
+            self.ends[[i for t, i in self.tokenizer.get_vocab().items() if t.endswith(suffix)]] = True
+            self.marks = dict(zip(MARKS, self.encoded(list(MARKS)), strict=True))
+        self.caseless = self.encoded(["A"]) == self.encoded(["a"])
+
+    def encoded(self, texts: list[str]) -> list[bytes]:
+        return [np.array(e.ids, "<u4").tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def learn(self, words: list[str]) -> None:
+        letters = [w for w in words if w.isalpha()] if self.ends is not None else []
+        apart = [w for w in words if not w.isalpha()] if self.ends is not None else words
+        for at in range(0, len(letters), 1024):
+            some = letters[at:at + 1024]
+            data = self.encoded(["\n".join(some)])[0]
+            ends = (4 * np.flatnonzero(self.ends[np.frombuffer(data, "<u4")]) + 4).tolist()
+            if len(ends) == len(some):
+                self.known.update(zip(some, (data[a:b] for a, b in zip([0, *ends], ends, strict=False)), strict=True))
+            else:  # a letter that is split when made small
+                apart += some
+        for at in range(0, len(apart), 1024):
+            self.known.update(zip(apart[at:at + 1024], self.encoded(apart[at:at + 1024]), strict=True))
 
     def of(self, texts: list[str]) -> Iterator[bytes]:
-        for at in range(0, len(texts), 256):
-            split = [t.replace("\n", " ").split(" ") for t in texts[at:at + 256]]
-            self.learn(split)
-            for words in split:
-                yield b"".join([self[w] for w in words])
+        split = [t.replace("\n", " ").split(" ") for t in texts]
+        if len(self.words) > WORDS:
+            self.words = dict(islice(self.words.items(), COMMON))
+        if len(self.known) > STEMS:
+            self.known = dict(islice(self.known.items(), COMMON))
+        stems = {}
+        for word in set().union(*split).difference(self.words):
+            if word.isalpha():
+                stem, mark = word, b""
+            elif self.ends is not None and word[-1:] in self.marks and word[:-1].isalpha():
+                stem, mark = word[:-1], self.marks[word[-1]]
+            else:
+                stems[word] = word, b""
+                continue
+            stems[word] = stem.lower() if self.caseless and stem.isascii() else stem, mark
+        self.learn([stem for stem in {stem for stem, _ in stems.values()} if stem not in self.known])
+        known, tokens = self.known, self.words
+        for word, (stem, mark) in stems.items():
+            tokens[word] = known[stem] + mark if mark else known[stem]
+        for words in split:
+            yield b"".join([tokens[w] for w in words])
+
+
+@lru_cache(maxsize=1)
+def word_tokens(file: str) -> WordTokens:
+    """One memory for all tasks of a Python worker."""
+    return WordTokens(file)
 
 
 def tokenized(docs: DataFrame, tokenizer: str, end_id: int = 1) -> DataFrame:
@@ -61,7 +111,7 @@ def tokenized(docs: DataFrame, tokenizer: str, end_id: int = 1) -> DataFrame:
     file, end = os.path.abspath(tokenizer), end_id.to_bytes(4, "little")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, part, before = WordTokens(file), TaskContext.get().partitionId(), 0
+        words, part, before = word_tokens(file), TaskContext.get().partitionId(), 0
 
         def packed(rows: list) -> pa.RecordBatch:
             ids, starts, tokens = zip(*rows, strict=True)
