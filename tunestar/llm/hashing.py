@@ -8,15 +8,11 @@ import numpy as np
 
 REMEMBERED_WORDS = 400_000
 
-_SMALL = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
-_BLANKS = str.maketrans("\t\n\x0b\x0c\r", "     ")
-
-
 class _Hashes(dict):
-    def __missing__(self, word: str) -> int:
+    def __missing__(self, word: bytes) -> int:
         from xxhash import xxh3_64_intdigest
 
-        self[word] = h = xxh3_64_intdigest(word.encode("utf-8", "surrogatepass"))
+        self[word] = h = xxh3_64_intdigest(word)
         return h
 
 
@@ -26,12 +22,15 @@ def _word_hashes() -> _Hashes:
 
 
 def word_hashes(text: str | None) -> np.ndarray:
-    """A 64-bit hash for each word of ``text``, its capitals A-Z made small."""
-    words = [w for w in (text or "").translate(_BLANKS).translate(_SMALL).split(" ") if w]
+    """A 64-bit hash for each word of ``text``, its capitals A-Z made small.
+
+    Bytes are split at ASCII white space only, and only their ASCII letters change.
+    """
+    words = (text or "").encode("utf-8", "surrogatepass").lower().split()
     known = _word_hashes()
     if len(known) > REMEMBERED_WORDS:
         known.clear()
-    return np.array([known[w] for w in words], np.uint64)
+    return np.fromiter(map(known.__getitem__, words), np.uint64, len(words))
 
 
 def mixed(h: np.ndarray) -> np.ndarray:

@@ -46,7 +46,8 @@ def shingle_set(text: str | None, width: int) -> np.ndarray:
     out = np.full(len(h) - span + 1, span, np.uint64)
     for k in range(span):
         out = mixed(out + h[k:len(h) - span + 1 + k])
-    return np.unique(out)
+    out.sort()
+    return out[np.append(True, out[1:] != out[:-1])]
 
 
 class Sizes:
