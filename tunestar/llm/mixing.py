@@ -53,7 +53,7 @@ def slice_of(doc_id: Column, text: Column, seed: int) -> Column:
     return F.pmod(F.xxhash64(F.lit(seed), doc_id, text), F.lit(SLICES)).cast("int")
 
 
-def mix_plan(docs: DataFrame, weights: tuple[int, ...] = (1, 2, 3), max_epochs: float = 3.0, seed: int = 17) -> DataFrame:
+def mix_plan(docs: DataFrame, weights: tuple[int, ...] = (1, 2, 3), max_epochs: float = 3.0) -> DataFrame:
     """How often the documents of each source repeat.
 
     ``docs`` has source, size (words) and slice.  Returns source, source_size,
@@ -79,22 +79,28 @@ def mix_plan(docs: DataFrame, weights: tuple[int, ...] = (1, 2, 3), max_epochs:
                   .select("source", "source_size", "target", "whole", edge.alias("extra_below")), "mix-plan")
 
 
-def mix(docs: DataFrame, weights: tuple[int, ...] = (1, 2, 3), max_epochs: float = 3.0, seed: int = 17) -> DataFrame:
-    """Each row of ``docs`` (doc_id, text, source) with ``mixed``: its part in the mix.
+def sized(docs: DataFrame, seed: int = 17) -> DataFrame:
+    """``docs`` (doc_id, text, source) as column ``doc``, with source, size (words) and slice."""
+    return docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc"), F.col("source").alias("source"),
+                       n_words(F.col("text")).alias("size"), slice_of(F.col("doc_id"), F.col("text"), seed).alias("slice"))
 
-    ``mixed`` is a struct of size (words), source_size, target and
-    ``repetitions``.  Null or blank texts have size 0 and no repetition.
-    Equal rows are drawn alike, and so are reruns with one seed.
-    """
-    row = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc"), F.col("source").alias("source"),
-                      n_words(F.col("text")).alias("size"), slice_of(F.col("doc_id"), F.col("text"), seed).alias("slice"))
-    plan = mix_plan(row.drop("doc"), weights, max_epochs, seed)
-    return joined(row, plan).select("doc.*", "mixed")
 
+def mixed(rows: DataFrame, plan: DataFrame) -> DataFrame:
+    """``rows`` (source, size, slice and more) with ``mixed``: their part in the mix by ``plan``.
 
-def joined(row: DataFrame, plan: DataFrame) -> DataFrame:
-    """``row`` (source, size, slice and more) with ``mixed`` from its source's plan."""
+    A struct of size (words), source_size, target and ``repetitions``.  Null or
+    blank texts have size 0 and no repetition.
+    """
     named = plan.withColumnRenamed("source", "_source")
     times = F.when(F.col("size") > 0, F.col("whole") + (F.col("slice") < F.col("extra_below")).cast("int")).otherwise(0)
-    return row.join(named, F.col("source").eqNullSafe(F.col("_source")), "left").withColumn(
+    return rows.join(named, F.col("source").eqNullSafe(F.col("_source")), "left").withColumn(
         "mixed", F.struct("size", "source_size", "target", times.alias("repetitions")))
+
+
+def mix(docs: DataFrame, weights: tuple[int, ...] = (1, 2, 3), max_epochs: float = 3.0, seed: int = 17) -> DataFrame:
+    """Each row of ``docs`` (doc_id, text, source) with its part in the mix, as in ``mixed``.
+
+    Equal rows are drawn alike, and so are reruns with one seed.
+    """
+    rows = sized(docs, seed)
+    return mixed(rows, mix_plan(rows.drop("doc"), weights, max_epochs)).select("doc.*", "mixed")

@@ -43,8 +43,10 @@ def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of every document the training mix takes."""
-    mixed = mixing.mix(table(spark, data_dir, "documents").select("doc_id", "text", "source"))
-    return mixed.select("doc_id", "mixed.size", "mixed.source_size", "mixed.target",
+    rows = mixing.sized(table(spark, data_dir, "documents").select("doc_id", "text", "source"))
+    rows = stored(rows.select("doc.doc_id", "source", "size", "slice"), "mix-sizes")  # the texts are read once
+    return mixing.mixed(rows, mixing.mix_plan(rows)).select(
+        "doc_id", "mixed.size", "mixed.source_size", "mixed.target",
                         (F.col("mixed.size") * F.col("mixed.repetitions")).alias("taken"))
 
 
