@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,6 +30,20 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def clustered(df: DataFrame, key: str, label: str) -> DataFrame:
+    """Like :func:`stored`, and joins on ``key`` leave the rows where they are.
+
+    The files are bucketed, with as many buckets as ``df`` has partitions.  The
+    catalog entry that this takes is dropped at once; the files stay.
+    """
+    spark, name = df.sparkSession, f"clustered_{uuid.uuid4().hex}"
+    buckets = min(max(df.rdd.getNumPartitions(), 8), 100_000)
+    df.write.bucketBy(buckets, key).option("path", scratch_path(spark, label)).saveAsTable(name)
+    rows = spark.table(name)
+    spark.sql(f"DROP TABLE {name}")
+    return rows
+
+
 def words_of(text: Column) -> Column:
     """The words of ``text`` in order; an empty array for null or blank text."""
     return F.array_remove(F.split(F.coalesce(text, F.lit("")), r"[\x20\x09-\x0D]+"), "")

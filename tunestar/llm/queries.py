@@ -90,11 +90,11 @@ def near_copy_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score of every document by a model of four fifths of them; the last fifth is held out."""
-    docs = table(spark, data_dir, "documents").select("doc_id", "text")
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 1, F.lit(False))
-    model = katz.train(docs.where(~held_out))
-    return katz.score(docs, model).select(
-        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", F.lit(model.tokens).cast("long").alias("train_tokens"),
+    docs = table(spark, data_dir, "documents").select("doc_id", "text", (~held_out).alias("learned"))
+    scored, train_tokens = katz.scores(docs)
+    return scored.select(
+        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", F.lit(train_tokens).cast("long").alias("train_tokens"),
         F.col("word_score").alias("base_score"), "score")
 
 
