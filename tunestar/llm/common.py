@@ -33,11 +33,12 @@ def stored(df: DataFrame, label: str) -> DataFrame:
 def clustered(df: DataFrame, key: str, label: str) -> DataFrame:
     """Like :func:`stored`, and joins on ``key`` leave the rows where they are.
 
-    The files are bucketed, with as many buckets as ``df`` has partitions.  The
-    catalog entry that this takes is dropped at once; the files stay.
+    The files are bucketed.  Spark shuffles them for a join all the same if the
+    buckets are fewer than its shuffle partitions.  The catalog entry that this
+    takes is dropped at once; the files stay.
     """
     spark, name = df.sparkSession, f"clustered_{uuid.uuid4().hex}"
-    buckets = min(max(df.rdd.getNumPartitions(), 8), 100_000)
+    buckets = min(max(df.rdd.getNumPartitions(), int(spark.conf.get("spark.sql.shuffle.partitions"))), 100_000)
     df.write.bucketBy(buckets, key).option("path", scratch_path(spark, label)).saveAsTable(name)
     rows = spark.table(name)
     spark.sql(f"DROP TABLE {name}")
