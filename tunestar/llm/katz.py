@@ -31,7 +31,7 @@ from tunestar.llm.hashing import mixed, word_hashes
 START, END = 1, 2  # stand for the borders of a text
 DISCOUNTED = 5  # pairs seen more often than this keep their count
 SMOOTHED = 0.5  # added to the count of each known word and of the unknown one
-BLOCK = 4_000_000  # tokens after which a block of documents is full
+BLOCK = 2_000_000  # tokens after which a block of documents is full
 RANGE = 2_000_000  # tokens for each range of hashes
 WORDS, PAIRS = 0, 1
 
