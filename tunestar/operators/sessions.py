@@ -86,19 +86,26 @@ GAP_MINUTES = 30
 def gap_sessions(plays: DataFrame, gap_minutes: int = GAP_MINUTES) -> DataFrame:
     """Group each user's plays into sessions that end after ``gap_minutes`` without a play.
 
-    Input: user_id, start_time.  Output: user_id, session_start, session_end
-    (last play plus the gap), plays.  Uses Spark's session windows, which
-    merge overlapping per-row windows inside an aggregation, so no per-user
-    sort of all rows is needed beyond the aggregation's own.
+    Input: user_id, ts (milliseconds).  Output: user_id, session_start,
+    session_end (last play plus the gap), plays.  Sessions are first built
+    inside each day and then joined across days, so no task sorts all plays of
+    a heavy user.
     """
-    gap = f"{int(gap_minutes)} minutes"
-    grouped = plays.groupBy("user_id", F.session_window("start_time", gap).alias("_w")).agg(
-        F.count("*").alias("plays")
-    )
-    return grouped.select(
+    gap = int(gap_minutes) * 60_000
+
+    def joined(rows: DataFrame, *keys: str) -> DataFrame:
+        in_order = Window.partitionBy(*keys).orderBy("first", "last")
+        opens = F.coalesce(F.col("first") - F.lag("last").over(in_order) >= gap, F.lit(True)).cast("int")
+        numbered = rows.withColumn("_opens", opens).withColumn("_session", F.sum("_opens").over(in_order))
+        return numbered.groupBy(*keys, "_session").agg(
+            F.min("first").alias("first"), F.max("last").alias("last"), F.sum("plays").alias("plays")).drop("_session")
+
+    at_once = plays.groupBy("user_id", "ts").agg(F.count("*").alias("plays"))
+    rows = at_once.select("user_id", F.floor(F.col("ts") / 86_400_000).alias("_day"), F.col("ts").alias("first"), F.col("ts").alias("last"), "plays")
+    return joined(joined(rows, "user_id", "_day").drop("_day"), "user_id").select(
         "user_id",
-        F.col("_w.start").cast("timestamp_ntz").alias("session_start"),
-        F.col("_w.end").cast("timestamp_ntz").alias("session_end"),
+        epoch_ms_to_timestamp("first").alias("session_start"),
+        epoch_ms_to_timestamp(F.col("last") + gap).alias("session_end"),
         "plays",
     )
 
