@@ -14,6 +14,8 @@ from tunestar.config import scratch_path
 # carriage return.  Other Unicode spaces are part of a word.
 WORD = r"[^\x20\x09-\x0D]+"
 
+DELETE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
@@ -23,11 +25,17 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     """``df`` written below the shared checkpoint folder and read back.
 
     This cuts lineage and fixes the rows: later stages, and retries after a
-    lost executor, see the same values instead of computing them again.
+    lost executor, see the same values instead of computing them again.  The
+    shuffle files of the write are deleted at its end.
     """
-    path = scratch_path(df.sparkSession, label)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    spark = df.sparkSession
+    path, before = scratch_path(spark, label), spark.conf.get(DELETE_SHUFFLES)
+    spark.conf.set(DELETE_SHUFFLES, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(DELETE_SHUFFLES, before)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def clustered(df: DataFrame, key: str, label: str) -> DataFrame:

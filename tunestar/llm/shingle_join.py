@@ -21,7 +21,6 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -30,7 +29,9 @@ from tunestar.llm.common import stored
 from tunestar.llm.hashing import mixed, word_hashes
 from tunestar.operators.graph import connected_components
 
-BLOCK_SETS = 1500  # sets that one comparison block holds at most, on average
+# What one comparison block holds at most, on average.
+BLOCK_SETS, BLOCK_SHINGLES = 1500, 2_000_000
+REMEMBERED_SETS = 200_000  # digests that a task remembers, to list a repeated text once
 EMPTY_ALLOWED = 1  # positions that may be empty before they count as agreement
 
 # A shingle in more than one of so many documents is left out of the positions.
@@ -108,57 +109,111 @@ def list_keys(shingles: np.ndarray, frequent: np.ndarray, sizes: Sizes) -> np.nd
     return np.concatenate(keys).view(np.int64) if keys else np.zeros(0, np.int64)
 
 
-def frequent_shingles(docs: DataFrame, width: int, one_in: int) -> np.ndarray:
-    """Shingles that occur in about one of ``one_in`` documents or more.
+def set_digest(shingles: np.ndarray) -> bytes | None:
+    """A digest that equal sets share; null for the empty set."""
+    from xxhash import xxh3_128_digest
 
-    Each task reports shingles found in that share of its documents; one that is
-    so frequent overall is so in some task.  The counts of all tasks decide.
+    return xxh3_128_digest(shingles.tobytes()) if len(shingles) else None
+
+
+def node_of(same: bytes | None) -> int | None:
+    """The set's number in the index lists.  Two sets could share one; they are then compared like sets that meet."""
+    return int.from_bytes(same[:8], "little", signed=True) if same else None
+
+
+def digested(docs: DataFrame, width: int, one_in: int) -> DataFrame:
+    """Two kinds of rows, from one pass over the texts.
+
+    One row per row of ``docs``: doc_id, n_shingles, ``same`` (digest of the
+    set) and ``node`` (its number).  And counts of frequent shingles: shingle, ``n`` and ``documents``.
+    Each task reports the shingles found in one of ``one_in`` of its documents or
+    more, as a shingle that is so frequent overall is so in some task, and in the
+    row of shingle 0 how many documents it counted.
     """
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    names = ["doc_id", "n_shingles", "same", "node", "shingle", "n", "documents"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, rows, total = [], 0, 0
+        held, rows, total, id_type = [], 0, 0, None
 
         def report() -> pa.RecordBatch:
             found, counts = np.unique(np.concatenate(held), return_counts=True)
             often = (counts > 1) & (counts * one_in > rows)
+            shingles = np.append(found[often].view(np.int64), 0)
+            none = len(shingles)
             return pa.RecordBatch.from_arrays(
-                [pa.array(np.append(found[often].view(np.int64), 0)), pa.array(np.append(counts[often], 0)),
-                 pa.array(np.append(np.zeros(often.sum(), np.int64), rows))], ["shingle", "n", "documents"])
+                [pa.nulls(none, id_type), pa.nulls(none, pa.int64()), pa.nulls(none, pa.binary()), pa.nulls(none, pa.int64()), pa.array(shingles),
+                 pa.array(np.append(counts[often], 0)), pa.array(np.append(np.zeros(often.sum(), np.int64), rows))], names)
 
         for batch in batches:
+            id_type, sizes, digests = batch["doc_id"].type, [], []
             for text in batch["text"]:
-                held.append(shingle_set(text.as_py(), width))
-                rows, total = rows + 1, total + len(held[-1])
+                shingles = shingle_set(text.as_py(), width)
+                sizes.append(len(shingles))
+                digests.append(set_digest(shingles))
+                held.append(shingles)
+                rows, total = rows + 1, total + len(shingles)
                 if total > 4_000_000:
                     yield report()
                     held, rows, total = [], 0, 0
+            none = pa.nulls(len(sizes), pa.int64())
+            yield pa.RecordBatch.from_arrays(
+                [batch["doc_id"], pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()),
+                 pa.array([node_of(d) for d in digests], pa.int64()), none, none, none], names)
         if held:
             yield report()
 
-    counts = stored(docs.select("text").mapInArrow(run, "shingle bigint, n bigint, documents bigint")
-                    .groupBy("shingle").agg(F.sum("n").alias("n"), F.sum("documents").alias("documents")), "shingle-counts")
-    rows = counts.agg(F.sum("documents")).first()[0] or 0
-    often = counts.where(F.col("n") * one_in > rows).select("shingle").toPandas()["shingle"]
+    return docs.select("doc_id", "text").mapInArrow(
+        run, f"doc_id {kind}, n_shingles bigint, same binary, node bigint, shingle bigint, n bigint, documents bigint")
+
+
+def frequent_shingles(rows: DataFrame, one_in: int) -> np.ndarray:
+    """Shingles that occur in about one of ``one_in`` documents or more, from the result of ``digested``."""
+    counts = stored(rows.where("shingle IS NOT NULL").groupBy("shingle")
+                    .agg(F.sum("n").alias("n"), F.sum("documents").alias("documents")), "shingle-counts")
+    total = counts.agg(F.sum("documents")).first()[0] or 0
+    often = counts.where(F.col("n") * one_in > total).select("shingle").toPandas()["shingle"]
     return np.sort(often.to_numpy(np.int64).view(np.uint64))
 
 
-def shingle_classes(docs: DataFrame, width: int, percent: int, frequent: np.ndarray) -> DataFrame:
-    """One row per row of ``docs``: doc_id, n_shingles, ``same`` (digest of the set) and ``keys`` (its index lists)."""
-    kind = docs.schema["doc_id"].dataType.simpleString()
+def index_lists(docs: DataFrame, width: int, percent: int, frequent: np.ndarray) -> DataFrame:
+    """(node, key) for every index list that the sets of ``docs`` belong to; few repeats where texts repeat."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        from xxhash import xxh3_128_digest
+        sizes, seen = Sizes(percent), set()
+        for batch in batches:
+            for at in range(0, len(batch), 256):
+                nodes, keys = [], []
+                for text in batch["text"][at:at + 256]:
+                    shingles = shingle_set(text.as_py(), width)
+                    same = set_digest(shingles)
+                    if same is None or same in seen:
+                        continue
+                    if len(seen) >= REMEMBERED_SETS:
+                        seen.clear()
+                    seen.add(same)
+                    keys.append(list_keys(shingles, frequent, sizes))
+                    nodes.append(np.full(len(keys[-1]), node_of(same)))
+                if keys:
+                    yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(nodes), pa.int64()), pa.array(np.concatenate(keys))], ["node", "key"])
+
+    return docs.select("text").mapInArrow(run, "node bigint, key bigint")
+
+
+def member_texts(docs: DataFrame, members: DataFrame, width: int) -> DataFrame:
+    """A text for every row of ``members`` (same, first_id and more), as column ``text``.
+
+    Where ids repeat there may be other texts too, whose digest is not ``same``.
+    """
+    named = docs.select(F.col("doc_id").alias("first_id"), "text").join(members, "first_id").distinct()
 
-        sizes = Sizes(percent)
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sets = [shingle_set(t.as_py(), width) for t in batch["text"]]
-            yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"], pa.array([len(s) for s in sets], pa.int64()),
-                 pa.array([xxh3_128_digest(s.tobytes()) if len(s) else None for s in sets], pa.binary()),
-                 pa.array([list_keys(s, frequent, sizes) for s in sets], pa.list_(pa.int64()))],
-                ["doc_id", "n_shingles", "same", "keys"])
+            digests = [set_digest(shingle_set(t.as_py(), width)) for t in batch["text"]]
+            yield pa.RecordBatch.from_arrays([pa.array(digests, pa.binary()), batch["text"]], ["same", "text"])
 
-    return docs.select("doc_id", "text").mapInArrow(run, f"doc_id {kind}, n_shingles bigint, same binary, keys array<bigint>")
+    unnamed = docs.where("doc_id IS NULL").select("text").mapInArrow(run, "same binary, text string").dropDuplicates(["same"])
+    return named.unionByName(unnamed.join(members.where("first_id IS NULL"), "same"))
 
 
 def links_in_block(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
@@ -209,24 +264,23 @@ def near_copies(docs: DataFrame, width: int = 5, percent: int = 80, frequent_one
     reachable by links, for every row.  Rows without a doc_id take part and
     get the component of the others; it is null if none has an id.
     """
-    frequent = frequent_shingles(docs, width, frequent_one_in)
-    rows = stored(shingle_classes(docs, width, percent, frequent), "shingle-rows")
+    digests = stored(digested(docs, width, frequent_one_in), "shingle-rows")
+    rows = digests.where("n_shingles IS NOT NULL").select("doc_id", "n_shingles", "same", "node")
     classes = stored(
-        rows.where(F.col("same").isNotNull()).groupBy("same")
-        .agg(F.min("doc_id").alias("first_id"), F.first("keys").alias("keys"))
-        .withColumn("node", F.monotonically_increasing_id()), "shingle-classes")
+        rows.where("same IS NOT NULL").groupBy("same", "node", "n_shingles").agg(F.min("doc_id").alias("first_id"))
+        .withColumn("class", F.monotonically_increasing_id()), "shingle-classes")
 
     # Whoever meets in a list is joined to its first set, and so lands in one cluster.
-    entry = classes.select("node", F.explode("keys").alias("key"))
+    entry = index_lists(docs, width, percent, frequent_shingles(digests, frequent_one_in))
     meeting = entry.select("node", F.min("node").over(Window.partitionBy("key").orderBy("node")).alias("first"))
     met = stored(meeting.where("node != first").distinct(), "shingle-meetings")
     clusters = connected_components(met, "first", "node").select(F.col("id").alias("node"), F.col("component").alias("cluster"))
 
-    members = stored(clusters.join(classes.select("node", "same", "first_id"), "node"), "shingle-clusters")
+    members = stored(clusters.join(classes, "node").drop("node"), "shingle-clusters")
     links = stored(_links(docs, members, width, percent), "shingle-links")
-    groups = connected_components(links, "a", "b").select(F.col("id").alias("node"), "component")
-    named = classes.select("same", "first_id", "node").join(groups, "node", "left").withColumn(
-        "component", F.coalesce("component", "node"))
+    groups = connected_components(links, "a", "b").select(F.col("id").alias("class"), "component")
+    named = classes.select("same", "first_id", "class").join(groups, "class", "left").withColumn(
+        "component", F.coalesce("component", "class"))
     firsts = named.groupBy("component").agg(F.min("first_id").alias("component_id"))
     found = stored(named.join(firsts, "component").select("same", "component_id"), "shingle-groups")
     return rows.select("doc_id", "n_shingles", "same").join(found, "same", "left").select(
@@ -234,45 +288,37 @@ def near_copies(docs: DataFrame, width: int = 5, percent: int = 80, frequent_one
 
 
 def _links(docs: DataFrame, members: DataFrame, width: int, percent: int) -> DataFrame:
-    """Links (a, b) between the nodes of each cluster, enough to connect what all links connect.
+    """Links (a, b) between the classes of each cluster, enough to connect what all links connect.
 
     A large cluster is dealt to blocks by hash, and every two blocks meet in one
-    task, so no task holds more than two.
+    task, so no task holds more than two.  Texts travel instead of their sets,
+    which take twice the space.
     """
-    id_kind = docs.schema["doc_id"].dataType.simpleString()
-
-    def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        from xxhash import xxh3_128_digest
-
-        for batch in batches:
-            found = [shingle_set(t.as_py(), width) for t in batch["text"]]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([xxh3_128_digest(s.tobytes()) if len(s) else None for s in found], pa.binary()),
-                 pa.array([s.tobytes() for s in found], pa.binary())], ["same", "shingles"])
-
-    # The text of one document per set is enough.
-    wanted = members.select(F.col("first_id").alias("doc_id")).where("doc_id IS NOT NULL").distinct()
-    texts = docs.select("doc_id", "text").join(wanted, "doc_id", "left_semi")
-    unnamed = docs.select("doc_id", "text").where("doc_id IS NULL")
-    held = (texts.unionByName(unnamed).mapInArrow(sets, "same binary, shingles binary")
-            .join(members.select("same", "node", "cluster"), "same").dropDuplicates(["node"]))
     sizes = Sizes(percent)
-    n = (F.length("shingles") / 8).cast("bigint")
+    n = F.col("n_shingles")
     starts = [s for s in sizes.starts if s < 1 << 31]
     own = F.size(F.filter(F.array(*[F.lit(s) for s in starts]), lambda s: s <= n)) - 1
     reach = F.element_at(F.array(*[F.lit(sizes.largest(s - 1)).cast("bigint") for s in starts]), own + 1)
-    held = stored(held.select("cluster", "node", "shingles", own.alias("own"), F.when((own > 0) & (n <= reach), own - 1).alias("below")), "shingle-sets")
-    ranged = held.select("cluster", "node", "shingles", F.explode(F.array_compact(F.array("own", "below"))).alias("sizes"))
-    blocks = stored(ranged.groupBy("cluster", "sizes").agg(F.ceil(F.count("*") / BLOCK_SETS).cast("int").alias("blocks"),
-                                                           F.count("*").alias("sets")).where("sets > 1"), "shingle-blocks")
-    mine = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
-    paired = (ranged.join(blocks, ["cluster", "sizes"]).withColumn("mine", mine)
-              .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-              .select("cluster", "sizes", F.least("mine", "other").alias("x"), F.greatest("mine", "other").alias("y"), "node", "shingles"))
-
-    def link(group: pd.DataFrame) -> pd.DataFrame:
-        nodes = group["node"].to_numpy()
-        edges = links_in_block([np.frombuffer(s, np.uint64) for s in group["shingles"]], percent)
-        return pd.DataFrame([(nodes[i], nodes[j]) for i, j in edges], columns=["a", "b"], dtype="int64")
-
-    return paired.groupBy("cluster", "sizes", "x", "y").applyInPandas(link, "a bigint, b bigint").distinct()
+    ranges = F.array_compact(F.array(own, F.when((own > 0) & (n <= reach), own - 1)))
+    ranged = members.withColumn("sizes", F.explode(ranges))
+    enough = F.ceil(F.greatest(F.count("*") / BLOCK_SETS, F.sum("n_shingles") / BLOCK_SHINGLES)).cast("int")
+    blocks = ranged.groupBy("cluster", "sizes").agg(enough.alias("blocks"), F.count("*").alias("sets")).where("sets > 1")
+    dealt = (ranged.join(blocks, ["cluster", "sizes"])
+             .select("same", "first_id", "class", F.struct("cluster", "sizes", "blocks", F.pmod(F.xxhash64("class"), "blocks").cast("int").alias("mine")).alias("place")))
+    placed = stored(dealt.groupBy("same", "first_id", "class").agg(F.sort_array(F.collect_list("place")).alias("places")), "shingle-blocks")
+    paired = (member_texts(docs, placed, width).select("class", "same", "text", F.explode("places").alias("place"))
+              .select("class", "same", "text", "place", F.explode(F.sequence(F.lit(0), F.col("place.blocks") - 1)).alias("other"))
+              .select("place.cluster", "place.sizes", F.least("place.mine", "other").alias("x"), F.greatest("place.mine", "other").alias("y"),
+                      "class", "same", "text"))
+
+    def link(group: pa.Table) -> pa.Table:
+        classes, sets = [], []
+        for number, same, text in zip(group["class"].to_pylist(), group["same"].to_pylist(), group["text"], strict=True):
+            shingles = shingle_set(text.as_py(), width)
+            if set_digest(shingles) == same:
+                classes.append(number)
+                sets.append(shingles)
+        edges = links_in_block(sets, percent) if len(sets) > 1 else []
+        return pa.table({"a": pa.array([classes[i] for i, _ in edges], pa.int64()), "b": pa.array([classes[j] for _, j in edges], pa.int64())})
+
+    return paired.groupBy("cluster", "sizes", "x", "y").applyInArrow(link, "a bigint, b bigint").distinct()
