@@ -221,12 +221,22 @@ def links_in_block(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]
 
     The overlaps of one set with all others come from the set before it in an
     order that puts similar sets side by side, corrected by the shingles in which
-    the two differ.
+    the two differ.  Sets that share too few of their shingles with all others
+    together are passed over.
     """
     size = np.array([len(s) for s in sets])
     order = np.lexsort((size, np.array([s.min() for s in sets])))
-    every, owner = np.unique(np.concatenate(sets), return_inverse=True)
+    every, owner, holders = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
     who = np.repeat(np.arange(len(sets)), size)
+    open_sets = np.ones(len(sets), bool)
+    while True:
+        shared = np.bincount(who[holders[owner] > 1], minlength=len(sets))
+        closed = open_sets & (100 * shared < percent * size)
+        if not closed.any():
+            break
+        open_sets &= ~closed
+        holders = holders - np.bincount(owner[closed[who]], minlength=len(every))
+    order = order[open_sets[order]]
     by_shingle = np.argsort(owner, kind="stable")
     lists, bounds = who[by_shingle], np.append(0, np.cumsum(np.bincount(owner, minlength=len(every))))
     members = np.split(owner, np.cumsum(size)[:-1])
