@@ -30,7 +30,7 @@ from tunestar.llm.hashing import mixed, word_hashes
 from tunestar.operators.graph import connected_components
 
 # What one comparison block holds at most, on average.
-BLOCK_SETS, BLOCK_SHINGLES = 1500, 2_000_000
+BLOCK_SETS, BLOCK_SHINGLES = 3000, 2_000_000
 REMEMBERED_SETS = 200_000  # digests that a task remembers, to list a repeated text once
 EMPTY_ALLOWED = 1  # positions that may be empty before they count as agreement
 
