@@ -50,5 +50,19 @@ def test_limits_follow_each_group(spark):
     assert sum(kept.values()) == 602
 
 
+def test_junk_does_not_set_its_own_limit(spark):
+    # The texts are made up for the test, the junk ones deliberately spoiled.
+    rows, junk = [], set()
+    for group, every in (("tenth", 10), ("fifth", 5)):
+        for i in range(400):
+            words, doc_id = [f"{'abcdefgh'[:2 + (i + k) % 7]}{k}" for k in range(30 + i % 50)], len(rows)
+            if i % every == 0:
+                junk.add(doc_id)
+                words = ([w + "###" for w in words], [w for word in words for w in (word, "|")], list("abcdefghijklmnopqrst"))[i // every % 3]
+            rows.append((doc_id, " ".join(words), "en", group, ""))
+    judged = quality.judge(measured(spark, rows)).collect()
+    assert {r["doc_id"] for r in judged if not r["quality"]["kept"]} == junk
+
+
 def test_no_rows(spark):
     assert quality.judge(measured(spark, [])).count() == 0

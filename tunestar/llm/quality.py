@@ -16,13 +16,16 @@ from tunestar.llm.common import stored, words_of
 SYMBOLS = r"[#*$%&|<>]+"
 WINDOW = 5  # words that must recur together to count as repeated
 
-# Measure -> least distance from the median that can reject a document, so that
-# a group without any spread doesn't reject its first deviation.
+# Measure -> least distances below and above the median that can reject a
+# document, so that a group without any spread doesn't reject its first
+# deviation.  Word length needs room for short texts: among ten words, a long
+# number or address moves the mean by almost 5 characters, short words by 2.
+# Prose has next to no symbols; text cut up by separators has one every two words.
 MEASURES = {
-    "word_length": 6.0,
-    "symbol_share": 0.5,
-    "dup_line_share": 0.5,
-    "repeat_share": 0.15,
+    "word_length": (2.5, 5.0),
+    "symbol_share": (0.2, 0.2),
+    "dup_line_share": (0.5, 0.5),
+    "repeat_share": (0.15, 0.15),
 }
 
 
@@ -100,11 +103,13 @@ def _values(stats: Column) -> dict[str, Column]:
     }
 
 
-def group_limits(measured: DataFrame, spread: float = 4.0, least_rows: int = 200) -> DataFrame:
+def group_limits(measured: DataFrame, spread: float = 6.0, least_rows: int = 200) -> DataFrame:
     """Upper and lower limit of each measure for every (lang, source) group.
 
-    The limits lie ``spread`` times the distance from the median to the 5th and
-    95th percentile away from the median.  A group of fewer than ``least_rows``
+    The limits lie ``spread`` times the distance from the median to the lower
+    and upper quartile away from the median.  Poor documents don't move them
+    far while they are less than a quarter of the group; farther quantiles would
+    be poor documents themselves.  A group of fewer than ``least_rows``
     documents says little about its spread and takes the limits of its
     language, whose sketches are merged from those of its groups.
     """
@@ -117,10 +122,10 @@ def group_limits(measured: DataFrame, spread: float = 4.0, least_rows: int = 200
 
     def limits(df: DataFrame, *keys: str) -> DataFrame:
         found = []
-        for m, least in MEASURES.items():
-            low, middle, high = (F.kll_sketch_get_quantile_double(m, F.lit(q)) for q in (0.05, 0.5, 0.95))
-            found += [F.struct((middle - F.greatest(F.lit(least), spread * (middle - low))).alias("low"),
-                               (middle + F.greatest(F.lit(least), spread * (high - middle))).alias("high")).alias(m)]
+        for m, (below, above) in MEASURES.items():
+            low, middle, high = (F.kll_sketch_get_quantile_double(m, F.lit(q)) for q in (0.25, 0.5, 0.75))
+            found += [F.struct((middle - F.greatest(F.lit(below), spread * (middle - low))).alias("low"),
+                               (middle + F.greatest(F.lit(above), spread * (high - middle))).alias("high")).alias(m)]
         return df.select(*keys, F.struct(*found).alias("limits"))
 
     own = limits(sketches.where(F.col("n") >= least_rows), "lang", "source")
@@ -130,7 +135,7 @@ def group_limits(measured: DataFrame, spread: float = 4.0, least_rows: int = 200
         small.join(wide, F.col("lang").eqNullSafe(F.col("_lang"))).select("lang", "source", "limits")), "quality-limits")
 
 
-def judge(measured: DataFrame, spread: float = 4.0, least_rows: int = 200) -> DataFrame:
+def judge(measured: DataFrame, spread: float = 6.0, least_rows: int = 200) -> DataFrame:
     """Add ``quality`` (struct of base_failed and kept) to the result of ``measure``.
 
     ``measured`` is read twice, so it should be a stored table.  Null languages
