@@ -50,6 +50,15 @@ def test_odd_pages(spark, trees):
     assert extracted(spark, trees, pages) == ["", "", "plain text & more", "a\nb", "x <b> yz", "", ""]
 
 
+def test_scripts_end_at_their_own_tag(spark, trees):
+    inner = ["<script>for(i=0;i<n;i++){f(i)}</script>", "<script>a<b; s = \"it's\"; // don't</SCRIPT >", "<style>a::after{content:'<b \"'}</style>",
+             "<title>x <y 'z</title>", "<textarea><p title=\"</textarea>", "<script>s='</scripts>'+'<p>'</script>"]
+    article = "<article><h1>Head line</h1><p>First part of the text.</p><p>Second part of the text.</p></article>"
+    pages = [f"<html><head>{x}</head><body>{article}</body></html>" for x in inner] + [f"<html><body>{x}{article}{x}</body></html>" for x in inner]
+    for page, text in zip(pages, extracted(spark, trees, pages), strict=True):
+        assert text == "Head line\nFirst part of the text.\nSecond part of the text.", page
+
+
 def test_no_contradictions():
     rng = np.random.default_rng(0)
     for _ in range(50):

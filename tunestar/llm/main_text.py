@@ -25,7 +25,8 @@ from pyspark.sql import functions as F
 TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|[^<]+|<", re.S)
 ATTRIBUTE = re.compile(r"""\b(class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.I)
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
-RAW = frozenset("script style title textarea".split())  # hold text, not elements
+# Elements that hold text, not elements, each with the tag that ends it.
+RAW = {tag: re.compile(rf"</{tag}(?=[\s/>])[^>]*>?", re.I) for tag in "script style title textarea".split()}
 UNSEEN = frozenset("head script style title textarea template noscript".split())
 INLINE = frozenset("a abbr b bdi bdo br cite code data del dfn em font i img ins kbd label mark q s samp small span strong sub sup time tt u var wbr".split())
 
@@ -52,14 +53,9 @@ class Page:
         self.tags, self.parents, self.hints, self.marked = ["document"], [-1], [frozenset()], [False]
         self.texts: list[tuple[int, int, str]] = []  # element, block, text
         self.block, open_ = 0, [0]
-        tokens, raw = TOKEN.finditer(source), None
-        for m in tokens:
-            closing, tag = m[1], (m[2] or "").lower()
-            if raw:
-                if closing and tag == raw:
-                    raw = None
-                    open_.pop()
-                continue
+        at = 0
+        while m := TOKEN.match(source, at):
+            at, closing, tag = m.end(), m[1], (m[2] or "").lower()
             if not tag:
                 if m[0][:2] not in ("<!", "<?"):
                     self.texts.append((open_[-1], self.block, html.unescape(m[0])))
@@ -70,9 +66,9 @@ class Page:
             if tag not in INLINE:
                 self.block += 1
             if closing:
-                at = next((i for i in range(len(open_) - 1, 0, -1) if self.tags[open_[i]] == tag), 0)
-                if at:
-                    del open_[at:]
+                opened = next((i for i in range(len(open_) - 1, 0, -1) if self.tags[open_[i]] == tag), 0)
+                if opened:
+                    del open_[opened:]
                 continue
             self._end_implied(tag, open_)
             self.tags.append(tag)
@@ -82,9 +78,13 @@ class Page:
                 words.update(re.split(r"[^a-z]+", re.sub(r"([a-z])([A-Z])", r"\1 \2", value).lower()))
             self.hints.append(frozenset(_GROUP[w] for w in words if w in _GROUP))
             self.marked.append("data-drop" in m[3])
-            if tag not in VOID and not m[3].endswith("/"):
+            if tag in VOID or m[3].endswith("/"):
+                continue
+            if tag in RAW:  # what looks like a tag in there is none
+                end = RAW[tag].search(source, at)
+                at = end.end() if end else len(source)
+            else:
                 open_.append(len(self.tags) - 1)
-                raw = tag if tag in RAW else None
 
     def _end_implied(self, tag: str, open_: list[int]) -> None:
         """End a paragraph before a block, a list item before the next one, and the head before the body."""
