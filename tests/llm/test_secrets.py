@@ -53,6 +53,25 @@ def test_random_keys_are_found_and_excused(spark):
     assert [s[0] for s in known] == ["assign"] and hidden == "[secret]"
 
 
+def test_keys_beside_excused_strings_are_found(spark):
+    rng = random.Random(5)
+    some = lambda n, chars=string.ascii_letters + string.digits: "".join(rng.choice(chars) for _ in range(n))
+    key, uuid, digest = some(40), "123e4567-e89b-12d3-a456-426614174000", f"{some(20)}/{some(22)}="
+    beside = [f"AKIA{some(16, string.ascii_uppercase)}/{key}", f"v1/{uuid}/{key}", f"{key}/{uuid}", f"example/{key}", f"{key}/my-sample/x1",
+              f"sha256-{digest}/{key}", f"{some(30, '0123456789abcdef')}/{key}"]
+    for text, (found, clean) in zip(beside, scan(spark, beside), strict=True):
+        assert "entropy" in [s[0] for s in found] and key[5:35] not in clean and key[:12] not in clean and key[-12:] not in clean, text
+        assert uuid not in text or uuid in clean
+    samples = [f"{some(12)}/{some(7)}/{some(9)}EXAMPLEKEY", f"a/{key}example/b", f"sha256-{digest}", f"sha1={some(40, '0123456789abcdef')[:20]}"]
+    assert [found for found, _ in scan(spark, samples)] == [[]] * len(samples)
+
+
+def test_overlapping_stretches_are_reported_whole():
+    key = "0123456789ABCDEF9876" + "FEdcBXkQ7mZpL2vRt9WsYhJ4"  # looks random as hex digits first, then as base 64
+    (kind, start, end), = secrets.find_secrets(f"use {key} here")
+    assert kind == "entropy" and (start, end) == (4, 4 + len(key))
+
+
 def test_windows_match_direct_entropy():
     rng = random.Random(9)
     for _ in range(60):

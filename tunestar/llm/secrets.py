@@ -3,8 +3,8 @@
 Keys of unknown shape stand out by their randomness.  A window slides over
 every run of key-like characters, its entropy kept up to date from the counts
 of the characters that enter and leave, once for each class of characters.
-Stretches above the threshold of their class are reported unless the allow list
-explains them.
+Stretches above the threshold of their class are reported.  What the allow list
+explains is cut out of the run first, and the rest is scanned on its own.
 """
 
 from __future__ import annotations
@@ -36,11 +36,17 @@ CLASSES = (
     (frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_=-"), (str.isdigit, str.isupper, str.islower), 3.7),
 )
 
-# Random-looking strings that are no secrets: UUIDs, digests named as such, samples.
+# Length of each digest in base 64, where slashes belong to it.
+DIGESTS = {"md5": 22, "sha1": 27, "sha256": 43, "sha384": 64, "sha512": 86}
+
+# Random-looking strings that are no secrets: samples, UUIDs, digests named as
+# such.  A sample word explains the part of a path that holds it, or a secret key
+# of 40 characters that ends in it.
 ALLOWED = (
+    r"(?<![A-Za-z0-9+_=-])[A-Za-z0-9+_=-]*(?:EXAMPLE|example|sample|placeholder)[A-Za-z0-9+_=-]*",
+    r"(?<![A-Za-z0-9+])[A-Za-z0-9+/]{30}EXAMPLEKEY(?![A-Za-z0-9+])",
     r"[0-9a-fA-F]{8}(?:-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}",
-    r"(?:sha1|sha256|sha384|sha512|md5)[-_=][A-Za-z0-9+/=]+",
-    r"[A-Za-z0-9+/_=-]*(?:EXAMPLE|example|sample|placeholder)[A-Za-z0-9+/_=-]*",
+    *(rf"{name}[-_=](?:[A-Za-z0-9+/]{{{size}}}(?![A-Za-z0-9+])={{0,2}}|[A-Za-z0-9+=]+)" for name, size in DIGESTS.items()),
 )
 
 _WEIGHT = [0.0] + [c * math.log2(c) for c in range(1, WINDOW + 1)]
@@ -76,6 +82,15 @@ def random_stretches(run: str) -> Iterator[tuple[int, int]]:
             yield begin, end
 
 
+def left_over(run: str, spans: list[tuple[int, int]]) -> Iterator[tuple[int, str]]:
+    """What remains of ``run`` without ``spans``, with its place, where a window fits in."""
+    at = 0
+    for start, end in [*sorted(spans), (len(run), len(run))]:
+        if start - at >= WINDOW:
+            yield at, run[at:start]
+        at = max(at, end)
+
+
 def find_secrets(text: str | None, allowed: re.Pattern | None = None) -> list[tuple[str, int, int]]:
     """All secrets of one text as (kind, start, end) in code points, by start, then kind."""
     text = text or ""
@@ -90,12 +105,15 @@ def find_secrets(text: str | None, allowed: re.Pattern | None = None) -> list[tu
         if (hits := list(random_stretches(run[0]))):
             excused = [m.span() for m in allowed.finditer(run[0])] if allowed else []
             excused += [(s - run.start(), e - run.start()) for _, s, e in known if s < run.end() and e > run.start()]
-            new += [(run.start() + s, run.start() + e) for s, e in hits if not any(s < y and e > x for x, y in excused)]
-    last = -1
-    for start, end in sorted(new, key=lambda s: (s[0], -s[1])):
-        if start >= last:  # the classes may report one stretch twice
-            found.append(("entropy", start, end))
-            last = end
+            if excused:
+                hits = [(at + s, at + e) for at, rest in left_over(run[0], excused) for s, e in random_stretches(rest)]
+            new += [(run.start() + s, run.start() + e) for s, e in hits]
+    merged: list[tuple[int, int]] = []
+    for start, end in sorted(new):
+        if merged and start < merged[-1][1]:  # found in both classes
+            start, end = merged[-1][0], max(end, merged.pop()[1])
+        merged.append((start, end))
+    found += [("entropy", *s) for s in merged]
     return sorted(found, key=lambda s: (s[1], KINDS.index(s[0])))
 
 
