@@ -40,5 +40,14 @@ def test_notices_are_named_and_scattered_words_are_not(spark):
     assert found[len(notices)]["labels"] == [] and "apache-2.0" not in found[len(notices) + 1]["labels"]
 
 
+def test_headings_and_identifiers_are_named(spark):
+    filler = "some words of a file that names nothing " * 5
+    texts = {"MIT License\n\nCopyright (c) 2020": "mit", "ISC License": "isc", "// SPDX-License-Identifier: MIT": "mit", "# SPDX-License-Identifier: EPL-2.0": "epl",
+             "/* SPDX-License-Identifier: GPL-2.0-or-later */": "gpl-2.0", "This is free and unencumbered software released into the public domain.": "unlicense",
+             "CC0 1.0 Universal": "cc0-1.0", "a license to commit, SPDX identifier": None}
+    for wanted, got in zip(texts.values(), scan(spark, [f"{t}\n{filler}" for t in texts]), strict=False):
+        assert got["labels"] == ([wanted] if wanted else [])
+
+
 def test_no_rows(spark):
     assert scan(spark, []) == []

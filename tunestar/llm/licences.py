@@ -14,6 +14,22 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# Headings and the names that follow "SPDX-License-Identifier:".  They are short,
+# so all their words must stand in a row.
+HEADINGS = (
+    ("mit", "mit license"), ("isc", "isc license"), ("apache-2.0", "apache license version 2 0"),
+    ("bsd", "bsd 2 clause license"), ("bsd", "bsd 3 clause license"), ("mpl-2.0", "mozilla public license version 2 0"),
+    ("gpl-2.0", "gnu general public license version 2"), ("gpl-3.0", "gnu general public license version 3"),
+    ("lgpl", "gnu lesser general public license"), ("agpl", "gnu affero general public license"),
+    ("epl", "eclipse public license"), ("cc0-1.0", "cc0 1 0 universal"), ("unlicense", "the unlicense"),
+)
+SPDX = (
+    ("mit", "mit"), ("isc", "isc"), ("apache-2.0", "apache 2 0"), ("bsd", "bsd 2 clause"), ("bsd", "bsd 3 clause"),
+    ("mpl-2.0", "mpl 2 0"), ("gpl-2.0", "gpl 2 0"), ("gpl-3.0", "gpl 3 0"), ("lgpl", "lgpl 2 1"), ("lgpl", "lgpl 3 0"),
+    ("agpl", "agpl 3 0"), ("epl", "epl 1 0"), ("epl", "epl 2 0"), ("cc0-1.0", "cc0 1 0"), ("unlicense", "unlicense"),
+    ("zlib", "zlib"), ("cc-by", "cc by 4 0"), ("cc-by-sa", "cc by sa 4 0"),
+)
+
 # Public notices that name or grant a licence: label, mandatory key phrase, words of the notice.
 TEMPLATES = (
     ("apache-2.0", "apache license", "licensed under the apache license version 2 0"),
@@ -26,6 +42,13 @@ TEMPLATES = (
     ("cc-by-nc", "cc by nc", "licensed under cc by nc 4 0"),
     ("cc-by-sa", "cc by sa", "licensed under cc by sa 4 0"),
     ("cc-by", "creative commons attribution", "this work is licensed under a creative commons attribution 4 0 international license"),
+    ("isc", "with or without fee is hereby granted provided", "distribute this software for any purpose with or without fee is hereby granted provided that the above copyright notice"),
+    ("cc0-1.0", "copyright and related or neighboring rights", "has waived all copyright and related or neighboring rights to"),
+    ("epl", "eclipse public license", "the accompanying materials are made available under the terms of the eclipse public license"),
+    ("unlicense", "free and unencumbered software", "this is free and unencumbered software released into the public domain"),
+    ("zlib", "in no event will the authors be held liable", "in no event will the authors be held liable for any damages arising from the use of this software"),
+    *((label, words, words) for label, words in HEADINGS),
+    *((label, f"identifier {words}", f"spdx license identifier {words}") for label, words in SPDX),
 )
 
 # Phrases whose every occurrence is reported: words and label.
@@ -97,7 +120,8 @@ def scan_licences(docs: DataFrame, templates=TEMPLATES, phrases=PHRASES, per_tem
     ``places`` (label and first word of every phrase found), ``labels`` (all
     labels, sorted) and ``score`` (1 where a phrase stands, else the share of
     rare words that agree for the best template, else 0).  ``agree`` of a
-    template's ``per_template`` rarest words must point to one beginning.
+    template's ``per_template`` rarest words must point to one beginning, or all
+    words of a shorter template.
     Null and blank texts have no words and no labels.
     """
     row = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc"), spaced(F.col("text")).alias("spaced"))
@@ -130,14 +154,16 @@ def scan_licences(docs: DataFrame, templates=TEMPLATES, phrases=PHRASES, per_tem
         fits = F.filter("begins", lambda x, i: F.coalesce(F.get("begins", i + (count - 1)) == x, F.lit(False)))
         return F.array_distinct(F.transform(fits, lambda x: x["template"]))
 
-    row = row.withColumns({f"agree{n}": agreeing(n) for n in range(agree, per_template + 1)})
+    sizes = [min(per_template, len(notice.split())) for _, _, notice in templates]
+    row = row.withColumns({f"agree{n}": agreeing(n) for n in range(min([agree, *sizes]), per_template + 1)})
     named, scores = [], [F.when(F.size("places") > 0, 1.0).otherwise(0.0)]
     for number, (label, key, _) in enumerate(templates):
         verified = F.col("spaced").contains(f" {key} ")
-        for n in range(agree, per_template + 1):
+        least = min(agree, sizes[number])
+        for n in range(least, sizes[number] + 1):
             found = F.coalesce(F.array_contains(f"agree{n}", number), F.lit(False)) & verified
-            scores.append(F.when(found, n / per_template).otherwise(0.0))
-            if n == agree:
+            scores.append(F.when(found, n / sizes[number]).otherwise(0.0))
+            if n == least:
                 named.append(F.when(found, F.lit(label)))
     labels = F.array_sort(F.array_distinct(F.concat(F.transform("places", lambda p: p["label"]), F.array_compact(F.array(*named)))))
     return row.select("doc.*", F.struct("n_words", "places", labels.alias("labels"), F.greatest(*scores).alias("score")).alias("licences"))
