@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tunestar.llm import (katz, licences, main_text, metric_tree, mixing, packing, quality, reputation, secrets,
+from tunestar.llm import (alignment, katz, licences, main_text, metric_tree, mixing, packing, quality, reputation, secrets,
                           shingle_join)
 from tunestar.llm.common import stored, table, tokenizer_file
 
@@ -111,3 +111,10 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     pages = table(spark, data_dir, "pages").select("page_id", "url", "html")
     found = pages.select("page_id", "url", main_text.main_text(F.col("html"), main_text.layout_trees(spark)).alias("text"))
     return found.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def token_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of a byte-level and a sentencepiece tokenizer meet in every document."""
+    docs = table(spark, data_dir, "documents")
+    aligned = stored(alignment.align(docs, tokenizer_file("byte_bpe_50k.tiktoken"), tokenizer_file("piece_bpe_32k.model")), "aligned-tokens")
+    return alignment.link_report(aligned, alignment.link_counts(aligned))
