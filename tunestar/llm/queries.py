@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tunestar.llm import (alignment, katz, licences, main_text, metric_tree, mixing, packing, quality, reputation, secrets,
-                          shingle_join)
+from tunestar.llm import (alignment, katz, language, licences, main_text, metric_tree, mixing, packing, quality, reputation,
+                          secrets, shingle_join)
 from tunestar.llm.common import stored, table, tokenizer_file
 
 URL_RULES = (
@@ -113,6 +113,14 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.withColumn("n_chars", F.length("text").cast("long"))
 
 
+def text_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Language of every document, learned from four fifths of them; the last fifth is held out."""
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0, F.lit(False))
+    docs = table(spark, data_dir, "documents").select("doc_id", "text", "lang")
+    found = language.identify(docs, language.learn(docs.where(~held_out)))
+    return found.select("doc_id", held_out.alias("held_out"), F.col("lang").alias("lang_pred"), "score")
+
+
 def token_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the tokens of a byte-level and a sentencepiece tokenizer meet in every document."""
     docs = table(spark, data_dir, "documents")
