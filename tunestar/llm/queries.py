@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tunestar.llm import (alignment, katz, language, licences, main_text, metric_tree, mixing, packing, quality, reputation,
-                          secrets, shingle_join)
+                          secrets, shingle_join, whitening)
 from tunestar.llm.common import stored, table, tokenizer_file
 
 URL_RULES = (
@@ -106,6 +106,19 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     return metric_tree.top_k(steps, steps.where("vec_id % 20 = 0"), 20)
 
 
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding on the eight principal axes of all of them, in steps of 1/1024, scaled to variance one."""
+    rows = table(spark, data_dir, "embeddings").select("vec_id", "embedding")
+    finite = rows.where(~F.exists("embedding", lambda x: F.isnan(x) | (F.abs(x) == float("inf"))))
+    largest = F.lit(2.0 ** 60)  # a number of steps beyond that counts as that many
+
+    def steps(x):
+        return F.floor(F.greatest(F.least(1024 * x.cast("double"), largest), -largest))
+
+    found = whitening.whiten(finite.select("vec_id", F.transform("embedding", steps).alias("vector")))
+    return found.withColumn("deviation", F.expr("try_cast(deviation AS BIGINT)"))
+
+
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Main text of every page."""
     pages = table(spark, data_dir, "pages").select("page_id", "url", "html")
