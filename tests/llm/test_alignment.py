@@ -18,7 +18,7 @@ pytest.importorskip("sentencepiece")
 tokenizers = pytest.importorskip("tokenizers")
 
 ODD = [None, "", " ", "a", "a  b\t\tc \n\n d <s> </s> <unk> <0x41> <|endoftext|>", "x▁y", "éé \U0001F600 漢字", "﻿x \x00 \x1c",
-       "same text", "same text", "word " * 9000, "a" * 5000, " " * 3000]
+       "same text", "same text", "word " * 9000, "x  y ▁z a. b\n c " * 3000, "a" * 5000, " " * 3000]
 
 
 def by_hand(texts):

@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import base64
 import hashlib
+import re
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -27,10 +28,23 @@ from pyspark.sql import functions as F
 # Text of a chunk of documents that is aligned at once.
 CHUNK_CHARS = 1 << 19
 
+# Longer texts are encoded in parts, as an encoder takes up a thousand times their size.
+PART_CHARS = 1 << 13
+SINGLE_SPACE = re.compile("[^ ▁] (?=[^ ▁])")
+
 # How the byte-level tokenizer of the rank files splits a text before it merges bytes.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
+def parts_of(text: str) -> list[str]:
+    """``text`` cut at single spaces, which are left out, into parts of little more than PART_CHARS where it has such spaces."""
+    parts, start = [], 0
+    while cut := SINGLE_SPACE.search(text, start + PART_CHARS):
+        parts.append(text[start:cut.end() - 1])
+        start = cut.end()
+    return [*parts, text[start:]]
+
+
 class ByteTokens:
     """Token ids and bytes of a byte-level tokenizer in a rank file (``.tiktoken``)."""
 
@@ -59,8 +73,13 @@ class PieceTokens:
         self.bytes = [bytes([int(piece[3:-1], 16)]) if self.model.is_byte(i) else piece.replace("▁", " ").encode()
                       for i, piece in zip(ids, self.model.id_to_piece(list(ids)), strict=True)]
 
+        # No piece runs from another character into a space, so a text can be cut there.
+        self.cuttable = not any(re.search("[^▁]▁", piece) for piece in self.model.id_to_piece(list(ids)))
+
     def encode(self, texts: list[str]) -> list[list[int]]:
-        return self.model.encode(texts, num_threads=1)
+        if not self.cuttable or max(map(len, texts), default=0) <= PART_CHARS:
+            return self.model.encode(texts, num_threads=1)
+        return [[i for part in self.model.encode(parts_of(text), num_threads=1) for i in part] for text in texts]
 
 
 @lru_cache(maxsize=4)
@@ -168,6 +187,22 @@ def _chunks(texts: list[str], at_most: int) -> Iterator[tuple[int, int]]:
         yield start, len(texts)
 
 
+ALIGNED = ["doc_id", "a_ids", "b_ids", "a_sizes", "b_sizes"]
+
+
+def _aligned(batches: Iterator[pa.RecordBatch], first: str, second: str) -> Iterator[pa.RecordBatch]:
+    sides = tokens_of(first), tokens_of(second)
+    for batch in batches:
+        for at in range(0, len(batch), 512):
+            some = batch.slice(at, 512)
+            texts = [t or "" for t in some["text"].to_pylist()]
+            for start, end in _chunks(texts, CHUNK_CHARS):
+                a, b, in_a, in_b, of_a, of_b, groups = _align(texts[start:end], *sides)
+                yield pa.RecordBatch.from_arrays(
+                    [some["doc_id"].slice(start, end - start), _lists(a, of_a), _lists(b, of_b),
+                     _lists(in_a, groups), _lists(in_b, groups)], ALIGNED)
+
+
 def align(docs: DataFrame, first: str, second: str) -> DataFrame:
     """Tokens of both tokenizers for every row of ``docs`` (doc_id, text), and their groups.
 
@@ -177,21 +212,9 @@ def align(docs: DataFrame, first: str, second: str) -> DataFrame:
     tokens, and neither has one that a tokenizer changes, as its tokens cover other
     bytes.  Repeated rows are aligned each; other columns are left out.
     """
-    names = ["doc_id", "a_ids", "b_ids", "a_sizes", "b_sizes"]
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sides = tokens_of(first), tokens_of(second)
-        for batch in batches:
-            texts = [t or "" for t in batch["text"].to_pylist()]
-            for start, end in _chunks(texts, CHUNK_CHARS):
-                a, b, in_a, in_b, of_a, of_b, groups = _align(texts[start:end], *sides)
-                yield pa.RecordBatch.from_arrays(
-                    [batch["doc_id"].slice(start, end - start), _lists(a, of_a), _lists(b, of_b),
-                     _lists(in_a, groups), _lists(in_b, groups)], names)
-
     kind = docs.schema["doc_id"].dataType.simpleString()
     return docs.select("doc_id", "text").mapInArrow(
-        run, f"doc_id {kind}, a_ids array<int>, b_ids array<int>, a_sizes array<int>, b_sizes array<int>")
+        lambda batches: _aligned(batches, first, second), f"doc_id {kind}, a_ids array<int>, b_ids array<int>, a_sizes array<int>, b_sizes array<int>")
 
 
 def _flat(column: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
@@ -199,28 +222,11 @@ def _flat(column: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
     return column.flatten().to_numpy(), np.diff(column.offsets.to_numpy())
 
 
-def _links(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-    """The links of all rows as (a << 32) + b, and how many each row has."""
+def _links(batch: pa.RecordBatch) -> np.ndarray:
+    """The links of all rows as (a << 32) + b."""
     a, b = (_flat(batch[ids])[0][np.cumsum(_flat(batch[sizes])[0]) - 1].astype(np.int64)
             for ids, sizes in (("a_ids", "a_sizes"), ("b_ids", "b_sizes")))
-    return (a << 32) + b, _flat(batch["a_sizes"])[1]
-
-
-def link_counts(aligned: DataFrame) -> DataFrame:
-    """How often tokens are linked in all rows together: a_id, b_id, links."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        keys, counts = np.empty(0, np.int64), np.empty(0, np.int64)
-        for batch in batches:
-            new, n = np.unique(_links(batch)[0], return_counts=True)
-            merged, place = np.unique(np.concatenate([keys, new]), return_inverse=True)
-            sums = np.zeros(len(merged), np.int64)
-            np.add.at(sums, place, np.concatenate([counts, n]))
-            keys, counts = merged, sums
-        yield pa.RecordBatch.from_arrays([(keys >> 32).astype(np.int32), (keys & 0xFFFFFFFF).astype(np.int32), counts], ["a_id", "b_id", "n"])
-
-    found = aligned.mapInArrow(run, "a_id int, b_id int, n bigint")
-    return found.groupBy("a_id", "b_id").agg(F.sum("n").alias("links"))
+    return (a << 32) + b
 
 
 def _digits(ids: np.ndarray) -> np.ndarray:
@@ -250,37 +256,69 @@ def group_texts(batch: pa.RecordBatch) -> list[bytes]:
     return [text[start:end - 1] if end > start else b"" for start, end in zip(border, border[1:], strict=False)]
 
 
-def link_report(aligned: DataFrame, counts: DataFrame) -> DataFrame:
-    """How usual the links of every row are, and a digest of its groups.
+def linked(docs: DataFrame, first: str, second: str) -> DataFrame:
+    """What :func:`align` finds, in short: doc_id, n_a, n_b (tokens), ``links`` and groups_sha256 for every row of ``docs``.
+
+    ``links`` holds one number per group, the a id times 2**32 plus the b id;
+    groups_sha256 is the digest of the groups as text (empty without tokens).
+    """
+    columns = ["doc_id", "n_a", "n_b", "links", "groups_sha256"]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in _aligned(batches, first, second):
+            n_a, n_b, groups = (_flat(batch[c])[1] for c in ("a_ids", "b_ids", "a_sizes"))
+            offsets = pa.array(np.concatenate([[0], np.cumsum(groups)]).astype(np.int32))
+            digests = [hashlib.sha256(t).hexdigest() if t else "" for t in group_texts(batch)]
+            yield pa.RecordBatch.from_arrays(
+                [batch["doc_id"], pa.array(n_a.astype(np.int64)), pa.array(n_b.astype(np.int64)),
+                 pa.ListArray.from_arrays(offsets, pa.array(_links(batch))), pa.array(digests, pa.string())], columns)
+
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    return docs.select("doc_id", "text").mapInArrow(run, f"doc_id {kind}, n_a bigint, n_b bigint, links array<bigint>, groups_sha256 string")
+
+
+def link_counts(rows: DataFrame) -> DataFrame:
+    """How often tokens are linked in all ``rows`` (links) together: link, n."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        keys, counts = np.empty(0, np.int64), np.empty(0, np.int64)
+        for batch in batches:
+            new, n = np.unique(_flat(batch["links"])[0], return_counts=True)
+            merged, place = np.unique(np.concatenate([keys, new]), return_inverse=True)
+            sums = np.zeros(len(merged), np.int64)
+            np.add.at(sums, place, np.concatenate([counts, n]))
+            keys, counts = merged, sums
+        yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(counts)], ["link", "n"])
+
+    return rows.select("links").mapInArrow(run, "link bigint, n bigint").groupBy("link").agg(F.sum("n").alias("n"))
+
+
+def link_report(rows: DataFrame, counts: DataFrame) -> DataFrame:
+    """How usual the links of every row of ``rows`` (from :func:`linked`) are.
 
     ``counts`` comes from :func:`link_counts`.  Returns doc_id, n_a, n_b, n_groups,
     n_links, n_best (links that their b token has most often anywhere, ties included),
-    count_sum (how often a row's links occur anywhere, added up) and groups_sha256
-    (empty without tokens).
+    count_sum (how often a row's links occur anywhere, added up) and groups_sha256.
     """
-    spark = aligned.sparkSession
-    # One row per different link; see above for why their number is bounded.
-    pairs = counts.toPandas()
-    keys = (pairs["a_id"].to_numpy(np.int64) << 32) + pairs["b_id"].to_numpy(np.int64)
-    best = (pairs["links"] == pairs.groupby("b_id")["links"].transform("max")).to_numpy(bool)
-    order = np.argsort(keys)
-    known = spark.sparkContext.broadcast((keys[order], pairs["links"].to_numpy(np.int64)[order], best[order]))
     columns = ["doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256"]
+    # One row per different link; see above for why their number is bounded.
+    pairs = counts.toPandas().sort_values("link")
+    keys, totals = pairs["link"].to_numpy(np.int64), pairs["n"].to_numpy(np.int64)
+    best = (pairs["n"] == pairs.groupby(pairs["link"] & 0xFFFFFFFF)["n"].transform("max")).to_numpy(bool)
+    known = rows.sparkSession.sparkContext.broadcast((keys, totals, best))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         keys, totals, best = known.value
         for batch in batches:
             for at in range(0, len(batch), 512):
                 some = batch.slice(at, 512)
-                links, per_row = _links(some)
+                links, per_row = _flat(some["links"])
                 place = np.searchsorted(keys, links)
                 border = np.concatenate([[0], np.cumsum(per_row)])
                 n_best, count_sum = (np.diff(np.concatenate([[0], np.cumsum(values[place])])[border]) for values in (best, totals))
-                n_a, n_b = (_flat(some[c])[1] for c in ("a_ids", "b_ids"))
-                digests = [hashlib.sha256(t).hexdigest() if t else "" for t in group_texts(some)]
                 yield pa.RecordBatch.from_arrays(
-                    [some["doc_id"], *(pa.array(v.astype(np.int64)) for v in (n_a, n_b, per_row, per_row, n_best, count_sum)),
-                     pa.array(digests, pa.string())], columns)
+                    [some["doc_id"], some["n_a"], some["n_b"], *(pa.array(v.astype(np.int64)) for v in (per_row, per_row, n_best, count_sum)),
+                     some["groups_sha256"]], columns)
 
-    kind = aligned.schema["doc_id"].dataType.simpleString()
-    return aligned.mapInArrow(run, f"doc_id {kind}, " + ", ".join(f"{c} bigint" for c in columns[1:-1]) + ", groups_sha256 string")
+    kind = rows.schema["doc_id"].dataType.simpleString()
+    return rows.mapInArrow(run, f"doc_id {kind}, " + ", ".join(f"{c} bigint" for c in columns[1:-1]) + ", groups_sha256 string")

@@ -137,5 +137,5 @@ def text_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 def token_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the tokens of a byte-level and a sentencepiece tokenizer meet in every document."""
     docs = table(spark, data_dir, "documents")
-    aligned = stored(alignment.align(docs, tokenizer_file("byte_bpe_50k.tiktoken"), tokenizer_file("piece_bpe_32k.model")), "aligned-tokens")
-    return alignment.link_report(aligned, alignment.link_counts(aligned))
+    rows = stored(alignment.linked(docs, tokenizer_file("byte_bpe_50k.tiktoken"), tokenizer_file("piece_bpe_32k.model")), "linked-tokens")
+    return alignment.link_report(rows, alignment.link_counts(rows))
