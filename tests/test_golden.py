@@ -178,7 +178,8 @@ def test_schema_reset_creates_all_tables_empty(spark, staged):
     wh = _warehouse(spark)
     write_star(wh, events, songs)
     wh.reset(specs.CREATE_ORDER)
-    assert wh.tables() == sorted(s.name for s in specs.CREATE_ORDER)
+    assert wh.tables() == sorted([*(s.name for s in specs.CREATE_ORDER), "user_latest_plays"])
+    assert wh.read("user_latest_plays").count() > 0  # not one of the seven, so it stays
     assert all(wh.read(s.name).count() == 0 for s in specs.CREATE_ORDER)
     assert wh.read("songplays").schema == specs.SONGPLAYS.schema
 

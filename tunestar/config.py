@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings that suit the jobs of this package on a large cluster.  Adaptive
 # execution re-plans joins from runtime sizes (it turns a small side into a
@@ -54,3 +54,38 @@ def checkpoint_root(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, label: str) -> str:
     """A fresh, never reused folder below the checkpoint root."""
     return f"{checkpoint_root(spark)}/tunestar/{label}-{uuid.uuid4().hex}"
+
+
+def delete_folder(spark: SparkSession, path: str) -> None:
+    """Delete ``path`` on whatever storage it lies.  Only for folders that this process made."""
+    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    hadoop.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hadoop, True)
+
+
+class Scratch:
+    """Rows stored below the checkpoint root while one piece of work runs, and deleted at its end.
+
+    Use it as a context manager.  What is read from it must be written to its
+    final place before the context ends.
+    """
+
+    def __init__(self, spark: SparkSession):
+        self.spark = spark
+        self._made: list[str] = []
+
+    def __enter__(self) -> Scratch:
+        return self
+
+    def __exit__(self, *_) -> None:
+        for path in self._made:
+            delete_folder(self.spark, path)
+
+    def path(self, label: str) -> str:
+        self._made.append(scratch_path(self.spark, label))
+        return self._made[-1]
+
+    def store(self, df: DataFrame, label: str) -> DataFrame:
+        """``df`` written once and read back, so later steps and retries see the same rows."""
+        path = self.path(label)
+        df.write.parquet(path)
+        return self.spark.read.schema(df.schema).parquet(path)

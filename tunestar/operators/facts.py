@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tunestar.config import Scratch
 from tunestar.functions.ids import with_sequential_ids
 from tunestar.functions.timeparts import epoch_ms_to_timestamp
 from tunestar.operators.matching import match_exact, match_normalized
@@ -50,3 +53,27 @@ def matched_fact_rows(events: DataFrame, songs: DataFrame, rule: str = "exact",
 def fact_songplays(events: DataFrame, songs: DataFrame, rule: str = "exact", first_id: int = 0) -> DataFrame:
     """The songplays fact: distinct matched plays with ids first_id .. first_id+n-1."""
     return with_sequential_ids(matched_fact_rows(events, songs, rule), "songplay_id", first_id, "songplays")
+
+
+def same_days(stored: DataFrame, rows: DataFrame) -> DataFrame:
+    """Rows of ``stored`` whose start_time lies on a UTC day of ``rows``.
+
+    Only they can equal one of ``rows``.  The days become a few ranges that
+    are pushed into the scan, so files of other days are skipped.
+    """
+    days = sorted(r[0] for r in rows.select(F.col("start_time").cast("date")).distinct().collect() if r[0])
+    wanted, begin = F.lit(False), None
+    for day, following in zip(days, [*days[1:], None]):
+        begin = begin or day
+        if following is None or (following - day).days > 1:
+            after = F.lit(day + timedelta(1)).cast("timestamp_ntz")
+            wanted |= (F.col("start_time") >= F.lit(begin).cast("timestamp_ntz")) & (F.col("start_time") < after)
+            begin = None
+    return stored.where(wanted)
+
+
+def missing_rows(rows: DataFrame, stored: DataFrame, scratch: Scratch | None = None) -> tuple[DataFrame, int]:
+    """Distinct fact ``rows`` that the ``stored`` fact lacks, numbered from 0 as songplay_id, and how many they are."""
+    fresh = rows.subtract(same_days(stored, rows).drop("songplay_id"))
+    numbered = with_sequential_ids(fresh, "songplay_id", 0, "songplays", scratch)
+    return numbered, numbered.count()

@@ -9,19 +9,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tunestar import specs
-from tunestar.functions.ids import with_sequential_ids
-from tunestar.operators import dims
+from tunestar.config import Scratch
+from tunestar.operators import dims, facts
 from tunestar.operators.dims import dim_time_from_starts
 from tunestar.operators.facts import matched_fact_rows
 from tunestar.plans.common import FACT_ROWS_CTE, new_warehouse, staged
 from tunestar.plans.loading import (
     LOAD_STAGING_EVENTS_SQL,
-    materialize,
     LOAD_STAGING_SONGS_SQL,
     load_staging_events_into,
     load_staging_songs_into,
 )
-from tunestar.plans.star import DIM_USERS_LATEST_SQL, STAR_ORDER, write_users, table_counts
+from tunestar.plans.star import DIM_USERS_LATEST_SQL, STAR_ORDER, USER_KEYS, has_user_keys, store_users, table_counts, write_fact, write_users
 from tunestar.sources import inputs
 from tunestar.sources.catalog import Warehouse
 from tunestar.sources.events_json import event_path_list, load_events
@@ -73,7 +72,7 @@ def run_etl(wh: Warehouse, lines: DataFrame, paths: list[str], docs: DataFrame,
     ])
     events, songs = wh.read("staging_events"), wh.read("staging_songs")
     wave([
-        (("songplays",), lambda: wh.replace(specs.SONGPLAYS, _fact(events, songs), stamp)),
+        (("songplays",), lambda: write_fact(wh, events, songs, stamp)),
         (("user_latest_plays", "users"), lambda: write_users(wh, events, stamp)),
         (("songs",), lambda: wh.replace(specs.SONGS, dims.dim_songs_unique(songs), stamp)),
         (("artists",), lambda: wh.replace(specs.ARTISTS, dims.dim_artists_unique(songs), stamp)),
@@ -81,10 +80,6 @@ def run_etl(wh: Warehouse, lines: DataFrame, paths: list[str], docs: DataFrame,
     wave([(("time",), lambda: wh.replace(specs.TIME, dim_time_from_starts(wh.read("songplays")), stamp))])
 
 
-def _fact(events: DataFrame, songs: DataFrame) -> DataFrame:
-    return with_sequential_ids(matched_fact_rows(events, songs), "songplay_id", 0, "songplays")
-
-
 def _raw_inputs(spark: SparkSession, data_dir: str):
     lines = inputs.log_lines(spark, data_dir)
     docs = inputs.song_docs(spark, data_dir)
@@ -146,6 +141,7 @@ def upsert_users(wh: Warehouse, events: DataFrame) -> None:
     """
     latest = dims.dim_users_latest(events)
     kept = wh.read("users").join(latest.select("user_id"), "user_id", "left_anti")
+    wh.set_property("users", USER_KEYS, "")
     wh.replace(specs.USERS, latest.unionByName(kept))
 
 
@@ -173,28 +169,22 @@ def append_log_batch(wh: Warehouse, old_events: DataFrame, new_lines: DataFrame,
     start times of the batch's plays that it lacks, so it covers the whole fact.  Running the same batch again adds nothing.  Returns, per star
     table, (row count afterwards, rows added or changed).
     """
-    new_events, _ = load_events(new_lines, paths)
+    with Scratch(wh.spark) as scratch:
+        return _append_log_batch(wh, old_events, load_events(new_lines, paths)[0], songs, scratch)
+
+
+def _append_log_batch(wh: Warehouse, old_events: DataFrame, new_events: DataFrame, songs: DataFrame,
+                      scratch: Scratch) -> dict[str, tuple[int, int]]:
     stored = wh.read("songplays")
-    batch_rows = materialize(matched_fact_rows(new_events, songs), "batch-fact")
-    # Only stored rows inside the batch's time span can equal a batch row, so
-    # the comparison reads that span (a range filter pushed into the scan),
-    # not the whole fact.
-    span = batch_rows.agg(F.min("start_time").alias("lo"), F.max("start_time").alias("hi")).first()
-    if span["lo"] is None:
-        fresh = batch_rows.limit(0)
-    else:
-        nearby = stored.where(F.col("start_time").between(F.lit(span["lo"]), F.lit(span["hi"])))
-        fresh = batch_rows.subtract(nearby.drop("songplay_id"))
-    top = stored.agg(F.max("songplay_id")).first()[0]
-    with_ids = with_sequential_ids(fresh, "songplay_id", 0 if top is None else top + 1, "songplays")
-    added = with_ids.count()
+    batch_rows = scratch.store(matched_fact_rows(new_events, songs), "batch-fact")
+    with_ids, added = facts.missing_rows(batch_rows, stored, scratch)
     if added:
-        wh.append(specs.SONGPLAYS, with_ids)
-
+        first = wh.reserve_ids("songplays", "songplay_id", added)
+        wh.append(specs.SONGPLAYS, with_ids.withColumn("songplay_id", F.col("songplay_id") + first))
     # Users: merge the batch's latest-play keys into the stored keys when the
     # star keeps them; otherwise recompute over both event sources.
-    if wh.exists("user_latest_plays"):
-        keys = materialize(
+    if has_user_keys(wh):
+        keys = scratch.store(
             dims.merge_latest_play_keys(wh.read("user_latest_plays"), dims.latest_play_keys(new_events)),
             "batch-user-keys",
         )
@@ -204,12 +194,13 @@ def append_log_batch(wh: Warehouse, old_events: DataFrame, new_lines: DataFrame,
         new_users = dims.dim_users_latest(old_events.unionByName(new_events))
     changed_users = new_users.subtract(wh.read("users")).count()
     if keys is not None:
-        wh.replace(specs.USER_LATEST_PLAYS, keys)
-    wh.replace(specs.USERS, new_users)
+        store_users(wh, keys)
+    else:
+        wh.replace(specs.USERS, new_users)
 
     # Start times of the whole batch, not only of the rows just added: a run
     # that stopped after adding the rows left their times to this one.
-    new_times = materialize(
+    new_times = scratch.store(
         dim_time_from_starts(batch_rows.select("start_time")).join(
             wh.read("time").select("start_time"), "start_time", "left_anti"
         ),

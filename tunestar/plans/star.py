@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tunestar import specs
+from tunestar.config import Scratch
+from tunestar.functions.ids import with_sequential_ids
 from tunestar.operators import dims, facts
 from tunestar.operators.dims import dim_time_from_starts
 from tunestar.operators.layout import replicated
@@ -291,7 +293,7 @@ def write_star(wh: Warehouse, events: DataFrame, songs: DataFrame, stamp: str |
     from concurrent.futures import ThreadPoolExecutor
 
     writes = [
-        lambda: wh.replace(specs.SONGPLAYS, facts.fact_songplays(events, songs), stamp, buckets=buckets),
+        lambda: write_fact(wh, events, songs, stamp, buckets),
         lambda: write_users(wh, events, stamp),
         lambda: wh.replace(specs.SONGS, dims.dim_songs_unique(songs), stamp, buckets=buckets),
         lambda: wh.replace(specs.ARTISTS, dims.dim_artists_unique(songs), stamp),
@@ -302,10 +304,37 @@ def write_star(wh: Warehouse, events: DataFrame, songs: DataFrame, stamp: str |
     wh.replace(specs.TIME, dim_time_from_starts(wh.read("songplays")), stamp)
 
 
+def write_fact(wh: Warehouse, events: DataFrame, songs: DataFrame, stamp: str | None = None, buckets: int | None = None) -> None:
+    """Replace the fact with the matched plays of ``events``, numbered from 0."""
+    with Scratch(wh.spark) as scratch:
+        rows = with_sequential_ids(facts.matched_fact_rows(events, songs), "songplay_id", 0, "songplays", scratch)
+        wh.replace(specs.SONGPLAYS, rows, stamp, buckets=buckets)
+
+
 def write_users(wh: Warehouse, events: DataFrame, stamp: str | None) -> None:
     """Store each user's latest play key, then the users dimension derived from it."""
-    wh.replace(specs.USER_LATEST_PLAYS, dims.latest_play_keys(events), stamp)
+    store_users(wh, dims.latest_play_keys(events), stamp)
+
+
+USER_KEYS = "tunestar.keys"  # marks a users table whose latest-play keys are stored beside it
+
+
+def store_users(wh: Warehouse, keys: DataFrame, stamp: str | None = None) -> None:
+    """Replace the latest-play keys, then the users dimension derived from them."""
+    wh.replace(specs.USER_LATEST_PLAYS, keys, stamp)
     wh.replace(specs.USERS, dims.users_from_keys(wh.read("user_latest_plays")), stamp)
+    if not has_user_keys(wh):
+        wh.set_property("users", USER_KEYS, "stored")
+
+
+def has_user_keys(wh: Warehouse) -> bool:
+    """Whether ``user_latest_plays`` goes with the stored users (not after a reset or a merge of other users)."""
+    return wh.exists("user_latest_plays") and wh.property("users", USER_KEYS) == "stored"
+
+
+def merge_users(wh: Warehouse, keys: DataFrame) -> None:
+    """Bring users and their stored keys up to date with more latest-play ``keys``; a later play always wins."""
+    store_users(wh, dims.merge_latest_play_keys(wh.read("user_latest_plays"), keys))
 
 
 def table_counts(wh: Warehouse, tables) -> DataFrame:

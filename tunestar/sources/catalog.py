@@ -25,9 +25,15 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tunestar.config import delete_folder
 from tunestar.specs import TableSpec
 
 STAMP = "tunestar.stamp"
+REQUIRED = "tunestar.required"  # names of the columns that refuse nulls
+NEXT_ID = "tunestar.next_id"  # the table's version and its first free surrogate key
+
+# Version folders that this process created, with their storage; only these are ever deleted.
+_CREATED: set[str] = set()
 _IDENT = re.compile(r"^[A-Za-z_][A-Za-z0-9_]*$")
 
 
@@ -55,8 +61,6 @@ class Warehouse:
         self.spark = spark
         self.root = root.rstrip("/")
         self.database = _check_ident(database)
-        # Version folders this process created; only these are ever deleted.
-        self._created: set[str] = set()
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database} LOCATION '{self.root}'")
 
     # -- names and metadata ---------------------------------------------------
@@ -76,21 +80,41 @@ class Warehouse:
                 return r["data_type"]
         raise RuntimeError(f"no location for {table}")
 
-    def stamp(self, table: str) -> str | None:
+    def property(self, table: str, name: str) -> str | None:
         if not self.exists(table):
             return None
-        props = {
-            r["key"]: r["value"]
-            for r in self.spark.sql(f"SHOW TBLPROPERTIES {self.qualified(table)}").collect()
-        }
-        return props.get(STAMP)
+        rows = self.spark.sql(f"SHOW TBLPROPERTIES {self.qualified(table)}").collect()
+        return {r["key"]: r["value"] for r in rows}.get(name)
+
+    def set_property(self, table: str, name: str, value: str) -> None:
+        self.spark.sql(f"ALTER TABLE {self.qualified(table)} SET TBLPROPERTIES ('{name}' = '{value}')")
+
+    def stamp(self, table: str) -> str | None:
+        return self.property(table, STAMP)
 
     def set_stamp(self, table: str, stamp: str) -> None:
-        self.spark.sql(f"ALTER TABLE {self.qualified(table)} SET TBLPROPERTIES ('{STAMP}' = '{stamp}')")
+        self.set_property(table, STAMP, stamp)
+
+    def reserve_ids(self, table: str, column: str, n: int) -> int:
+        """The first of ``n`` surrogate keys that no row of ``table`` has or will get.
+
+        The next free key is kept as a table property, so the stored keys are read
+        only once for each version of the table.  Keys that a failed write had
+        reserved stay unused.
+        """
+        version = self.location(table)
+        kept = (self.property(table, NEXT_ID) or "").rpartition(" ")
+        if kept[0] == version:
+            first = int(kept[2])
+        else:
+            top = self.read(table).agg(F.max(column)).first()[0]
+            first = 0 if top is None else top + 1
+        self.set_property(table, NEXT_ID, f"{version} {first + n}")
+        return first
 
     def _new_version(self, table: str) -> str:
         path = f"{self.root}/{table}/v-{uuid.uuid4().hex}"
-        self._created.add(path)
+        _CREATED.add(self._with_storage(path))
         return path
 
     # -- definition -----------------------------------------------------------
@@ -98,13 +122,14 @@ class Warehouse:
              buckets: int | None = None, partition_by: tuple[str, ...] = ()) -> str:
         cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in spec.schema.fields)
         parts = f" PARTITIONED BY ({', '.join(partition_by)})" if partition_by else ""
+        required = f" TBLPROPERTIES ('{REQUIRED}' = '{','.join(spec.not_null)}')" if spec.not_null else ""
         clustered = ""
         if buckets and spec.bucket_by:
             sorted_by = f" SORTED BY ({', '.join(spec.sort_by)})" if spec.sort_by else ""
             clustered = f" CLUSTERED BY ({spec.bucket_by}){sorted_by} INTO {int(buckets)} BUCKETS"
         return (
             f"CREATE TABLE IF NOT EXISTS {self.qualified(name or spec.name)} ({cols}) USING parquet"
-            f"{parts}{clustered} LOCATION '{location}'"
+            f"{parts}{clustered} LOCATION '{location}'{required}"
         )
 
     def create(self, spec: TableSpec, buckets: int | None = None, partition_by: tuple[str, ...] = ()) -> None:
@@ -147,7 +172,15 @@ class Warehouse:
         self.spark.sql(f"REFRESH TABLE {self.qualified(table)}")
 
     def drop(self, table: str) -> None:
+        """Drop ``table``; its files go with it if this process wrote them."""
+        location = self.location(table) if self.exists(table) else None
         self.spark.sql(f"DROP TABLE IF EXISTS {self.qualified(table)}")
+        if location:
+            self._remove_if_created(location)
+
+    def required_columns(self, table: str) -> list[str]:
+        """Columns of the stored table that refuse nulls."""
+        return [c for c in (self.property(table, REQUIRED) or "").split(",") if c]
 
     def reset(self, tables: tuple[TableSpec, ...]) -> None:
         """Drop ``tables`` (referencing tables first), then create them empty (referenced first).
@@ -160,6 +193,21 @@ class Warehouse:
         for spec in tables:
             self.create(spec)
 
+    def remove_unused(self) -> list[str]:
+        """Delete version folders that no table uses, as failed writes leave them.
+
+        Folders that other processes wrote stay; they are returned, as their rows
+        are still on storage.  Nobody else may write to the tables meanwhile.
+        """
+        used = [self._with_storage(self.location(t)) for t in self.tables()]
+        pattern = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{self.root}/*/v-*")
+        found = pattern.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).globStatus(pattern)
+        unused = [p for p in (f.getPath().toString() for f in found) if not any(f"{u}/".startswith(f"{p}/") for u in used)]
+        own = [p for p in unused if p in _CREATED]
+        for path in own:
+            self._remove_if_created(path)
+        return sorted(set(unused).difference(own))
+
     def tables(self) -> list[str]:
         """Names of the tables currently in this database."""
         return sorted(t.name for t in self.spark.catalog.listTables(self.database))
@@ -208,7 +256,7 @@ class Warehouse:
         files are removed when this process wrote them.
         """
         self.create(spec)
-        self._created.add(folder)
+        _CREATED.add(self._with_storage(folder))
         old = self.location(spec.name)
         self.spark.sql(f"ALTER TABLE {self.qualified(spec.name)} SET LOCATION '{folder}'")
         self.spark.sql(f"REFRESH TABLE {self.qualified(spec.name)}")
@@ -239,17 +287,14 @@ class Warehouse:
         )
         guard_not_null(filled, spec).write.insertInto(self.qualified(spec.name))
 
-    def _qualified_path(self, path: str):
-        jvm = self.spark.sparkContext._jvm
-        hpath = jvm.org.apache.hadoop.fs.Path(path)
-        fs = hpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        return fs, fs.makeQualified(hpath)
+    def _with_storage(self, path: str) -> str:
+        """``path`` with its file system, so that equal folders have equal names."""
+        hadoop = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+        return hadoop.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).makeQualified(hadoop).toString()
 
     def _remove_if_created(self, location: str) -> None:
         """Delete a replaced version folder, but only one this process wrote."""
-        fs, replaced = self._qualified_path(location)
-        for created in list(self._created):
-            if self._qualified_path(created)[1].equals(replaced):
-                fs.delete(replaced, True)
-                self._created.discard(created)
-                return
+        location = self._with_storage(location)
+        if location in _CREATED:
+            delete_folder(self.spark, location)
+            _CREATED.discard(location)
