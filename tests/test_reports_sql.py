@@ -29,6 +29,9 @@ CASES = [
     ("error_rate_by_page", reports.error_rate_by_page, reports.ERROR_RATE_BY_PAGE_SQL),
     ("plays_cube_level_gender_hour", reports.plays_cube_level_gender_hour,
      reports.PLAYS_CUBE_LEVEL_GENDER_HOUR_SQL),
+    ("peak_listeners_daily", reports.peak_listeners_daily, reports.PEAK_LISTENERS_DAILY_SQL),
+    ("artist_payout_shares", reports.artist_payout_shares, reports.ARTIST_PAYOUT_SHARES_SQL),
+    ("session_length_by_platform", reports.session_length_by_platform, reports.SESSION_LENGTH_BY_PLATFORM_SQL),
     ("check_required_columns", quality.check_required_columns, quality.CHECK_REQUIRED_COLUMNS_SQL),
     ("check_primary_keys", quality.check_primary_keys, quality.CHECK_PRIMARY_KEYS_SQL),
     ("check_foreign_keys", quality.check_foreign_keys, quality.CHECK_FOREIGN_KEYS_SQL),

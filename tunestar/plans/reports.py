@@ -13,9 +13,11 @@ from pyspark.sql import functions as F
 from tunestar.functions.text import platform_of_agent, region_of_location
 from tunestar.functions.timeparts import epoch_ms_to_timestamp, extract_weekday, utc_date, week_start
 from tunestar.operators import dims
+from tunestar.operators.concurrency import daily_peaks, listening_spans
 from tunestar.operators.plays import dedupe_exact, filter_plays, is_play
-from tunestar.operators.sessions import level_runs, longest_streaks
+from tunestar.operators.sessions import GAP_MINUTES, gap_sessions, level_runs, longest_streaks
 from tunestar.plans.common import FACT_ROWS_CTE, fact_rows, staged
+from tunestar.plans.star import DIM_ARTISTS_UNIQUE_SQL
 
 # ---------------------------------------------------------------------------
 # Activity by time
@@ -583,3 +585,97 @@ SELECT lo AS gap_from_min,
        count(*) AS gaps
 FROM c GROUP BY lo
 """
+
+
+# ---------------------------------------------------------------------------
+# Capacity, income and session lengths
+# ---------------------------------------------------------------------------
+
+
+def peak_listeners_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per UTC day, the most users listening at one moment, and the first such moment."""
+    return daily_peaks(listening_spans(filter_plays(staged(spark, data_dir)[0]).select("user_id", "ts", "song_length")))
+
+
+# Counts the open spans at every start and every midnight, one by one.
+PEAK_LISTENERS_DAILY_SQL = """
+WITH plays AS (SELECT user_id, ts AS start, max(coalesce(CAST(round(song_length * 1000) AS BIGINT), 0)) AS length
+               FROM app_events WHERE page = 'NextSong' AND user_id IS NOT NULL GROUP BY 1, 2),
+spans AS (SELECT start, least(start + length, coalesce(lead(start) OVER (PARTITION BY user_id ORDER BY start), start + length)) AS stop
+          FROM plays),
+heard AS (SELECT * FROM spans WHERE stop > start),
+moments AS (SELECT start AS moment FROM heard UNION
+            SELECT unnest(range((SELECT min(start) // 86400000 FROM heard), (SELECT max(stop) // 86400000 + 1 FROM heard))) * 86400000),
+counted AS (SELECT moment, count(*) AS listeners FROM moments JOIN heard ON start <= moment AND moment < stop GROUP BY moment)
+SELECT CAST(epoch_ms(moment) AS DATE) AS day, listeners AS peak_listeners, epoch_ms(moment) AS peak_at
+FROM (SELECT *, row_number() OVER (PARTITION BY moment // 86400000 ORDER BY listeners DESC, moment) AS rn FROM counted) WHERE rn = 1
+"""
+
+
+def artist_payout_shares_report(fact: DataFrame, artists: DataFrame) -> DataFrame:
+    """Shares of each month's income by artist: of all paid plays, and of each subscriber's own listening.
+
+    A subscriber's plays are first weighed against each other and then added up,
+    so every subscriber of the month moves the same part of the income.
+    """
+    paid = fact.where("level = 'paid' AND artist_id IS NOT NULL").groupBy(
+        F.trunc("start_time", "month").alias("month"), "user_id", "artist_id").agg(F.count("*").alias("plays"))
+    share = F.col("plays") / F.sum("plays").over(Window.partitionBy("month", "user_id"))  # one row for each artist of the user
+    by_artist = paid.withColumn("share", share).groupBy("month", "artist_id").agg(
+        F.sum("plays").alias("plays"), F.count("user_id").alias("listeners"), F.sum("share").alias("share"))
+    months = by_artist.groupBy("month").agg(F.sum("plays").alias("all_plays"), F.sum("share").alias("all_shares"))
+    return by_artist.join(months, "month").join(artists.select("artist_id", "name"), "artist_id", "left").select(
+        "month", "artist_id", "name", "plays", "listeners", (F.col("plays") / F.col("all_plays")).alias("pooled_share"),
+        (F.col("share") / F.col("all_shares")).alias("subscriber_share"))
+
+
+def artist_payout_shares(spark: SparkSession, data_dir: str) -> DataFrame:
+    artists = dims.dim_artists_unique(staged(spark, data_dir)[1], guard=False)
+    return artist_payout_shares_report(fact_rows(spark, data_dir), artists)
+
+
+ARTIST_PAYOUT_SHARES_SQL = FACT_ROWS_CTE + """,
+artists AS (""" + DIM_ARTISTS_UNIQUE_SQL + """),
+paid AS (SELECT CAST(date_trunc('month', start_time) AS DATE) AS month, user_id, artist_id FROM fact
+         WHERE level = 'paid' AND artist_id IS NOT NULL),
+weighed AS (SELECT *, count(*) OVER (PARTITION BY month) AS month_plays,
+                   1.0 / count(*) OVER (PARTITION BY month, user_id) AS weight FROM paid),
+sums AS (SELECT month, artist_id, count(*) AS plays, count(DISTINCT user_id) AS listeners,
+                count(*) / any_value(month_plays) AS pooled_share, sum(weight) AS weight FROM weighed GROUP BY 1, 2)
+SELECT s.month, s.artist_id, a.name, s.plays, s.listeners, s.pooled_share,
+       s.weight / (SELECT sum(t.weight) FROM sums t WHERE t.month = s.month) AS subscriber_share
+FROM sums s LEFT JOIN artists a ON s.artist_id = a.artist_id
+"""
+
+
+def session_length_by_platform(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Number, mean, median and 90th percentile of the lengths of listening sessions per client platform.
+
+    A session belongs to the platform of its first play.  The quantiles come from
+    mergeable sketches and are lengths that occur.
+    """
+    plays = dedupe_exact(filter_plays(staged(spark, data_dir)[0]).where("user_id IS NOT NULL")).select("user_id", "ts", "user_agent")
+    platforms = plays.groupBy("user_id", epoch_ms_to_timestamp("ts").alias("session_start")).agg(
+        F.min(platform_of_agent("user_agent")).alias("platform"))
+    last = F.timestamp_diff("MILLISECOND", F.col("session_start"), F.col("session_end")) - GAP_MINUTES * 60_000
+    length = (last / 1000).alias("length")
+    sessions = gap_sessions(plays).join(platforms, ["user_id", "session_start"]).select("platform", length)
+    quantiles = F.percentile_approx("length", [0.5, 0.9], 10_000)
+    return sessions.groupBy("platform").agg(
+        F.count("*").alias("sessions"), F.avg("length").alias("mean_length_s"), quantiles.alias("q")).select(
+            "platform", "sessions", "mean_length_s", F.col("q")[0].alias("median_length_s"), F.col("q")[1].alias("p90_length_s"))
+
+
+SESSION_LENGTH_BY_PLATFORM_SQL = """
+WITH plays AS (
+    SELECT user_id, ts, min(CASE WHEN user_agent LIKE '%iPhone%' THEN 'iOS' WHEN user_agent LIKE '%Android%' THEN 'Android'
+                                 WHEN user_agent LIKE '%Macintosh%' THEN 'Mac' WHEN user_agent LIKE '%Windows%' THEN 'Windows'
+                                 WHEN user_agent LIKE '%Linux%' THEN 'Linux' ELSE 'Other' END) AS platform
+    FROM app_events WHERE page = 'NextSong' AND user_id IS NOT NULL GROUP BY 1, 2),
+opened AS (SELECT *, CASE WHEN ts - lag(ts) OVER (PARTITION BY user_id ORDER BY ts) < 1800000 THEN 0 ELSE 1 END AS opens FROM plays),
+numbered AS (SELECT *, sum(opens) OVER (PARTITION BY user_id ORDER BY ts ROWS UNBOUNDED PRECEDING) AS session FROM opened),
+lengths AS (SELECT arg_min(platform, ts) AS platform, (max(ts) - min(ts)) / 1000 AS length FROM numbered GROUP BY user_id, session)
+SELECT platform, count(*) AS sessions, avg(length) AS mean_length_s, quantile_disc(length, 0.5) AS median_length_s,
+       quantile_disc(length, 0.9) AS p90_length_s
+FROM lengths GROUP BY platform
+"""
