@@ -15,9 +15,10 @@ from tunestar.sources.events_json import (
     bad_event_lines,
     classify_event_lines,
     event_path_list,
+    event_paths_from_json,
     staged_events,
 )
-from tunestar.sources.files import lines_under_prefix
+from tunestar.sources.files import lines_under_prefix, list_files, log_lines_under, song_docs_under
 from tunestar.sources.songs_json import bad_song_docs, classify_song_docs
 
 # A load fails, keeping the previous staging table, above this share of bad
@@ -129,6 +130,35 @@ def load_staging_songs_as_written(spark: SparkSession, data_dir: str) -> DataFra
     return wh.read("staging_songs")
 
 
+def load_raw_files(wh: Warehouse, root: str, path_file: str, log_prefix: str = "log_data", song_prefix: str = "song_data") -> DataFrame:
+    """Load both staging tables from the raw files below ``root``, and report what each file gave.
+
+    A file is read if its key, its path relative to ``root``, starts with the prefix as
+    text; a prefix may end inside a name.  ``path_file`` is a JSON file that lists the
+    paths of the event columns under ``jsonpaths``.  Returns table_name, file_path (the key), records (lines
+    that aren't blank; 1 for a song), loaded and bad for every file, empty ones too.
+    Without any file under a prefix, nothing is replaced.
+    """
+    spark = wh.spark
+    files = {prefix: list_files(spark, root, prefix) for prefix in (log_prefix, song_prefix)}
+    for prefix, found in files.items():
+        if found.isEmpty():
+            raise FileNotFoundError(f"no file below {root} has a key that starts with {prefix!r}")
+    load_staging_events_into(wh, log_lines_under(spark, root, log_prefix), event_paths_from_json(spark, path_file))
+    load_staging_songs_into(wh, song_docs_under(spark, root, song_prefix))
+
+    def number(table: str, path: str, name: str) -> DataFrame:
+        return wh.read(table).groupBy(F.col(path).alias("file_path")).agg(F.count("*").alias(name))
+
+    zero = F.lit(0).cast("long")
+    logs = files[log_prefix].join(number("staging_events", "log_file", "loaded"), "file_path", "left").join(
+        number("quarantine_events", "file_path", "bad"), "file_path", "left").select(
+            F.lit("staging_events").alias("table_name"), "file_path", F.coalesce("loaded", zero).alias("loaded"), F.coalesce("bad", zero).alias("bad"))
+    songs = files[song_prefix].join(number("quarantine_songs", "file_path", "bad"), "file_path", "left").select(
+        F.lit("staging_songs").alias("table_name"), "file_path", (1 - F.coalesce("bad", zero)).alias("loaded"), F.coalesce("bad", zero).alias("bad"))
+    return logs.unionByName(songs).select("table_name", "file_path", (F.col("loaded") + F.col("bad")).alias("records"), "loaded", "bad")
+
+
 def quarantine_bad_event_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     paths = event_path_list(inputs.event_paths(spark, data_dir))
     return bad_event_lines(classify_event_lines(inputs.log_lines(spark, data_dir), paths))
@@ -315,3 +345,16 @@ QUARANTINE_BAD_SONG_DOCS_SQL = (
     "SELECT file_path, CASE WHEN malformed THEN 'malformed' ELSE 'bad_value' END AS reason, "
     f"bad_column AS \"column\" FROM ({_SONGS_PARSED}) WHERE malformed OR bad_column IS NOT NULL"
 )
+
+LOAD_RAW_FILES_SQL = f"""
+WITH bad_lines AS MATERIALIZED ({QUARANTINE_BAD_EVENT_LINES_SQL}),
+bad_docs AS MATERIALIZED ({QUARANTINE_BAD_SONG_DOCS_SQL})
+SELECT table_name, file_path, records, records - bad AS loaded, bad FROM (
+    SELECT 'staging_events' AS table_name, l.file_path, count(*) FILTER (WHERE trim(l.line, ' \t\r\n') <> '') AS records,
+           coalesce(any_value(q.n), 0) AS bad
+    FROM log_lines l LEFT JOIN (SELECT file_path, count(*) AS n FROM bad_lines GROUP BY 1) q ON l.file_path = q.file_path
+    GROUP BY l.file_path
+    UNION ALL
+    SELECT 'staging_songs', d.file_path, 1, CASE WHEN q.file_path IS NULL THEN 0 ELSE 1 END
+    FROM song_docs d LEFT JOIN bad_docs q ON d.file_path = q.file_path)
+"""
