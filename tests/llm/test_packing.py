@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tunestar.llm import packing
@@ -42,6 +43,21 @@ def test_round_trip(spark, sf0001, length):
     check(packing.pack(docs, tokenizer_file("word_bpe_49k.json"), length).collect(), texts, length)
 
 
+def test_tokens_with_a_full_memory_and_with_white_space(monkeypatch):
+    texts = [f"Word{'abcdefghij'[i % 10] * (i // 10)} x{i}, again\tAgain. " for i in range(200)] + ["", " "]
+    for file in ("word_bpe_49k.json", "byte_bpe_50k.json"):
+        own = tokenizers.Tokenizer.from_file(tokenizer_file(file))
+        tokens = packing.WordTokens(tokenizer_file(file))
+        with monkeypatch.context() as context:
+            for limit in ("STEMS", "COMMON"):
+                context.setattr(packing, limit, 20)
+            for at in (0, 50, 100, 150, 0):
+                some = texts[at:at + 52]
+                ids, sizes = tokens.of(pa.array(some))
+                wanted = [own.encode(t, add_special_tokens=False).ids for t in some]
+                assert ids.tolist() == [i for w in wanted for i in w] and sizes.tolist() == [len(w) for w in wanted]
+
+
 def test_no_rows(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert packing.pack(docs, tokenizer_file("word_bpe_49k.json")).count() == 0

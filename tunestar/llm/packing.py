@@ -16,82 +16,130 @@ from itertools import islice
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tunestar.llm.common import stored
 
-BATCH_BYTES = 32 << 20
+# Text that is tokenized at once.
+CHUNK_BYTES = 8 << 20
 
-# Words and stems whose tokens a Python worker remembers, and how many of them,
-# the first ones it met and so mostly common ones, outlive a full memory.
-WORDS, STEMS, COMMON = 500_000, 900_000, 100_000
+# Stems whose tokens a Python worker remembers, and how many of them, the first
+# ones it met and so mostly common ones, outlive a full memory.
+STEMS, COMMON = 1_200_000, 100_000
 MARKS = ".,;:!?"
 
 
+def _taken(ids: np.ndarray, first: np.ndarray, size: np.ndarray) -> np.ndarray:
+    """The stretches of ``ids`` that begin at ``first`` and hold ``size`` values, one after the other."""
+    end = np.cumsum(size)
+    return ids[np.repeat(first - end + size, size) + np.arange(end[-1] if len(end) else 0)]
+
+
+def _followed(ids: np.ndarray, size: np.ndarray, by: np.ndarray, value: np.ndarray | int) -> np.ndarray:
+    """``ids``, in stretches of ``size``, with ``value`` after each stretch where ``by`` is true."""
+    out = np.empty(len(ids) + np.count_nonzero(by), "<u4")
+    before = np.cumsum(by) - by
+    out[np.arange(len(ids)) + np.repeat(before, size)] = ids
+    out[(np.cumsum(size) + before)[by]] = value
+    return out
+
+
 class WordTokens:
-    """Tokens of texts as little-endian 32-bit ids, put together from those of their words.
+    """Tokens of texts, put together from those of their words.
 
     For a tokenizer that drops white space, a text's tokens are those of its
     white-space separated words in order, and most words have been seen before.
     If it also marks the end of a word, runs of letters can be encoded many at
     a time and told apart again, and a closing mark is a token of its own.
+    What is left of a word without its mark and capitals is its stem.
+    Texts are encoded whole by a tokenizer that keeps white space.
     """
 
     def __init__(self, file: str):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(file)
-        self.known: dict[str, bytes] = {}  # stems
-        self.words: dict[str, bytes] = {}
+        # Stem number i has the ids from starts[i] to starts[i + 1].
+        self.stems: dict[str, int] = {}
+        self.ids, self.starts = np.zeros(0, "<u4"), np.zeros(1, np.int64)
         suffix = getattr(self.tokenizer.model, "end_of_word_suffix", None)
         self.ends = None
         if suffix:
             self.ends = np.zeros(self.tokenizer.get_vocab_size(), bool)
             self.ends[[i for t, i in self.tokenizer.get_vocab().items() if t.endswith(suffix)]] = True
-            self.marks = dict(zip(MARKS, self.encoded(list(MARKS)), strict=True))
+        marks = self.encoded(list(MARKS))
+        self.marks = np.array([m[0] for m in marks]) if suffix and all(len(m) == 1 for m in marks) else None
         self.caseless = self.encoded(["A"]) == self.encoded(["a"])
+        word, *others = self.encoded(["a", " a", "a ", "\ta\n", "a  a"])
+        self.by_word = others == [word, word, word, word + word]
 
-    def encoded(self, texts: list[str]) -> list[bytes]:
-        return [np.array(e.ids, "<u4").tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+    def encoded(self, texts: list[str]) -> list[list[int]]:
+        return [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
-    def learn(self, words: list[str]) -> None:
-        letters = [w for w in words if w.isalpha()] if self.ends is not None else []
-        apart = [w for w in words if not w.isalpha()] if self.ends is not None else words
+    def learn(self, stems: list[str]) -> None:
+        parts, sizes, order, apart = [], [], [], [] if self.ends is not None else stems
+        letters = []
+        for stem in stems if self.ends is not None else ():
+            (letters if stem.isalpha() else apart).append(stem)
         for at in range(0, len(letters), 1024):
             some = letters[at:at + 1024]
-            data = self.encoded(["\n".join(some)])[0]
-            ends = (4 * np.flatnonzero(self.ends[np.frombuffer(data, "<u4")]) + 4).tolist()
+            ids = np.array(self.encoded(["\n".join(some)])[0], "<u4")
+            ends = np.flatnonzero(self.ends[ids]) + 1
             if len(ends) == len(some):
-                self.known.update(zip(some, (data[a:b] for a, b in zip([0, *ends], ends, strict=False)), strict=True))
+                parts.append(ids)
+                sizes.append(np.diff(ends, prepend=0))
+                order += some
             else:  # a letter that is split when made small
                 apart += some
         for at in range(0, len(apart), 1024):
-            self.known.update(zip(apart[at:at + 1024], self.encoded(apart[at:at + 1024]), strict=True))
-
-    def of(self, texts: list[str]) -> Iterator[bytes]:
-        split = [t.replace("\n", " ").split(" ") for t in texts]
-        if len(self.words) > WORDS:
-            self.words = dict(islice(self.words.items(), COMMON))
-        if len(self.known) > STEMS:
-            self.known = dict(islice(self.known.items(), COMMON))
-        stems = {}
-        for word in set().union(*split).difference(self.words):
-            if word.isalpha():
-                stem, mark = word, b""
-            elif self.ends is not None and word[-1:] in self.marks and word[:-1].isalpha():
-                stem, mark = word[:-1], self.marks[word[-1]]
-            else:
-                stems[word] = word, b""
-                continue
-            stems[word] = stem.lower() if self.caseless and stem.isascii() else stem, mark
-        self.learn([stem for stem in {stem for stem, _ in stems.values()} if stem not in self.known])
-        known, tokens = self.known, self.words
-        for word, (stem, mark) in stems.items():
-            tokens[word] = known[stem] + mark if mark else known[stem]
-        for words in split:
-            yield b"".join([tokens[w] for w in words])
+            found = self.encoded(apart[at:at + 1024])
+            parts.append(np.array([i for ids in found for i in ids], "<u4"))
+            sizes.append(np.array([len(ids) for ids in found], np.int64))
+        order += apart
+        self.stems.update(zip(order, range(len(self.stems), len(self.stems) + len(order)), strict=True))
+        self.starts = np.append(self.starts, self.starts[-1] + np.cumsum(np.concatenate(sizes)))
+        self.ids = np.concatenate([self.ids, *parts])
+
+    def numbers(self, stems: list[str]) -> np.ndarray:
+        """Numbers of different ``stems``; a full memory forgets all but the common ones first."""
+        if len(self.stems) > STEMS:
+            self.stems = dict(islice(self.stems.items(), COMMON))
+            self.starts = self.starts[:COMMON + 1]
+            self.ids = self.ids[:self.starts[-1]]
+        found = list(map(self.stems.get, stems))
+        if None in found:
+            self.learn([stem for stem, number in zip(stems, found, strict=True) if number is None])
+            found = list(map(self.stems.get, stems))
+        return np.array(found, np.int64)
+
+    def of(self, texts: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:
+        """All ids of ``texts`` in order, and how many each text has."""
+        if not self.by_word:
+            found = self.encoded(texts.to_pylist())
+            return np.array([i for ids in found for i in ids], "<u4"), np.array([len(ids) for ids in found], np.int64)
+        split = pc.ascii_split_whitespace(texts)
+        words = split.flatten().dictionary_encode()
+        different, marked, mark = words.dictionary, np.zeros(len(words.dictionary), bool), 0
+        if self.marks is not None:
+            body, last = pc.utf8_slice_codeunits(different, 0, -1), pc.utf8_slice_codeunits(different, -1)
+            at = pc.index_in(last, pa.array(list(MARKS)))
+            ends_so = pc.and_(pc.is_valid(at), pc.utf8_is_alpha(body))
+            different = pc.if_else(ends_so, body, different)
+            marked = ends_so.to_numpy(zero_copy_only=False)
+            mark = self.marks[at.filter(ends_so).to_numpy()]
+        if self.caseless:
+            different = pc.if_else(pc.utf8_is_alpha(different), pc.ascii_lower(different), different)
+        stems = different.dictionary_encode()
+        number = self.numbers(stems.dictionary.to_pylist())[stems.indices.to_numpy()]
+        first, size = self.starts[number], self.starts[number + 1] - self.starts[number]
+        ids = _followed(_taken(self.ids, first, size), size, marked, mark)  # of the different words
+        size = size + marked
+        place = words.indices.to_numpy()
+        ids, size = _taken(ids, (np.cumsum(size) - size)[place], size[place]), size[place]
+        return ids, np.diff(np.append(0, np.cumsum(size))[split.offsets.to_numpy() - split.offsets[0].as_py()])
 
 
 @lru_cache(maxsize=1)
@@ -100,6 +148,13 @@ def word_tokens(file: str) -> WordTokens:
     return WordTokens(file)
 
 
+def _chunks(texts: pa.StringArray) -> Iterator[tuple[int, int]]:
+    """Ranges of ``texts`` of about CHUNK_BYTES, or a single longer text."""
+    sizes = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False)) // CHUNK_BYTES
+    borders = [0, *(np.flatnonzero(np.diff(sizes)) + 1).tolist(), len(texts)]
+    return ((a, b) for a, b in zip(borders, borders[1:], strict=False) if b > a)
+
+
 def tokenized(docs: DataFrame, tokenizer: str, end_id: int = 1) -> DataFrame:
     """Tokens of every row of ``docs`` (doc_id, text) with their place in the row's partition.
 
@@ -108,31 +163,21 @@ def tokenized(docs: DataFrame, tokenizer: str, end_id: int = 1) -> DataFrame:
     empty text has one token.
     """
     kind = docs.schema["doc_id"].dataType
-    file, end = os.path.abspath(tokenizer), end_id.to_bytes(4, "little")
+    file = os.path.abspath(tokenizer)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words, part, before = word_tokens(file), TaskContext.get().partitionId(), 0
-
-        def packed(rows: list) -> pa.RecordBatch:
-            ids, starts, tokens = zip(*rows, strict=True)
-            return pa.RecordBatch.from_arrays(
-                [pa.array([part] * len(rows), pa.int32()), pa.array(starts, pa.int64()), pa.array(ids, id_type),
-                 pa.array([len(t) // 4 for t in tokens], pa.int64()), pa.array(tokens, pa.binary())],
-                ["part", "before", "doc_id", "doc_tokens", "tokens"])
-
         for batch in batches:
-            id_type, rows, held = batch.schema.field("doc_id").type, [], 0
-            ids, texts = batch["doc_id"].to_pylist(), batch["text"]
-            for at in range(0, len(ids), 256):
-                for doc_id, found in zip(ids[at:at + 256], words.of([t or "" for t in texts[at:at + 256].to_pylist()]), strict=True):
-                    rows.append((doc_id, before, found + end))
-                    before += len(found) // 4 + 1
-                    held += len(found)
-                    if held > BATCH_BYTES:
-                        yield packed(rows)
-                        rows, held = [], 0
-            if rows:
-                yield packed(rows)
+            texts = batch["text"].cast(pa.string())
+            for start, stop in _chunks(texts):
+                found, sizes = words.of(pc.fill_null(texts.slice(start, stop - start), ""))
+                ends = np.cumsum(sizes + 1)
+                ids = _followed(found, sizes, np.ones(len(sizes), bool), end_id)
+                tokens = pa.Array.from_buffers(pa.binary(), len(sizes), [None, pa.py_buffer(np.append(0, 4 * ends).astype(np.int32)), pa.py_buffer(ids)])
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.full(len(sizes), part, np.int32)), pa.array(before + ends - sizes - 1), batch["doc_id"].slice(start, stop - start),
+                     pa.array(sizes + 1), tokens], ["part", "before", "doc_id", "doc_tokens", "tokens"])
+                before += int(ends[-1])
 
     return docs.select("doc_id", "text").mapInArrow(
         run, f"part int, before bigint, doc_id {kind.simpleString()}, doc_tokens bigint, tokens binary")
