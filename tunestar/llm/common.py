@@ -61,3 +61,11 @@ def words_of(text: Column) -> Column:
 def tokenizer_file(name: str, folder: str | None = None) -> str:
     """Path of a public tokenizer's file, in ``folder`` or the one that TOKENIZER_DIR names."""
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
+
+
+def free_name(df: DataFrame, name: str) -> str:
+    """``name``, with underscores behind it where ``df`` has such a column already."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name

@@ -3,11 +3,12 @@
 Every labelled page outcome (good or bad) counts for the page's host.  The
 share of good pages of a host is estimated from its own outcomes and those of
 its relatives: the whole corpus is the prior of a public suffix, the suffix of
-a registered domain, the domain of a host.  Each prior is a beta distribution
-whose weight is fitted to the counts of its level (beta-binomial moments), so a
-host with few outcomes leans on its domain and one with many stands alone.  A
-host is blocked when even the upper bound of its posterior share of good pages
-is below a threshold.
+a registered domain, the domain of a host.  No outcome counts twice: a host's prior
+comes from the other hosts.  Each prior is a beta distribution.  Its weight
+follows from how much the groups of a level differ (beta-binomial moments) and from how much
+is known of the level above, so a host with few outcomes leans on its domain and one
+with many stands alone.  A host is blocked when even the upper bound of its posterior
+share of good pages is below a threshold.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tunestar.llm.common import stored
+from tunestar.llm.common import free_name, stored
 
 # Suffixes of two labels under which domains are registered.
 TWO_LABEL_SUFFIXES = ("co.uk", "org.uk", "ac.uk", "gov.uk", "com.au", "net.au", "org.au", "co.jp", "ne.jp",
@@ -50,18 +51,40 @@ def with_domain(df: DataFrame) -> DataFrame:
     })
 
 
-def _fitted(groups: DataFrame, parent: list[str], share: Column) -> Column:
-    """Weight of the prior for ``groups`` (n outcomes, k good) around their parents' ``share``.
+LEVELS = ("suffix", "domain", "host")
 
-    Beta-binomial moments over all groups: with prior weight w, the expected
-    squared deviation of k from n*share is n*v + n*(n-1)*v/(w+1), v = share*(1-share).
-    Kept between 2 and 1000, so no level is ignored and none is absolute.
+
+def _prior(level: str, doubt: dict[str, float]) -> tuple[Column, Column]:
+    """Share of good pages and weight that a group of ``level`` has before its own outcomes.
+
+    Columns n and k are the outcomes and good ones of the group, and ``n_<level>`` and
+    ``k_<level>`` those of the levels above, from which the group's own are taken out.
+    ``doubt`` is how much the groups of a level differ from what the level above lets expect.
+    """
+    share = (F.col("k_all") - F.col("k") + 1) / (F.col("n_all") - F.col("n") + 2)
+    weight = F.col("n_all") - F.col("n") + 2.0
+    for above in LEVELS[:LEVELS.index(level)]:
+        weight = 1 / (doubt[above] + 1 / weight)
+        others = F.col(f"n_{above}") - F.col("n")
+        share = (weight * share + F.col(f"k_{above}") - F.col("k")) / (weight + others)
+        weight = weight + others
+    return share, weight
+
+
+def _doubt(groups: DataFrame) -> float:
+    """How much ``groups`` (n outcomes, k good) differ from their expected ``share``, beyond what its own ``weight`` explains.
+
+    Beta-binomial moments: with prior weight w, the expected squared deviation of
+    k from n*share is n*v + n*(n-1)*v/(w+1), v = share*(1-share).  Returns 1/w, less what is in
+    doubt about the share itself.  1/w is at most 1/2, as a prior of less weight than 2 would
+    expect only good or only bad groups.
     """
-    v = share * (1 - share)
-    between = F.sum((F.col("k") - F.col("n") * share) ** 2 - F.col("n") * v)
-    scale = F.sum(F.col("n") * (F.col("n") - 1) * v)
-    spread = F.when(scale > 0, between / scale)
-    return F.least(F.lit(1000.0), F.greatest(F.lit(2.0), F.when(spread > 0, 1 / spread - 1).otherwise(1000.0)))
+    n, v = F.col("n"), F.col("share") * (1 - F.col("share"))
+    pairs = n * (n - 1) * v
+    between = F.sum((F.col("k") - n * F.col("share")) ** 2 - n * v)
+    found = groups.agg(F.try_divide(between, F.sum(pairs)).alias("part"), F.try_divide(F.sum(pairs / F.col("weight")), F.sum(pairs)).alias("known")).first()
+    part = min(max(found["part"] or 0.0, 0.0), 1 / 3)
+    return max(part / (1 - part) - (found["known"] or 0.0), 0.0)
 
 
 def host_reputation(outcomes: DataFrame) -> DataFrame:
@@ -79,31 +102,22 @@ def host_reputation(outcomes: DataFrame) -> DataFrame:
         ),
         "reputation-counts",
     )
-    everything = counts.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n"), F.coalesce(F.sum("k"), F.lit(0)).alias("k"))
-    top = everything.first()  # one row of two sums
-    alpha, beta = 1.0 + top["k"], 1.0 + top["n"] - top["k"]
-    levels = [everything.select(F.lit("all").alias("level"), F.lit("").alias("name"), "n",
-                                F.lit(alpha).alias("alpha"), F.lit(beta).alias("beta"))]
-    parents, parent_key = None, None
-    for level, up in (("suffix", None), ("domain", "suffix"), ("host", "domain")):
-        keys = [level] + ([up] if up else [])
-        groups = counts.groupBy(*keys).agg(F.sum("n").alias("n"), F.sum("k").alias("k"))
-        if up:
-            groups = groups.join(parents.select(F.col("name").alias(parent_key), (F.col("alpha") / (F.col("alpha") + F.col("beta"))).alias("share")), parent_key)
-        else:
-            groups = groups.withColumn("share", F.lit(alpha / (alpha + beta)))
-        groups = stored(groups, f"reputation-{level}")
-        weight = groups.agg(_fitted(groups, keys, F.col("share")).alias("w")).first()["w"] or 1000.0
-        parents = groups.select(
-            F.lit(level).alias("level"), F.col(level).alias("name"), "n",
-            (weight * F.col("share") + F.col("k")).alias("alpha"),
-            (weight * (1 - F.col("share")) + F.col("n") - F.col("k")).alias("beta"),
-        )
-        parent_key = level
-        levels.append(parents)
-    result = levels[0]
-    for part in levels[1:]:
-        result = result.unionByName(part)
+    n, k = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.coalesce(F.sum("k"), F.lit(0))).first()  # one row of two sums
+    top = counts.sparkSession.createDataFrame([("all", "", n, 1.0 + k, 1.0 + n - k)], "level string, name string, n bigint, alpha double, beta double")
+    sums, doubt, result = {}, {}, top
+    for level in LEVELS:
+        above = LEVELS[:LEVELS.index(level)]
+        groups = counts.groupBy(level, *above).agg(F.sum("n").alias("n"), F.sum("k").alias("k"))
+        for wider in above:
+            groups = groups.join(sums[wider], wider)
+        share, weight = _prior(level, doubt)
+        groups = stored(groups.withColumns({"n_all": F.lit(n), "k_all": F.lit(k)}).withColumns({"share": share, "weight": weight}), f"reputation-{level}")
+        sums[level] = groups.select(level, F.col("n").alias(f"n_{level}"), F.col("k").alias(f"k_{level}"))
+        doubt[level] = _doubt(groups)
+        weight = 1 / (doubt[level] + 1 / F.col("weight"))
+        result = result.unionByName(groups.select(
+            F.lit(level).alias("level"), F.col(level).alias("name"), "n", (weight * F.col("share") + F.col("k")).alias("alpha"),
+            (weight * (1 - F.col("share")) + F.col("n") - F.col("k")).alias("beta")))
     return stored(result, "reputation")
 
 
@@ -131,8 +145,8 @@ def judge_urls(pages: DataFrame, reputation: DataFrame, rules: Sequence[tuple[st
                least_good: float = 0.5, z: float = 1.645) -> DataFrame:
     """Allow or block every row of ``pages`` by its ``url``.
 
-    Keeps the columns of ``pages`` and adds ``verdict_on_url``: a struct of
-    host, path, rule, verdict and ``good_bound`` (the posterior bound used).
+    Keeps the columns of ``pages`` and adds ``verdict_on_url`` (with an underscore behind it
+    where the name is taken): a struct of host, path, rule, verdict and ``good_bound`` (the posterior bound used).
     A rule decides where one fits.  Else the host's posterior does, or that of
     its domain, its suffix or the whole corpus, the nearest one with outcomes.
     Null urls and urls without ``://`` have an empty host and path and get the
@@ -154,4 +168,4 @@ def judge_urls(pages: DataFrame, reputation: DataFrame, rules: Sequence[tuple[st
     rule = rule_for(F.col("host"), F.col("path"), rules)
     verdict = F.coalesce(rule["verdict"], F.when(bound < least_good, "block").otherwise("allow"))
     return parsed.join(hosts, "host", "left").select("page.*", F.struct("host", "path", rule["rule"].alias("rule"), verdict.alias("verdict"),
-                                            bound.alias("good_bound")).alias("verdict_on_url"))
+                                            bound.alias("good_bound")).alias(free_name(pages, "verdict_on_url")))
