@@ -34,6 +34,16 @@ def test_embeddings(spark, sf0001):
     assert sorted(map(tuple, nearest_vectors(spark, sf0001).collect())) == by_hand(rows, [r for r in rows if r[0] % 20 == 0], 20)
 
 
+def test_large_components_give_exact_scores(spark):
+    rng = random.Random(5)
+    rows = [(i, [rng.randint(-3, 3) + rng.choice((0, 10 ** 9, -(10 ** 8), 3 * 10 ** 4)) for _ in range(4)]) for i in range(60)]
+    vectors = spark.createDataFrame(rows, "vec_id long, vector array<long>")
+    got = metric_tree.top_k(vectors, vectors.where("vec_id % 5 = 0"), 9)
+    assert sorted(map(tuple, got.collect())) == by_hand(rows, [r for r in rows if r[0] % 5 == 0], 9)
+    huge = spark.createDataFrame([(0, [1 << 60]), (1, [1 << 60]), (2, [-(1 << 60)])], "vec_id long, vector array<long>")
+    assert [tuple(r)[2:] for r in metric_tree.top_k(huge, huge.where("vec_id = 0"), 2).orderBy("rank").collect()] == [(1, (1 << 63) - 1), (2, -(1 << 63))]
+
+
 def test_fewer_rows_than_asked_for(spark):
     vectors = spark.createDataFrame([(0, [1, 2]), (1, [3])], "vec_id long, vector array<int>")
     assert [tuple(r) for r in metric_tree.top_k(vectors, vectors.where("vec_id = 0"), 5).collect()] == [(0, 1, 1, 3)]

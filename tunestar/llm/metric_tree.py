@@ -27,16 +27,19 @@ from tunestar.llm.common import stored
 CELLS = 64  # routing vectors at the top, whatever the number of vectors
 PAGE = 1024  # vectors in a page
 BLOCK = 256  # queries in a block
-SLACK = 1e-6  # for rounding of distances; scores are exact
+SLACK = 1e-6, 1e-7  # for rounding of distances, and as a share of the longest vector; scores are exact
+
+LARGEST = (1 << 63) - 1
 
 
 def usable(vectors: DataFrame) -> DataFrame:
     """Rows of ``vectors`` (vec_id, vector) whose vector has components and only whole, finite ones."""
-    return vectors.where("vec_id IS NOT NULL AND size(vector) > 0 AND NOT exists(vector, x -> x IS NULL)").select("vec_id", "vector")
+    return vectors.where("vec_id IS NOT NULL AND size(vector) > 0 AND NOT exists(vector, x -> x IS NULL)").select(
+        "vec_id", F.col("vector").cast("array<bigint>").alias("vector"))
 
 
-def _matrix(vectors, width: int) -> np.ndarray:
-    out = np.zeros((len(vectors), width))
+def _matrix(vectors, width: int, kind: type = float) -> np.ndarray:
+    out = np.zeros((len(vectors), width), kind)
     for i, v in enumerate(vectors):
         out[i, :len(v)] = v
     return out
@@ -52,6 +55,10 @@ class Space:
 
     def __init__(self, width: int, longest: float):
         self.width, self.longest = width, longest
+        self.whole = np.int32 if longest < 1 << 62 else np.int64
+        # Floating-point sums of whole numbers below 2**53 are exact; larger ones are added up as Python's numbers.
+        self.exact = float if longest < 1 << 52 else object
+        self.slack = SLACK[0] + SLACK[1] * float(longest) ** 0.5
 
     def stored(self, x: np.ndarray) -> np.ndarray:
         return np.hstack([x, np.sqrt(np.maximum(self.longest - (x * x).sum(1), 0))[:, None]])
@@ -80,10 +87,10 @@ def build_pages(vectors: DataFrame, routes: np.ndarray, space: Space) -> DataFra
                     route = ((full - full.mean(0)) ** 2).sum(1).argmin()
                     apart = _distances(full, full[route:route + 1])[:, 0]
                     yield pd.DataFrame({"cell": [cell], "low": page["away"].min(), "high": page["away"].max(),
-                                        "ids": [page["vec_id"].to_numpy(np.int64).tobytes()], "members": [x.astype(np.int32).tobytes()],
+                                        "ids": [page["vec_id"].to_numpy(np.int64).tobytes()], "members": [_matrix(page["vector"], space.width, space.whole).tobytes()],
                                         "route": int(route), "radius": apart.max(), "apart": [apart.tobytes()]})
 
-    placed = vectors.mapInPandas(assign, "vec_id bigint, vector array<int>, cell int, away double")
+    placed = vectors.mapInPandas(assign, "vec_id bigint, vector array<bigint>, cell int, away double")
     # A range of distances can be split anywhere, so a crowded cell is no hot key.
     return placed.repartitionByRange("cell", "away", "vec_id").sortWithinPartitions("cell", "away").mapInPandas(
         cut, "cell int, low double, high double, ids binary, members binary, route int, radius double, apart binary")
@@ -103,20 +110,21 @@ def query_blocks(queries: DataFrame, routes: np.ndarray, space: Space) -> DataFr
                 some = batch.iloc[at:at + BLOCK]
                 x = _matrix(some["vector"], space.width)
                 d = _distances(space.asked(x), space.stored(routes))
-                yield pd.DataFrame({"queries": [some["vec_id"].to_numpy(np.int64).tobytes()], "asked": [x.astype(np.int32).tobytes()],
+                yield pd.DataFrame({"queries": [some["vec_id"].to_numpy(np.int64).tobytes()], "asked": [_matrix(some["vector"], space.width, space.whole).tobytes()],
                                     "near": [d.min(0).tolist()], "far": [d.max(0).tolist()]})
 
-    near = queries.mapInPandas(assign, "vec_id bigint, vector array<int>, cell int").repartitionByRange("cell", "vec_id").sortWithinPartitions("cell")
+    near = queries.mapInPandas(assign, "vec_id bigint, vector array<bigint>, cell int").repartitionByRange("cell", "vec_id").sortWithinPartitions("cell")
     return near.mapInPandas(cut, "queries binary, asked binary, near array<double>, far array<double>").withColumn("block", F.monotonically_increasing_id())
 
 
 def _search(space: Space, k: int):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        block, asked, scores, ids = None, None, None, None
+        block, asked, scores, ids, held = None, None, None, None, None
 
         def results() -> pd.DataFrame:
-            at, rank = np.nonzero(ids >= -(1 << 62))
-            return pd.DataFrame({"block": block, "query": at, "query_id": queries[at], "vec_id": ids[at, rank], "score": scores[at, rank].astype(np.int64)})
+            at, rank = np.nonzero(held)
+            found = np.clip(scores[at, rank], -LARGEST - 1, LARGEST) if space.exact is object else scores[at, rank]
+            return pd.DataFrame({"block": block, "query": at, "query_id": queries[at], "vec_id": ids[at, rank], "score": found.astype(np.int64)})
 
         for batch in batches:
             for row in batch.itertuples(index=False):
@@ -124,12 +132,15 @@ def _search(space: Space, k: int):
                     if block is not None:
                         yield results()
                     block, queries = row.block, np.frombuffer(row.queries, np.int64)
-                    asked = np.frombuffer(row.asked, np.int32).reshape(len(queries), -1).astype(float)
+                    asked_whole = np.frombuffer(row.asked, space.whole).reshape(len(queries), -1).astype(space.exact)
+                    asked = asked_whole.astype(float)
                     length = (asked * asked).sum(1) + space.longest
-                    scores, ids = np.full((len(queries), k), -np.inf), np.full((len(queries), k), -(1 << 63), np.int64)
+                    scores, ids = np.full((len(queries), k), -np.inf, space.exact), np.zeros((len(queries), k), np.int64)
+                    held = np.zeros((len(queries), k), bool)
                 found = np.frombuffer(row.ids, np.int64)
-                members = np.frombuffer(row.members, np.int32).reshape(len(found), -1).astype(float)
-                reach = np.sqrt(np.maximum(length - 2 * scores[:, -1], 0)) + SLACK  # distance of the k-th best
+                members_whole = np.frombuffer(row.members, space.whole).reshape(len(found), -1).astype(space.exact)
+                members = members_whole.astype(float)
+                reach = np.sqrt(np.maximum(length - 2 * scores[:, -1].astype(float), 0)) + space.slack  # distance of the k-th best
                 route = _distances(space.asked(asked), space.stored(members[row.route:row.route + 1]))[:, 0]
                 active = np.flatnonzero(route - row.radius <= reach)
                 if not len(active):
@@ -137,13 +148,13 @@ def _search(space: Space, k: int):
                 apart = np.frombuffer(row.apart)
                 low, high = (route - reach)[active].min(), (route + reach)[active].max()
                 kept = np.flatnonzero((apart >= low) & (apart <= high))
-                product = asked[active] @ members[kept].T
+                product = asked_whole[active] @ members_whole[kept].T
                 for i, q in enumerate(active):
                     better = np.flatnonzero((product[i] >= scores[q, -1]) & (found[kept] != queries[q]))
                     if len(better):
                         s, v = np.append(scores[q], product[i, better]), np.append(ids[q], found[kept[better]])
-                        order = np.lexsort((v, -s))[:k]
-                        scores[q], ids[q] = s[order], v[order]
+                        order = np.lexsort((v, -s))[:k] if space.exact is float else sorted(range(len(s)), key=lambda i: (-s[i], v[i]))[:k]
+                        scores[q], ids[q], held[q] = s[order], v[order], np.append(held[q], np.ones(len(better), bool))[order]
         if block is not None:
             yield results()
 
@@ -154,7 +165,7 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int = 20) -> DataFrame:
     """The ``k`` rows of ``vectors`` with the largest inner product for each row of ``queries``.
 
     Both have vec_id and vector (whole numbers; shorter ones count as filled up
-    with zeros).  Rows with the query's own vec_id are no results for it, and
+    with zeros).  A score beyond the range of bigint is its nearest end.  Rows with the query's own vec_id are no results for it, and
     vectors that are null, empty or hold a null take no part.  Ties go to the
     smaller vec_id.  Returns query_id, rank (from 1), vec_id and score.
     """

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tunestar.llm import (alignment, katz, language, licences, main_text, metric_tree, mixing, packing, quality, reputation,
@@ -98,11 +98,17 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("word_score").alias("base_score"), "score")
 
 
+def whole_steps(x: Column, per_unit: int) -> Column:
+    """``x`` in whole steps, rounded down; beyond 2**60 steps it counts as that many."""
+    largest = F.lit(2.0 ** 60)
+    return F.floor(F.greatest(F.least(per_unit * x.cast("double"), largest), -largest))
+
+
 def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 vectors with the largest inner product for every twentieth embedding, in steps of 1/64."""
     rows = table(spark, data_dir, "embeddings").select("vec_id", "embedding")
     finite = rows.where(~F.exists("embedding", lambda x: F.isnan(x) | (F.abs(x) == float("inf"))))
-    steps = finite.select("vec_id", F.transform("embedding", lambda x: F.floor(64 * x.cast("double")).cast("int")).alias("vector"))
+    steps = finite.select("vec_id", F.transform("embedding", lambda x: whole_steps(x, 64)).alias("vector"))
     return metric_tree.top_k(steps, steps.where("vec_id % 20 = 0"), 20)
 
 
@@ -110,12 +116,7 @@ def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every embedding on the eight principal axes of all of them, in steps of 1/1024, scaled to variance one."""
     rows = table(spark, data_dir, "embeddings").select("vec_id", "embedding")
     finite = rows.where(~F.exists("embedding", lambda x: F.isnan(x) | (F.abs(x) == float("inf"))))
-    largest = F.lit(2.0 ** 60)  # a number of steps beyond that counts as that many
-
-    def steps(x):
-        return F.floor(F.greatest(F.least(1024 * x.cast("double"), largest), -largest))
-
-    found = whitening.whiten(finite.select("vec_id", F.transform("embedding", steps).alias("vector")))
+    found = whitening.whiten(finite.select("vec_id", F.transform("embedding", lambda x: whole_steps(x, 1024)).alias("vector")))
     return found.withColumn("deviation", F.expr("try_cast(deviation AS BIGINT)"))
 
 
