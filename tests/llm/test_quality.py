@@ -64,5 +64,17 @@ def test_junk_does_not_set_its_own_limit(spark):
     assert {r["doc_id"] for r in judged if not r["quality"]["kept"]} == junk
 
 
+def test_limits_of_a_group_grow_into_its_own(spark):
+    """Where group and language differ, each further document moves the limits a little, without a jump at any size."""
+    def upper(n):
+        rows = [(i, " ".join(f"{'ab' * (i % 5 + 1)}{k}" for k in range(20)), "en", "wide", "") for i in range(500)]
+        rows += [(1000 + i, " ".join(f"{'lengthy' * (2 + i % 5)}{k}" for k in range(20)), "en", "long", "") for i in range(n)]
+        found = quality.group_limits(measured(spark, rows)).where("source = 'long'").first()
+        return found["limits"]["word_length"]["high"]
+
+    limits = [upper(n) for n in (40, 195, 205, 800)]
+    assert limits == sorted(limits) and limits[2] - limits[1] < 0.2 * (limits[3] - limits[0])
+
+
 def test_no_rows(spark):
     assert quality.judge(measured(spark, [])).count() == 0

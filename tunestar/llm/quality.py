@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tunestar.llm.common import stored, words_of
+from tunestar.llm.common import free_name, stored, words_of
 
 SYMBOLS = r"[#*$%&|<>]+"
 WINDOW = 5  # words that must recur together to count as repeated
@@ -57,7 +57,9 @@ def words_covered(starts: Column) -> Column:
 
 
 def measure(docs: DataFrame) -> DataFrame:
-    """Add ``stats`` to ``docs`` (text): counts over the whole text.
+    """Add ``stats`` to ``docs`` (text) as last column: counts over the whole text.
+
+    Where ``docs`` has a column of that name, the new one ends in an underscore.
 
     A struct of n_words, word_chars (code points in words), n_symbols, n_lines
     (lines with a word), n_dup_lines (those equal to an earlier line) and
@@ -85,7 +87,7 @@ def measure(docs: DataFrame) -> DataFrame:
     step = step.withColumn("windows", F.when(F.col("windows").isNotNull(), recurring_starts(F.col("windows"))))
     repeated = F.when(F.col("windows").isNotNull(), words_covered(F.col("windows"))).otherwise(0).cast("long")
     return step.select("doc.*", F.struct("n_words", "word_chars", "n_symbols", "n_lines", "n_dup_lines",
-                                         repeated.alias("n_repeat_words")).alias("stats"))
+                                         repeated.alias("n_repeat_words")).alias(free_name(docs, "stats")))
 
 
 def base_failed(stats: Column, least_words: int = 10, most_repeated: int = 20) -> Column:
@@ -103,50 +105,58 @@ def _values(stats: Column) -> dict[str, Column]:
     }
 
 
-def group_limits(measured: DataFrame, spread: float = 6.0, least_rows: int = 200) -> DataFrame:
+def group_limits(measured: DataFrame, spread: float = 6.0, language_rows: int = 200) -> DataFrame:
     """Upper and lower limit of each measure for every (lang, source) group.
 
     The limits lie ``spread`` times the distance from the median to the lower
     and upper quartile away from the median.  Poor documents don't move them
     far while they are less than a quarter of the group; farther quantiles would
-    be poor documents themselves.  A group of fewer than ``least_rows``
-    documents says little about its spread and takes the limits of its
-    language, whose sketches are merged from those of its groups.
+    be poor documents themselves.  The fewer documents a group has, the less they say
+    about its spread: its limits are blended with those of its language, which weigh as
+    much as ``language_rows`` documents and come from the merged sketches of its groups.
     """
-    values = measured.where(~base_failed(F.col("stats"))).select("lang", "source", *[v.alias(m) for m, v in _values(F.col("stats")).items()])
+    stats = F.col(measured.columns[-1])
+    values = measured.where(~base_failed(stats)).select("lang", "source", *[v.alias(m) for m, v in _values(stats).items()])
     sketches = stored(
         values.groupBy("lang", "source").agg(F.count("*").alias("n"), *[F.kll_sketch_agg_double(m).alias(m) for m in MEASURES]),
         "quality-sketches",
     )
     languages = sketches.groupBy("lang").agg(*[F.kll_merge_agg_double(m).alias(m) for m in MEASURES])
 
-    def limits(df: DataFrame, *keys: str) -> DataFrame:
+    def limits(df: DataFrame, *keys) -> DataFrame:
         found = []
         for m, (below, above) in MEASURES.items():
             low, middle, high = (F.kll_sketch_get_quantile_double(m, F.lit(q)) for q in (0.25, 0.5, 0.75))
-            found += [F.struct((middle - F.greatest(F.lit(below), spread * (middle - low))).alias("low"),
-                               (middle + F.greatest(F.lit(above), spread * (high - middle))).alias("high")).alias(m)]
+            found += [(middle - F.greatest(F.lit(below), spread * (middle - low))).alias(f"{m}_low"),
+                      (middle + F.greatest(F.lit(above), spread * (high - middle))).alias(f"{m}_high")]
         return df.select(*keys, F.struct(*found).alias("limits"))
 
-    own = limits(sketches.where(F.col("n") >= least_rows), "lang", "source")
-    wide = limits(languages, F.col("lang").alias("_lang"))
-    small = sketches.where(F.col("n") < least_rows).select("lang", "source")
-    return stored(own.unionByName(
-        small.join(wide, F.col("lang").eqNullSafe(F.col("_lang"))).select("lang", "source", "limits")), "quality-limits")
+    own = limits(sketches, "lang", "source", "n")
+    wide = limits(languages, F.col("lang").alias("_lang")).withColumnRenamed("limits", "_limits")
+
+    def blended(name: str):
+        return (F.col("n") * F.col("limits")[name] + language_rows * F.col("_limits")[name]) / (F.col("n") + language_rows)
+
+    both = own.join(wide, F.col("lang").eqNullSafe(F.col("_lang")))
+    return stored(both.select("lang", "source", F.struct(*[
+        F.struct(blended(f"{m}_low").alias("low"), blended(f"{m}_high").alias("high")).alias(m) for m in MEASURES]).alias("limits")), "quality-limits")
+
 
+def judge(measured: DataFrame, spread: float = 6.0, language_rows: int = 200) -> DataFrame:
+    """Add ``quality`` (struct of base_failed and kept) to the result of ``measure``, whose last column has the counts.
 
-def judge(measured: DataFrame, spread: float = 6.0, least_rows: int = 200) -> DataFrame:
-    """Add ``quality`` (struct of base_failed and kept) to the result of ``measure``.
+    It becomes the last column, and ends in an underscore where the name is taken.
 
     ``measured`` is read twice, so it should be a stored table.  Null languages
     and sources form groups of their own.  A document without words fails.
     """
-    limits = group_limits(measured, spread, least_rows).select(
+    limits = group_limits(measured, spread, language_rows).select(
         F.col("lang").alias("_lang"), F.col("source").alias("_source"), F.col("limits").alias("_limits"))
     row = measured.select(F.struct(*[F.col(f"`{c}`") for c in measured.columns]).alias("doc"))
     joined = row.join(limits, F.col("doc.lang").eqNullSafe(F.col("_lang")) & F.col("doc.source").eqNullSafe(F.col("_source")), "left")
-    failed = base_failed(F.col("doc.stats"))
+    stats = F.col("doc")[measured.columns[-1]]
+    failed = base_failed(stats)
     outside = F.lit(False)
-    for m, value in _values(F.col("doc.stats")).items():
+    for m, value in _values(stats).items():
         outside = outside | F.coalesce(~value.between(F.col("_limits")[m]["low"], F.col("_limits")[m]["high"]), F.lit(False))
-    return joined.select("doc.*", F.struct(failed.alias("base_failed"), (~failed & ~outside).alias("kept")).alias("quality"))
+    return joined.select("doc.*", F.struct(failed.alias("base_failed"), (~failed & ~outside).alias("kept")).alias(free_name(measured, "quality")))
