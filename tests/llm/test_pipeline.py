@@ -3,9 +3,24 @@
 from __future__ import annotations
 
 import corpus_pipeline
+from tunestar.llm import licences, reputation
 from tunestar.llm.common import stored
 
 
+def test_columns_named_like_results_survive(spark):
+    names = ["stats", "quality", "secret_spans", "mixed", "time", "_time", "licences", "verdict_on_url", "url"]
+    columns = ["doc_id", "text", "lang", "source", "n_chars", *names]
+    rows = [(i, " ".join(f"w{i}x{k * k}" for k in range(40)), "en", "a", 0, *[f"{n} {i}" for n in names]) for i in range(30)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long, " + ", ".join(f"{n} string" for n in names))
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        out = stored(stage(spark, docs, ""), "test-columns")
+        assert out.columns == columns and out.count() == 30
+        assert all(r[n] == f"{n} {r['doc_id']}" for r in out.collect() for n in names)
+    assert licences.scan_licences(docs).columns == [*columns, "licences_"]
+    judged = reputation.judge_urls(docs, reputation.host_reputation(spark.createDataFrame([], "host string, good boolean")))
+    assert judged.columns == [*columns, "verdict_on_url_"] and judged.count() == 30
+
+
 def test_stages(spark):
     def text(i, n=60):
         return " ".join(f"w{(i * 7919 + k * k) % 9973}" for k in range(n))

@@ -14,6 +14,8 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tunestar.llm.common import free_name
+
 # Headings and the names that follow "SPDX-License-Identifier:".  They are short,
 # so all their words must stand in a row.
 HEADINGS = (
@@ -122,7 +124,8 @@ def scan_licences(docs: DataFrame, templates=TEMPLATES, phrases=PHRASES, per_tem
     rare words that agree for the best template, else 0).  ``agree`` of a
     template's ``per_template`` rarest words must point to one beginning, or all
     words of a shorter template.
-    Null and blank texts have no words and no labels.
+    Null and blank texts have no words and no labels.  Where ``docs`` has a column
+    ``licences``, the new one ends in an underscore.
     """
     row = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc"), spaced(F.col("text")).alias("spaced"))
     postings = rare_word_index(word_weights(row.select("spaced"), templates), templates, per_template)
@@ -166,4 +169,4 @@ def scan_licences(docs: DataFrame, templates=TEMPLATES, phrases=PHRASES, per_tem
             if n == least:
                 named.append(F.when(found, F.lit(label)))
     labels = F.array_sort(F.array_distinct(F.concat(F.transform("places", lambda p: p["label"]), F.array_compact(F.array(*named)))))
-    return row.select("doc.*", F.struct("n_words", "places", labels.alias("labels"), F.greatest(*scores).alias("score")).alias("licences"))
+    return row.select("doc.*", F.struct("n_words", "places", labels.alias("labels"), F.greatest(*scores).alias("score")).alias(free_name(docs, "licences")))

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tunestar.llm.common import WORD, stored
+from tunestar.llm.common import WORD, free_name, stored
 
 # Slices of a source's documents by hash; the seeded draw ends at the edge of one.
 SLICES = 65536
@@ -100,7 +100,9 @@ def mixed(rows: DataFrame, plan: DataFrame) -> DataFrame:
 def mix(docs: DataFrame, weights: tuple[int, ...] = (1, 2, 3), max_epochs: float = 3.0, seed: int = 17) -> DataFrame:
     """Each row of ``docs`` (doc_id, text, source) with its part in the mix, as in ``mixed``.
 
+    It becomes the last column, and ends in an underscore where the name is taken.
+
     Equal rows are drawn alike, and so are reruns with one seed.
     """
     rows = sized(docs, seed)
-    return mixed(rows, mix_plan(rows.drop("doc"), weights, max_epochs)).select("doc.*", "mixed")
+    return mixed(rows, mix_plan(rows.drop("doc"), weights, max_epochs)).select("doc.*", F.col("mixed").alias(free_name(docs, "mixed")))
