@@ -10,13 +10,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tunestar.llm import mixing, packing, quality, secrets, shingle_join
-from tunestar.llm.common import stored, table, tokenizer_file
+from tunestar.llm.common import free_name, stored, table, tokenizer_file
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that pass the quality rules of their language and source."""
     judged = quality.judge(stored(quality.measure(docs), "pipeline-measures"))
-    return judged.where("quality.kept").select(*docs.columns)
+    return judged.where(F.col(judged.columns[-1])["kept"]).select(*docs.columns)
 
 
 def keep_one_of_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -33,15 +33,17 @@ def keep_one_of_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 def hide_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """All documents, with a mark in place of each secret."""
-    found = docs.withColumn("secret_spans", secrets.secret_spans(F.col("text")))
-    clean = found.withColumn("text", secrets.redacted(F.col("text"), F.col("secret_spans")))
+    spans = free_name(docs, "secret_spans")
+    found = docs.withColumn(spans, secrets.secret_spans(F.col("text")))
+    clean = found.withColumn("text", secrets.redacted(F.col("text"), F.col(spans)))
     return clean.withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents as often as the mix of their sources takes them."""
-    mixed = mixing.mix(docs).where("mixed.repetitions > 0")
-    return mixed.select(*docs.columns, F.explode(F.sequence(F.lit(1), F.col("mixed.repetitions"))).alias("_time")).drop("_time")
+    mixed = mixing.mix(docs)
+    repetitions, time = F.col(mixed.columns[-1])["repetitions"], free_name(docs, "time")
+    return mixed.where(repetitions > 0).select(*docs.columns, F.explode(F.sequence(F.lit(1), repetitions)).alias(time)).select(*docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
