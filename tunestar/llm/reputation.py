@@ -103,7 +103,8 @@ def host_reputation(outcomes: DataFrame) -> DataFrame:
         "reputation-counts",
     )
     n, k = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.coalesce(F.sum("k"), F.lit(0))).first()  # one row of two sums
-    top = counts.sparkSession.createDataFrame([("all", "", n, 1.0 + k, 1.0 + n - k)], "level string, name string, n bigint, alpha double, beta double")
+    top = counts.sparkSession.range(1).select(
+        F.lit("all").alias("level"), F.lit("").alias("name"), F.lit(n).cast("long").alias("n"), F.lit(1.0 + k).alias("alpha"), F.lit(1.0 + n - k).alias("beta"))
     sums, doubt, result = {}, {}, top
     for level in LEVELS:
         above = LEVELS[:LEVELS.index(level)]
