@@ -253,22 +253,27 @@ def test_restart_after_a_write_fails_midway(spark):
     assert {t: wh2.read(t).count() for t in counts} == counts
 
 
-def test_replace_removes_only_its_own_old_versions(spark, staged):
+def test_replace_removes_only_its_own_old_versions(spark, staged, monkeypatch):
     import os
 
+    from tunestar.sources import catalog
+
     _, songs = staged
     wh = _warehouse(spark)
     wh.replace(specs.STAGING_SONGS, songs)
     first = wh.location("staging_songs")
     wh.replace(specs.STAGING_SONGS, songs)
     assert not os.path.exists(first.replace("file:", ""))
-    # A second handle on the same tables did not create the current version,
-    # so replacing through it leaves that version's files in place.
+    # Another process, which remembers nothing of this one, did not create the
+    # current version, so replacing from there leaves that version's files in place.
+    monkeypatch.setattr(catalog, "_CREATED", set())
     other = Warehouse(spark, wh.root, wh.database)
     current = wh.location("staging_songs")
     other.replace(specs.STAGING_SONGS, songs)
     assert os.path.exists(current.replace("file:", ""))
     assert other.read("staging_songs").count() == 4
+    assert other.remove_unused() == [current]  # named, not deleted
+    assert os.path.exists(current.replace("file:", ""))
 
 
 def test_reload_rewrites_only_its_day(spark):

@@ -53,6 +53,8 @@ def fail_at(monkeypatch, number):
 
 def test_an_interrupted_erasure_completes_and_leaves_no_file(spark, monkeypatch):
     events, songs = load_events(fixtures.lines_df(spark), fixtures.EVENT_PATHS)[0], load_songs(fixtures.docs_df(spark))[0]
+    scratch = f"{checkpoint_root(spark).removeprefix('file:')}/tunestar/*/**/*.parquet"
+    others = set(glob.glob(scratch, recursive=True))  # of earlier tests
     wh = stored_star(spark, events, songs)
     before = contents(wh)
     with monkeypatch.context() as context:
@@ -67,9 +69,8 @@ def test_an_interrupted_erasure_completes_and_leaves_no_file(spark, monkeypatch)
     assert {r[0] for r in after["time"]} == {r[1] for r in after["songplays"]}
     assert (after["songs"], after["artists"]) == (before["songs"], before["artists"])
     assert_same_rows(again.read("staging_events").collect(), events.where("user_id IS NULL OR user_id != 8").collect())
-    root = checkpoint_root(spark).removeprefix("file:")
-    files = [f for f in glob.glob(f"{again.root.removeprefix('file:')}/**/*.parquet", recursive=True)]
-    files += glob.glob(f"{root}/tunestar/songplays-*/**/*.parquet", recursive=True)
+    files = set(glob.glob(scratch, recursive=True)) - others  # tables and scratch copies
+    assert files
     for file in files:
         rows = spark.read.parquet(file)
         assert "user_id" not in rows.columns or rows.where("user_id = 8").isEmpty(), file
