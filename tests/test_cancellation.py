@@ -5,6 +5,9 @@ from __future__ import annotations
 import math
 import random
 
+from pyspark.sql import Observation
+from pyspark.sql import functions as F
+
 from tests.compare import assert_same_rows
 from tunestar.operators.cancellation import CANCELLED_PAGE, DAY_MS, cancellation_risk
 
@@ -40,6 +43,12 @@ def test_risk_is_calibrated_and_blind_to_the_future(spark):
     assert_same_rows(cancellation_risk(past.unionByName(past.limit(500)), CUTOFF, 14).collect(), risks.items(), digits=6)
 
 
+def test_risk_in_a_session_that_observed_something(spark):
+    spark.range(3).observe(Observation(), F.count("*").alias("n")).collect()
+    risks = cancellation_risk(invented_users(spark, n=200), CUTOFF, 14).collect()
+    assert risks and all(0 < r["cancel_risk"] < 1 for r in risks)
+
+
 def test_without_anything_to_learn_from(spark):
     events = spark.createDataFrame([(1, CUTOFF - 5, "Home", None), (None, CUTOFF - 5, "Home", None), (2, CUTOFF, "Home", None),
                                     (3, CUTOFF - 9, CANCELLED_PAGE, "free")], COLUMNS)

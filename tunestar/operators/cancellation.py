@@ -8,7 +8,7 @@ cancellations seen.  It is then asked about the present.
 
 from __future__ import annotations
 
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
@@ -74,7 +74,10 @@ def cancellation_risk(events: DataFrame, cutoff_ms: int, horizon_days: int) -> D
     if not cancelled or cancelled == n:
         risk = F.lit((cancelled or 0.0) / n if n else 0.5)
     else:
-        model = LogisticRegression(regParam=REGULARIZATION).fit(known)
+        fitted = scratch_path(spark, "cancellation-model")
+        LogisticRegression(regParam=REGULARIZATION).fit(known).save(fitted)
+        # A model just fitted holds its session, which no task can receive once anything was observed in it.
+        model = LogisticRegressionModel.load(fitted)
         asked, risk = model.transform(asked), vector_to_array("probability")[1]
     # As if one more user had been seen who half cancelled: never quite 0 or 1.
     return asked.select("user_id", ((risk * n + 0.5) / (n + 1)).alias("cancel_risk"))
