@@ -15,6 +15,7 @@ from tunestar.config import scratch_path
 from tunestar.functions.ids import with_sequential_ids
 from tunestar.operators import facts
 from tunestar.operators.matching import match_exact, match_normalized
+from tunestar.operators.plays import dedupe_exact
 from tunestar.operators.sessions import level_runs
 from tunestar.plans import star
 from tunestar.sources.catalog import Warehouse
@@ -171,3 +172,13 @@ def test_two_phase_top_k_equals_a_full_window(spark, rows):
     ranks = {(r["g"], r["key"]): r["rank"] for r in rank_among(asked, df, "g", "key", "n").collect()}
     expected = {(r["g"], r["key"]): r["rank"] for r in full.join(asked, ["g", "key"]).collect()}
     assert ranks == expected
+
+
+def test_repeats_are_looked_for_after_rows_were_dealt(spark, tmp_path):
+    rows = [(1, 0.0, "a"), (1, -0.0, "a"), (1, None, "a"), (1, None, "a"), (None, 2.5, None), (None, 2.5, None), (2, 2.5, "a")]
+    spark.createDataFrame(rows, "n int, x double, s string").write.parquet(f"{tmp_path}/rows")
+    stored = spark.read.parquet(f"{tmp_path}/rows")
+    found = dedupe_exact(stored)
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1 and "HashAggregate" not in plan[plan.index("Exchange"):]
+    assert sorted(map(repr, found.collect())) == sorted(map(repr, stored.distinct().collect()))
