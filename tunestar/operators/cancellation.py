@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tunestar.config import scratch_path
-from tunestar.operators.plays import PLAY_PAGE
+from tunestar.operators.plays import PLAY_PAGE, dedupe_exact
 
 CANCELLED_PAGE = "Cancellation Confirmation"
 DAY_MS = 86_400_000
@@ -36,7 +36,7 @@ def activity(events: DataFrame, cutoff_ms: int, moments: list[int]) -> DataFrame
     """
     before = (F.floor((F.lit(cutoff_ms - 1) - F.col("ts")) / DAY_MS)).cast("int")
     visits = {f"page_{i}": F.count_if(F.col("page") == page) for i, page in enumerate(TELLING_PAGES)}
-    daily = events.where(F.col("user_id").isNotNull() & (F.col("ts") < cutoff_ms)).distinct().groupBy(
+    daily = dedupe_exact(events.where(F.col("user_id").isNotNull() & (F.col("ts") < cutoff_ms))).groupBy(
         "user_id", before.alias("day")).agg(
             F.count("*").alias("events"), F.count_if(F.col("page") == PLAY_PAGE).alias("plays"),
             F.count_if(F.col("user_level") == "paid").alias("paid"), F.count_if(F.col("page") == CANCELLED_PAGE).alias("cancelled"),
