@@ -51,6 +51,7 @@ def variants(rng, n, words, edits):
 @pytest.mark.parametrize(("width", "percent", "block", "one_in"), [(3, 90, 1500, 2000), (5, 80, 8, 5)])
 def test_components_equal_all_pairs(spark, sf0001, monkeypatch, width, percent, block, one_in):
     monkeypatch.setattr(shingle_join, "BLOCK_SETS", block)
+    monkeypatch.setattr(shingle_join, "BLOCK_SIGNATURES", 10 * block)
     rng = random.Random(width)
     texts = [None, "", "\t\n", "a", "A", "a b", "a b c", "b a", "é É", "a a a a a a", "a a a a a"]
     for words, edits in ((9, 1), (12, 2), (30, 3), (60, 4), (200, 8), (400, 12)):
@@ -81,5 +82,27 @@ def test_linked_sizes_share_a_range_and_a_list():
             assert set(keys[0].tolist()) & set(keys[1].tolist())
 
 
+def test_a_shared_passage_does_not_bring_texts_together():
+    """Sets that share half of their shingles meet in lists, but their signatures part them; near copies stay together."""
+    rng = np.random.default_rng(2)
+    for percent in (80, 90):
+        sizes = shingle_join.Sizes(percent)
+        passage = rng.integers(0, 1 << 62, 200)
+        texts = [np.unique(np.append(passage, rng.integers(0, 1 << 62, 200)).astype(np.uint64)) for _ in range(40)]
+        swap = 400 * (100 - percent) // (100 + percent)
+        copies = [np.unique(np.append(t[swap:], rng.integers(0, 1 << 62, swap).astype(np.uint64))) for t in texts]
+        sets = [(len(s), shingle_join.signature(s, sizes.signature_bits(len(s)))) for s in texts + copies]
+        expected = {(i, i + 40) for i in range(40)}
+        assert {tuple(sorted(e)) for e in shingle_join.alike_in_block(sets, None, percent)} == expected
+        assert set(shingle_join.alike_in_block(sets[:40], sets[40:], percent)) == expected
+
+
+def test_few_index_lists_for_a_text():
+    """A set is listed once for a position of each of its two ranges, not once more for its empty positions."""
+    shingles = np.unique(np.random.default_rng(3).integers(0, 1 << 62, 500).astype(np.uint64))
+    sizes = shingle_join.Sizes(80)
+    assert len(shingle_join.list_keys(shingles, np.zeros(0, np.uint64), sizes)) <= sum(sizes.positions(k)[0] for k in sizes.ranges(500)) < 350
+
+
 def test_no_rows(spark):
     assert shingle_join.near_copies(spark.createDataFrame([], "doc_id long, text string")).count() == 0
