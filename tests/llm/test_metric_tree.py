@@ -44,6 +44,14 @@ def test_large_components_give_exact_scores(spark):
     assert [tuple(r)[2:] for r in metric_tree.top_k(huge, huge.where("vec_id = 0"), 2).orderBy("rank").collect()] == [(1, (1 << 63) - 1), (2, -(1 << 63))]
 
 
+def test_blocks_of_queries_do_not_pass_through_the_driver(spark):
+    vectors = spark.createDataFrame([(i, [i % 7, i % 5]) for i in range(100)], "vec_id long, vector array<int>")
+    found = metric_tree.top_k(vectors, vectors.where("vec_id % 20 = 0"), 3)
+    found.collect()
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_fewer_rows_than_asked_for(spark):
     vectors = spark.createDataFrame([(0, [1, 2]), (1, [3])], "vec_id long, vector array<int>")
     assert [tuple(r) for r in metric_tree.top_k(vectors, vectors.where("vec_id = 0"), 5).collect()] == [(0, 1, 1, 3)]

@@ -26,7 +26,7 @@ from tunestar.llm.common import stored
 
 CELLS = 64  # routing vectors at the top, whatever the number of vectors
 PAGE = 1024  # vectors in a page
-BLOCK = 256  # queries in a block
+BLOCK = 2048  # queries in a block at most; every page is copied once for each block
 SLACK = 1e-6, 1e-7  # for rounding of distances, and as a share of the longest vector; scores are exact
 
 LARGEST = (1 << 63) - 1
@@ -181,11 +181,13 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int = 20) -> DataFrame:
     pages = stored(build_pages(vectors, routes, space), "tree-pages")
     blocks = stored(query_blocks(queries, routes, space), "tree-blocks")
 
-    # Least distance of any query of the block to any vector of the page, by the cell's routing vector.
+    # Blocks meet pages in a shuffle.  Spark takes a block's compressed size for that of
+    # its copies for all cells, and would send them all to every executor by way of the driver.
+    # The bound is the least distance of any query of the block to any vector of the page, by the cell's routing vector.
     near, far = F.get("near", F.col("cell")), F.get("far", F.col("cell"))
     bound = F.greatest(F.lit(0.0), F.col("low") - far, near - F.col("high"))
     visits = (blocks.withColumn("cell", F.explode(F.sequence(F.lit(0), F.lit(len(routes) - 1))))
-              .join(pages, "cell").withColumn("bound", bound).sortWithinPartitions("block", "bound")
+              .join(pages.hint("merge"), "cell").withColumn("bound", bound).sortWithinPartitions("block", "bound")
               .select("block", "queries", "asked", "ids", "members", "route", "radius", "apart"))
     found = visits.mapInPandas(_search(space, k), "block bigint, query bigint, query_id bigint, vec_id bigint, score bigint")
     best = Window.partitionBy("block", "query").orderBy(F.desc("score"), "vec_id")
