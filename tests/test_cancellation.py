@@ -49,6 +49,11 @@ def test_risk_in_a_session_that_observed_something(spark):
     assert risks and all(0 < r["cancel_risk"] < 1 for r in risks)
 
 
+def test_tasks_receive_no_model(spark):
+    plan = cancellation_risk(invented_users(spark, n=200), CUTOFF, 14)._jdf.queryExecution().optimizedPlan().toString()
+    assert "UDF" not in plan
+
+
 def test_without_anything_to_learn_from(spark):
     events = spark.createDataFrame([(1, CUTOFF - 5, "Home", None), (None, CUTOFF - 5, "Home", None), (2, CUTOFF, "Home", None),
                                     (3, CUTOFF - 9, CANCELLED_PAGE, "free")], COLUMNS)

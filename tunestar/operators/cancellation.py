@@ -8,9 +8,8 @@ cancellations seen.  It is then asked about the present.
 
 from __future__ import annotations
 
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -65,19 +64,19 @@ def cancellation_risk(events: DataFrame, cutoff_ms: int, horizon_days: int) -> D
     path = scratch_path(spark, "activity")
     activity(events, cutoff_ms, [0, *earlier]).write.parquet(path)
     rows = spark.read.parquet(path)
-    features = VectorAssembler(inputCols=[c for c in rows.columns if c not in ("user_id", "moment", "cancelled_after")], outputCol="features")
+    names = [c for c in rows.columns if c not in ("user_id", "moment", "cancelled_after")]
+    features = VectorAssembler(inputCols=names, outputCol="features")
     # Cancelled on a day of the horizon; the moment's own day number is the first after it.
     label = F.coalesce(F.col("cancelled_after") <= horizon_days, F.lit(False)).cast("double")
     known = features.transform(rows.where("moment > 0")).select("features", label.alias("label"))
-    asked = features.transform(rows.where("moment = 0")).select("user_id", "features")
+    asked = rows.where("moment = 0")
     n, cancelled = known.agg(F.count("*"), F.sum("label")).first()
     if not cancelled or cancelled == n:
         risk = F.lit((cancelled or 0.0) / n if n else 0.5)
     else:
-        fitted = scratch_path(spark, "cancellation-model")
-        LogisticRegression(regParam=REGULARIZATION).fit(known).save(fitted)
-        # A model just fitted holds its session, which no task can receive once anything was observed in it.
-        model = LogisticRegressionModel.load(fitted)
-        asked, risk = model.transform(asked), vector_to_array("probability")[1]
+        model = LogisticRegression(regParam=REGULARIZATION).fit(known)
+        # Stated in columns: the model's own function would take the session along to the tasks, which cannot receive it.
+        margin = sum((F.col(c) * float(w) for c, w in zip(names, model.coefficients)), F.lit(float(model.intercept)))
+        risk = 1 / (1 + F.exp(-margin))
     # As if one more user had been seen who half cancelled: never quite 0 or 1.
     return asked.select("user_id", ((risk * n + 0.5) / (n + 1)).alias("cancel_risk"))
