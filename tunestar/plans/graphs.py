@@ -13,7 +13,7 @@ from tunestar.plans.common import staged
 
 
 def transitions(events: DataFrame, songs: DataFrame) -> DataFrame:
-    plays = match_exact(filter_plays(dedupe_exact(events)), songs)
+    plays = match_exact(dedupe_exact(filter_plays(events)), songs)
     return session_transitions(plays.select("session_id", "ts", "item_in_session", "song_id"))
 
 
