@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from tests.compare import assert_same_rows
+from tunestar.operators.graph import connected_components, random_surfer_rank
 from tunestar.operators.plays import dedupe_exact
 
 
@@ -35,3 +36,14 @@ def test_repeats_are_found_without_moving_unused_columns(spark):
 def test_zeros_of_either_sign_are_equal(spark):
     df = spark.createDataFrame([(0.0,), (-0.0,), (float("nan"),), (float("nan"),), (None,)], "x double")
     assert dedupe_exact(df).count() == 3
+
+
+def test_edges_are_worked_out_once(spark):
+    df = spark.createDataFrame([("a", "b", 1), ("b", "c", 2), ("c", "a", 1), ("d", "a", 1), ("x", "y", 3)], "s string, t string, w int")
+    edges, n = counted(df)
+    scores = {r["id"]: r["score"] for r in random_surfer_rank(edges, "s", "t", "w").collect()}
+    assert scores.keys() == set("abcdxy") and abs(sum(scores.values()) - 1) < 1e-6 and n.value == 5
+    edges, n = counted(df)
+    labels = connected_components(edges, "s", "t").collect()
+    assert_same_rows(labels, [(v, "a") for v in "abcd"] + [("x", "x"), ("y", "x")])
+    assert n.value == 5

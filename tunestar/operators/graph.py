@@ -9,18 +9,19 @@ convergence number per round.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tunestar.config import scratch_path
+from tunestar.config import stored
+from tunestar.functions.ids import with_sequential_ids
 from tunestar.functions.timeparts import utc_date
 
 
-def _persist(df: DataFrame, label: str) -> DataFrame:
-    spark = df.sparkSession
-    path = scratch_path(spark, label)
-    df.write.parquet(path)
-    return spark.read.parquet(path)
+def _dealt(edges: DataFrame, by: str) -> DataFrame:
+    """``edges`` kept on the workers' disks, dealt by ``by``, so that no round has to shuffle them."""
+    n = int(edges.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return edges.repartition(n, by).persist(StorageLevel.DISK_ONLY)
 
 
 def session_transitions(plays: DataFrame) -> DataFrame:
@@ -70,21 +71,19 @@ def random_surfer_rank(edges: DataFrame, src: str, dst: str, weight: str, dampin
     Rounds stop when the L1 change falls below ``tolerance``.
     """
     spark: SparkSession = edges.sparkSession
-    e = edges.select(F.col(src).alias("src"), F.col(dst).alias("dst"), F.col(weight).cast("double").alias("w"))
-    out_weight = e.groupBy("src").agg(F.sum("w").alias("_W"))
-    probs = _persist(
-        e.join(out_weight, "src").select("src", "dst", (F.col("w") / F.col("_W")).alias("p")), "rank-edges"
-    )
-    vertices = _persist(
-        probs.select(F.col("src").alias("id")).union(probs.select(F.col("dst").alias("id"))).distinct()
-        .join(out_weight.select(F.col("src").alias("id"), F.lit(False).alias("dangling")), "id", "left")
-        .select("id", F.col("dangling").isNull().alias("dangling")),
-        "rank-vertices",
-    )
+    e = stored(edges.select(F.col(src).alias("src"), F.col(dst).alias("dst"), F.col(weight).cast("double").alias("w")), "rank-edges")
+    ends = e.select(F.col("src").alias("name"), F.col("w").alias("_w")).union(e.select("dst", F.lit(None).cast("double")))
+    # Numbers are smaller to shuffle in every round than names.
+    vertices = with_sequential_ids(ends.groupBy("name").agg(F.sum("_w").alias("_W")), "id", 0, "rank-vertices").select(
+        "id", "name", "_W", F.col("_W").isNull().alias("dangling"))
+    from_id = vertices.select(F.col("name").alias("src"), F.col("id").alias("_src"), "_W")
+    to_id = vertices.select(F.col("name").alias("dst"), F.col("id").alias("_dst"))
+    probs = _dealt(e.join(from_id, "src").join(to_id, "dst").select(
+        F.col("_src").alias("src"), F.col("_dst").alias("dst"), (F.col("w") / F.col("_W")).alias("p")), "src")
     n = vertices.count()
     if n == 0:
         return spark.createDataFrame([], "id string, score double")
-    scores = _persist(vertices.select("id", "dangling", F.lit(1.0 / n).alias("score")), "rank-scores")
+    scores = stored(vertices.select("id", "dangling", F.lit(1.0 / n).alias("score")), "rank-scores")
     dangling_mass = scores.where("dangling").agg(F.coalesce(F.sum("score"), F.lit(0.0))).first()[0]
     for _ in range(max_rounds):
         # Incoming flow and each vertex's previous score meet in one grouped
@@ -111,13 +110,14 @@ def random_surfer_rank(edges: DataFrame, src: str, dst: str, weight: str, dampin
             F.sum(F.abs(F.col("score") - F.col("_old"))).alias("change"),
             F.coalesce(F.sum(F.when(F.col("dangling"), F.col("score"))), F.lit(0.0)).alias("dangling"),
         )
-        scores = _persist(observed.drop("_old"), "rank-scores")
+        scores = stored(observed.drop("_old"), "rank-scores")
         dangling_mass = stats.get["dangling"]
         if stats.get["change"] is None or stats.get["change"] < tolerance:
             break
     else:
         raise RuntimeError(f"scores still change after {max_rounds} rounds")
-    return scores.select("id", "score")
+    probs.unpersist()
+    return scores.join(vertices.select("id", "name"), "id").select(F.col("name").alias("id"), "score")
 
 
 def connected_components(edges: DataFrame, src: str, dst: str, max_rounds: int = 1000) -> DataFrame:
@@ -128,10 +128,10 @@ def connected_components(edges: DataFrame, src: str, dst: str, max_rounds: int =
     travel along long chains in a logarithmic number of rounds instead of one
     hop per round.  Returns ``id`` and ``component``.
     """
-    both = edges.select(F.col(src).alias("a"), F.col(dst).alias("b"))
-    adjacency = _persist(both.union(both.select(F.col("b").alias("a"), F.col("a").alias("b")))
-                         .where(F.col("a") != F.col("b")).distinct(), "cc-edges")
-    labels = _persist(
+    both = stored(edges.select(F.col(src).alias("a"), F.col(dst).alias("b")), "cc-edges")
+    adjacency = _dealt(both.union(both.select(F.col("b").alias("a"), F.col("a").alias("b")))
+                       .where(F.col("a") != F.col("b")).distinct(), "b")
+    labels = stored(
         both.select(F.col("a").alias("id")).union(both.select(F.col("b").alias("id"))).distinct()
         .withColumn("component", F.col("id")),
         "cc-labels",
@@ -149,7 +149,7 @@ def connected_components(edges: DataFrame, src: str, dst: str, max_rounds: int =
             labels.select(F.col("id").alias("_hop"), F.col("component").alias("_via")), "_hop", "left"
         ).select("id", "_old", F.least(F.col("_hop"), F.coalesce(F.col("_via"), F.col("_hop"))).alias("component"))
         changed = Observation()
-        nxt = _persist(
+        nxt = stored(
             jumped.observe(changed, F.count_if(F.col("_old") != F.col("component")).alias("n")).drop("_old"),
             "cc-labels",
         )
@@ -158,4 +158,5 @@ def connected_components(edges: DataFrame, src: str, dst: str, max_rounds: int =
             break
     else:
         raise RuntimeError(f"labels still change after {max_rounds} rounds")
+    adjacency.unpersist()
     return labels
