@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tunestar.config import stored
 from tunestar.functions.text import platform_of_agent, region_of_location
 from tunestar.functions.timeparts import epoch_ms_to_timestamp, extract_weekday, utc_date, week_start
 from tunestar.operators import dims
@@ -302,10 +303,11 @@ def weekly_song_chart_report(fact: DataFrame, size: int = 10) -> DataFrame:
     """
     from tunestar.operators.ranking import rank_among, top_k_per_group
 
-    counts = (
+    counts = stored(
         fact.where(F.col("song_id").isNotNull())
         .groupBy(week_start("start_time").alias("week_start"), "song_id")
-        .agg(F.count("*").alias("plays"))
+        .agg(F.count("*").alias("plays")),
+        "weekly-plays",
     )
     chart = top_k_per_group(counts, "week_start", [F.col("plays").desc(), F.col("song_id").asc()], "song_id", size)
     asked = chart.select(F.date_sub("week_start", 7).alias("week_start"), "song_id")
