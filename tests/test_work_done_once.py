@@ -5,6 +5,7 @@ from __future__ import annotations
 from tests.compare import assert_same_rows
 from tunestar.operators.graph import connected_components, random_surfer_rank
 from tunestar.operators.plays import dedupe_exact
+from tunestar.plans import estimates, reports
 
 
 def counted(df):
@@ -47,3 +48,8 @@ def test_edges_are_worked_out_once(spark):
     labels = connected_components(edges, "s", "t").collect()
     assert_same_rows(labels, [(v, "a") for v in "abcd"] + [("x", "x"), ("y", "x")])
     assert n.value == 5
+
+
+def test_reports_join_stored_counts(spark, sf0001):
+    for report in (reports.weekly_song_chart, estimates.artist_weekly_trend):
+        assert "_digest_1" not in plan(report(spark, sf0001)) and "user_id" not in plan(report(spark, sf0001))

@@ -29,9 +29,9 @@ def hll_estimate(sketch: str) -> Column:
     return F.hll_sketch_estimate(F.col(sketch)).cast("double")
 
 
-def merge_hll(sketches: DataFrame, by: list[str], sketch: str = "sketch") -> DataFrame:
-    """Union stored HLL sketches per group (for example days into weeks, or two sources)."""
-    return sketches.groupBy(*by).agg(F.hll_union_agg(F.col(sketch), True).alias(sketch))
+def merge_hll(sketches: DataFrame, by: list[str], sketch: str = "sketch", sums: tuple[str, ...] = ()) -> DataFrame:
+    """Union stored HLL sketches per group (for example days into weeks, or two sources), and add up the columns ``sums``."""
+    return sketches.groupBy(*by).agg(F.hll_union_agg(F.col(sketch), True).alias(sketch), *[F.sum(c).alias(c) for c in sums])
 
 
 # Relative rank accuracy of the quantile summaries: 1/10000 of the group size.
