@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
 from tests.compare import assert_same_rows
 from tunestar.operators.graph import connected_components, random_surfer_rank
 from tunestar.operators.plays import dedupe_exact
 from tunestar.plans import estimates, reports
+from tunestar.streaming import common, jobs
 
 
 def counted(df):
@@ -53,3 +56,14 @@ def test_edges_are_worked_out_once(spark):
 def test_reports_join_stored_counts(spark, sf0001):
     for report in (reports.weekly_song_chart, estimates.artist_weekly_trend):
         assert "_digest_1" not in plan(report(spark, sf0001)) and "user_id" not in plan(report(spark, sf0001))
+
+
+def test_songs_are_reduced_once_for_all_batches(spark, sf0001, tmp_path):
+    events = spark.read.parquet(f"{sf0001}/app_events.parquet")
+    events.repartition(3).write.parquet(f"{tmp_path}/drop")
+    songs, n = counted(spark.read.parquet(f"{sf0001}/song_catalog.parquet"))
+    arriving = common.event_stream(spark, f"{tmp_path}/drop", 1)
+    jobs.start_top_songs_sliding(arriving, songs, f"{tmp_path}/sink", f"{tmp_path}/progress").awaitTermination()
+    read = n.value
+    assert read == spark.read.parquet(f"{sf0001}/song_catalog.parquet").count()
+    assert jobs.top_songs_sliding_result(spark, f"{tmp_path}/sink").where(F.col("rank") == 1).count() > 0
