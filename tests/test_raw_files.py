@@ -10,7 +10,7 @@ from tests import fixtures
 from tests.compare import assert_same_rows
 from tunestar.plans.common import new_warehouse
 from tunestar.plans.loading import load_raw_files
-from tunestar.sources.files import read_log_files
+from tunestar.sources.files import list_files, read_log_files, read_song_files
 
 LINE, DOC = fixtures.EVENT_LINES[0], fixtures.SONG_DOCS[0][1]
 FILES = {
@@ -48,3 +48,10 @@ def test_folders_give_all_their_files(spark, root):
     found = {(r["file_path"], r["line_no"]) for r in read_log_files(spark, f"{root}/log_data").collect() if r["line"].strip()}
     assert found == {("log_data/2018/a.json", 1), ("log_data/2018/a.json", 3), ("log_data/2018/_x.json", 1),
                      ("log_data/2018/_x.json", 2), ("log_data/.y/z b", 1)}
+
+
+def test_song_files_are_not_listed_in_the_driver(spark, root):
+    docs = read_song_files(spark, f"{root}/song_data")
+    assert {r["file_path"]: r["doc"] for r in docs.collect()} == {k: v for k, v in FILES.items() if k.startswith("song_data")}
+    for found in (docs, list_files(spark, root, "song_data/")):
+        assert not [f for f in found.inputFiles() if f.endswith(".json")]

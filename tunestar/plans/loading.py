@@ -144,8 +144,8 @@ def load_raw_files(wh: Warehouse, root: str, path_file: str, log_prefix: str = "
     for prefix, found in files.items():
         if found.isEmpty():
             raise FileNotFoundError(f"no file below {root} has a key that starts with {prefix!r}")
-    load_staging_events_into(wh, log_lines_under(spark, root, log_prefix), event_paths_from_json(spark, path_file))
-    load_staging_songs_into(wh, song_docs_under(spark, root, song_prefix))
+    load_staging_events_into(wh, log_lines_under(spark, root, log_prefix, files[log_prefix]), event_paths_from_json(spark, path_file))
+    load_staging_songs_into(wh, song_docs_under(spark, root, song_prefix, files[song_prefix]))
 
     def number(table: str, path: str, name: str) -> DataFrame:
         return wh.read(table).groupBy(F.col(path).alias("file_path")).agg(F.count("*").alias(name))
