@@ -49,6 +49,14 @@ def test_unknown_words_fall_back_to_the_longest_known_letters(small):
     assert small.of_word("漢").tolist() == [0, 0]
 
 
+def test_texts_add_up_their_words(small):
+    words = ["the", "hundi", "zx", "漢", "katze", "the"]
+    model = language.Languages(small.names, small.words, small.letters, small.scores)
+    for text in ("the-hundi zx 漢 Katze, the", "the zx-hundi 漢 the katze"):  # the second one has old and new strings
+        best, *others = sorted(sum(model.of_word(w) for w in words), reverse=True)
+        assert model.of(text)[1] == pytest.approx(1 / (1 + sum(10 ** (s - best) for s in others)))
+
+
 def test_odd_texts(spark, small):
     texts = [None, "", " 12 ?!", "the", "the", "DER HUND", "x" * 200_000, "und " * 50_000]
     docs = spark.createDataFrame([(i, t, "?") for i, t in enumerate(texts)], "doc_id long, text string, lang string").repartition(3)

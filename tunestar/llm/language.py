@@ -101,37 +101,58 @@ class Languages(dict):
         super().__init__()
         self.names, self.words, self.letters, self.scores = names, words, letters, scores
         self.sums, self.held = np.zeros((1024, len(names) + 1)), 0
+        # Of the words in strings that are new: their entries, how many each word has, and the string's row.
+        self.entries, self.lengths, self.rows = [], [], []
 
     def __reduce__(self):
         return Languages, (self.names, self.words, self.letters, self.scores)
 
-    def of_word(self, word: str) -> np.ndarray:
-        """Logarithmic frequency of ``word`` in each language."""
+    def entries_of(self, word: str) -> list[int]:
+        """Rows of ``scores`` for ``word``: its own, or those of its longest runs of letters that are known."""
         if word in self.words:
-            return self.scores[self.words[word]]
+            return [self.words[word]]
+        known = self.letters
         for length in range(LONGEST, 0, -1):
-            found = [self.letters[run] for run in runs(word, length) if run in self.letters]
+            found = [known[run] for run in runs(word, length) if run in known]
             if found:
-                return self.scores[found].sum(0) / len(found)
-        return np.zeros(len(self.names))
+                return found
+        return []
+
+    def of_word(self, word: str) -> np.ndarray:
+        """Logarithmic frequency of ``word`` in each language."""
+        found = self.entries_of(word)
+        return self.scores[found].sum(0) / len(found) if found else np.zeros(len(self.names))
 
     def __missing__(self, string: str) -> int:
         row, words = len(self), words_in(string)
         if row == len(self.sums):
             self.sums = np.concatenate([self.sums, np.zeros_like(self.sums)])
         for word in words:
-            self.sums[row, :-1] += self.of_word(word)
+            found = self.entries_of(word)
+            if found:
+                self.entries += found
+                self.lengths.append(len(found))
+                self.rows.append(row)
         self.sums[row, -1] = len(words)
         self.held += len(string) + 100
         self[string] = row
         return row
 
+    def _add_up(self) -> None:
+        """Add the scores of all words in new strings to their rows of ``sums``, as :meth:`of_word` gives them."""
+        if self.rows:
+            lengths = np.array(self.lengths)
+            means = np.add.reduceat(self.scores[self.entries], np.cumsum(lengths) - lengths, axis=0) / lengths[:, None]
+            np.add.at(self.sums[:, :-1], self.rows, means)
+            self.entries, self.lengths, self.rows = [], [], []
+
     def of(self, text: str | None) -> tuple[str, float]:
         """The language of ``text`` and its share of the probability of all languages."""
         if self.held > REMEMBERED_CHARS:
             self.clear()
             self.sums, self.held = np.zeros((1024, len(self.names) + 1)), 0
-        rows = np.array([self[string] for string in (text or "").split()], np.int64)
+        rows = np.fromiter(map(self.__getitem__, (text or "").split()), np.int64)
+        self._add_up()
         *scores, words = self.sums[rows].sum(0)
         if not words or not scores:
             return UNKNOWN, 0.0
